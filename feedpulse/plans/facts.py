@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions import constants as C
 from feedpulse.operators import enrich, facts, reports, terms
+from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import blocklist_entries, clean_firehose, clean_topic
 
 
@@ -72,3 +73,59 @@ def firehose_top_hashtags(spark: SparkSession, data_dir: str, hide_blocked: bool
     occurrences = terms.per_post(posts, "hashtag", keep=())
     return reports.top_terms(occurrences, "hashtag", blocklist_entries(spark, data_dir),
                              hide_blocked=hide_blocked)
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+
+
+def _event_counts_sql(clean_cte: str, ctes: str) -> str:
+    return Q.with_ctes(ctes, body=f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end,
+       event_type, language, content_type, n
+FROM (SELECT {Q.window_start_of('epoch_us(event_ts)')} AS window_start,
+             event_type, language, content_type, count(*)::BIGINT AS n
+      FROM {clean_cte} GROUP BY ALL)""")
+
+
+def _term_counts_body(posts_cte: str, kind: str) -> str:
+    occ = Q.term_occurrences(posts_cte, kind, "event_ts, language")
+    return f"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, language, {kind}, n
+FROM (SELECT {Q.window_start_of('epoch_us(event_ts)')} AS window_start, language, {kind},
+             count(*)::BIGINT AS n
+      FROM ({occ}) GROUP BY ALL)"""
+
+
+def _capped(body: str, k: int = C.WORDS_PER_WINDOW) -> str:
+    return f"""
+SELECT window_start, window_end, language, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start, language
+                               ORDER BY n DESC, word) AS rk
+  FROM ({body})) WHERE rk <= {k}"""
+
+
+EVENT_COUNTS_SQL = _event_counts_sql("topic_clean", Q.TOPIC_CTES)
+WORD_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "word"))
+HASHTAG_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "hashtag"))
+DOMAIN_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "domain"))
+TOP_WORDS_PER_WINDOW_SQL = Q.with_ctes(
+    Q.TOPIC_CTES, body=_capped(_term_counts_body("topic_posts", "word")))
+
+FIREHOSE_TO_EVENT_FACT_SQL = _event_counts_sql("fh_clean", Q.FIREHOSE_CTES)
+FIREHOSE_TO_WORD_FACT_SQL = Q.with_ctes(
+    Q.FIREHOSE_CTES, body=_capped(_term_counts_body("fh_posts", "word")))
+FIREHOSE_TO_HASHTAG_FACT_SQL = Q.with_ctes(
+    Q.FIREHOSE_CTES, body=_term_counts_body("fh_posts", "hashtag"))
+FIREHOSE_TO_DOMAIN_FACT_SQL = Q.with_ctes(
+    Q.FIREHOSE_CTES, body=_term_counts_body("fh_posts", "domain"))
+
+FEED_TOP_LANGUAGES_SQL = Q.with_ctes(Q.TOPIC_CTES, body=f"""
+SELECT {Q.language_label_of('language')} AS label, count(*)::BIGINT AS n
+FROM topic_clean WHERE event_type = 'post'
+GROUP BY label ORDER BY n DESC, label LIMIT {C.TOP_LANGUAGES}""")
+
+FIREHOSE_TOP_HASHTAGS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, Q.BLOCKLIST_CTES, body=f"""
+SELECT hashtag, count(*)::BIGINT AS n
+FROM ({Q.term_occurrences('fh_posts', 'hashtag', 'seq')})
+WHERE lower(hashtag) NOT IN (SELECT term FROM blocked_terms)
+GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT {C.TOP_TERMS}""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import enrich, terms
+from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import (POSITION, clean_firehose, clean_topic, decoded_topic,
                                     firehose_messages)
 from feedpulse.session import table_path, use_utc
@@ -70,3 +71,36 @@ def post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def firehose_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events straight from the firehose (event time from microseconds)."""
     return clean_firehose(spark, data_dir)
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+
+CREATED_COMMITS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
+SELECT seq, did, time_us, collection FROM fh_created""")
+
+LABEL_COLLECTIONS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
+SELECT seq, event_type FROM fh_labeled WHERE event_type IS NOT NULL""")
+
+FIREHOSE_EVENT_TOTALS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
+SELECT tipo AS event_type, count(*)::BIGINT AS n FROM fh_messages
+WHERE did IS NOT NULL AND timestamp IS NOT NULL GROUP BY tipo""")
+
+DECODE_BRONZE_SQL = Q.with_ctes(Q.TOPIC_CTES, body="""
+SELECT topic_partition, msg_offset, event_ts, event_type, author_id, text, langs, embed_type
+FROM topic_valid""")
+
+CLEAN_EVENTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body="""
+SELECT topic_partition, msg_offset, event_ts, event_type, author_id, language, content_type, text
+FROM topic_clean""")
+
+
+def _per_post_sql(kind: str) -> str:
+    occ = Q.term_occurrences("topic_posts", kind, "topic_partition, msg_offset")
+    return Q.with_ctes(Q.TOPIC_CTES, body=f"""
+SELECT topic_partition, msg_offset, {kind}, count(*)::BIGINT AS n FROM ({occ})
+GROUP BY topic_partition, msg_offset, {kind}""")
+
+
+POST_WORDS_SQL = _per_post_sql("word")
+POST_HASHTAGS_SQL = _per_post_sql("hashtag")
+POST_DOMAINS_SQL = _per_post_sql("domain")

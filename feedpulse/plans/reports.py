@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions import constants as C
 from feedpulse.operators import blocking, dimensions, reports
+from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import WEEK_END, WEEK_START, blocklist_entries, table
 
 # Default range of the range restriction job: a three-hour panel range.
@@ -177,3 +179,163 @@ def dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=W
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+
+def _range(start: str = WEEK_START, end: str = WEEK_END) -> str:
+    return Q.in_range(start, end)
+
+
+LOAD_BLOCKLIST_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body="SELECT term, scope FROM entries")
+
+LABEL_LANGUAGES_SQL = f"""
+SELECT *, {Q.language_label_of('language')} AS label FROM event_fact"""
+
+LABEL_CONTENT_TYPES_SQL = f"""
+SELECT *, {Q.content_label_of('content_type')} AS label FROM event_fact
+WHERE {Q.content_label_of('content_type')} IS NOT NULL"""
+
+FACTS_IN_RANGE_SQL = f"""
+SELECT * FROM event_fact WHERE {Q.in_range(PANEL_START, PANEL_END)}"""
+
+_UTC = "(window_start AT TIME ZONE 'UTC')"
+
+TIME_DIMENSION_SQL = f"""
+SELECT window_start, {_UTC}::DATE AS day, hour({_UTC})::INTEGER AS hour,
+       dayofweek({_UTC})::INTEGER AS weekday, dayname({_UTC}) AS weekday_name,
+       {Q.period_of(f'hour({_UTC})')} AS period
+FROM (SELECT DISTINCT window_start FROM event_fact)"""
+
+TOTAL_EVENTS_SQL = f"""
+SELECT sum(n)::BIGINT AS n FROM event_fact WHERE {_range()}"""
+
+TOTALS_BY_TYPE_SQL = f"""
+SELECT sum(n) FILTER (WHERE event_type = 'post')::BIGINT AS posts,
+       sum(n) FILTER (WHERE event_type = 'like')::BIGINT AS likes,
+       sum(n) FILTER (WHERE event_type = 'repost')::BIGINT AS reposts,
+       sum(n) FILTER (WHERE event_type = 'follow')::BIGINT AS follows
+FROM event_fact WHERE {_range()}"""
+
+CONTENT_MIX_SQL = f"""
+SELECT label, n, n / sum(n) OVER () AS share FROM (
+  SELECT {Q.content_label_of('content_type')} AS label, sum(n)::BIGINT AS n
+  FROM event_fact WHERE {_range()} AND event_type = 'post'
+    AND {Q.content_label_of('content_type')} IS NOT NULL
+  GROUP BY label)"""
+
+TOP_LANGUAGES_SQL = f"""
+SELECT {Q.language_label_of('language')} AS label, sum(n)::BIGINT AS n
+FROM event_fact WHERE {_range()} AND event_type = 'post'
+GROUP BY label ORDER BY n DESC, label LIMIT {C.TOP_LANGUAGES}"""
+
+
+def _top_terms_body(fact: str, term: str) -> str:
+    if term == "domain":
+        hide = f"NOT {Q.domain_hidden('domain')}"
+    else:
+        hide = f"lower({term}) NOT IN (SELECT term FROM blocked_terms)"
+    return f"""
+SELECT {term}, sum(n)::BIGINT AS n FROM {fact}
+WHERE {_range()} AND {hide}
+GROUP BY {term} ORDER BY n DESC, {term} LIMIT {C.TOP_TERMS}"""
+
+
+def _top_terms_sql(fact: str, term: str) -> str:
+    return Q.with_ctes(Q.BLOCKLIST_CTES, body=_top_terms_body(fact, term))
+
+
+TOP_WORDS_SQL = _top_terms_sql("word_fact", "word")
+TOP_HASHTAGS_SQL = _top_terms_sql("hashtag_fact", "hashtag")
+TOP_DOMAINS_SQL = _top_terms_sql("domain_fact", "domain")
+
+HIDE_BLOCKED_WORDS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body="""
+SELECT * FROM word_fact WHERE lower(word) NOT IN (SELECT term FROM blocked_terms)""")
+
+HIDE_BLOCKED_HASHTAGS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body="""
+SELECT * FROM hashtag_fact WHERE lower(hashtag) NOT IN (SELECT term FROM blocked_terms)""")
+
+HIDE_BLOCKED_DOMAINS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body=f"""
+SELECT * FROM domain_fact WHERE NOT {Q.domain_hidden('domain')}""")
+
+ACTIVITY_BY_PERIOD_SQL = f"""
+SELECT {_UTC}::DATE AS day, {Q.period_of(f'hour({_UTC})')} AS period, event_type,
+       sum(n)::BIGINT AS n
+FROM event_fact GROUP BY ALL"""
+
+_HOUR = f"(date_trunc('hour', {_UTC}) AT TIME ZONE 'UTC')"
+
+HOURLY_TOTALS_BY_TYPE_SQL = f"""
+SELECT {_HOUR} AS hour_start,
+       coalesce(sum(n) FILTER (WHERE event_type = 'post'), 0)::BIGINT AS posts,
+       coalesce(sum(n) FILTER (WHERE event_type = 'like'), 0)::BIGINT AS likes,
+       coalesce(sum(n) FILTER (WHERE event_type = 'repost'), 0)::BIGINT AS reposts,
+       coalesce(sum(n) FILTER (WHERE event_type = 'follow'), 0)::BIGINT AS follows,
+       sum(n)::BIGINT AS total
+FROM event_fact GROUP BY hour_start"""
+
+LANGUAGE_MIX_BY_HOUR_SQL = f"""
+SELECT hour_start, label, n, n / sum(n) OVER (PARTITION BY hour_start) AS share FROM (
+  SELECT {_HOUR} AS hour_start, {Q.language_label_of('language')} AS label, sum(n)::BIGINT AS n
+  FROM event_fact WHERE event_type = 'post' GROUP BY ALL)"""
+
+CONTENT_MIX_BY_LANGUAGE_SQL = f"""
+SELECT language_label, content_label, n,
+       n / sum(n) OVER (PARTITION BY language_label) AS share FROM (
+  SELECT {Q.language_label_of('language')} AS language_label,
+         {Q.content_label_of('content_type')} AS content_label, sum(n)::BIGINT AS n
+  FROM event_fact WHERE {_range()} AND event_type = 'post'
+    AND {Q.content_label_of('content_type')} IS NOT NULL
+  GROUP BY ALL)"""
+
+
+def _ranked_sql(source: str, group: str, term: str) -> str:
+    return f"""
+SELECT {group}, rank::INTEGER AS rank, {term}, n FROM (
+  SELECT {group}, {term}, n,
+         row_number() OVER (PARTITION BY {group} ORDER BY n DESC, {term}) AS rank
+  FROM ({source})) WHERE rank <= {C.TOP_TERMS}"""
+
+
+TOP_WORDS_BY_LANGUAGE_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body=_ranked_sql(f"""
+  SELECT language, word, sum(n)::BIGINT AS n FROM word_fact
+  WHERE {_range()} AND lower(word) NOT IN (SELECT term FROM blocked_terms)
+  GROUP BY language, word""", "language", "word"))
+
+TOP_HASHTAGS_BY_DAY_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body=_ranked_sql(f"""
+  SELECT {_UTC}::DATE AS day, hashtag, sum(n)::BIGINT AS n FROM hashtag_fact
+  WHERE lower(hashtag) NOT IN (SELECT term FROM blocked_terms)
+  GROUP BY ALL""", "day", "hashtag"))
+
+BLOCKED_ENTRY_HITS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body=f"""
+SELECT e.term, e.scope,
+  CASE WHEN e.scope = 'termo' THEN coalesce((SELECT sum(n) FROM word_fact w
+       WHERE {Q.in_range(WEEK_START, WEEK_END, 'w.window_start')} AND lower(w.word) = e.term), 0)
+       ELSE 0 END::BIGINT AS words_n,
+  CASE WHEN e.scope = 'termo' THEN coalesce((SELECT sum(n) FROM hashtag_fact h
+       WHERE {Q.in_range(WEEK_START, WEEK_END, 'h.window_start')} AND lower(h.hashtag) = e.term), 0)
+       ELSE 0 END::BIGINT AS hashtags_n,
+  CASE WHEN e.scope = 'dominio' THEN coalesce((SELECT sum(n) FROM domain_fact d
+       WHERE {Q.in_range(WEEK_START, WEEK_END, 'd.window_start')}
+         AND (lower(d.domain) = e.term OR ends_with(lower(d.domain), '.' || e.term))), 0)
+       ELSE 0 END::BIGINT AS domains_n
+FROM entries e WHERE e.scope IN ('termo', 'dominio')""")
+
+
+def _panel(name: str, select: str) -> str:
+    return f"SELECT '{name}' AS panel, {select}"
+
+
+DASHBOARD_PANELS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body="\nUNION ALL\n".join([
+    f"SELECT 'total' AS panel, NULL::VARCHAR AS item, n FROM ({TOTAL_EVENTS_SQL})",
+    f"SELECT 'posts', NULL, posts FROM ({TOTALS_BY_TYPE_SQL})",
+    f"SELECT 'likes', NULL, likes FROM ({TOTALS_BY_TYPE_SQL})",
+    f"SELECT 'reposts', NULL, reposts FROM ({TOTALS_BY_TYPE_SQL})",
+    f"SELECT 'follows', NULL, follows FROM ({TOTALS_BY_TYPE_SQL})",
+    f"SELECT 'languages', label, n FROM ({TOP_LANGUAGES_SQL})",
+    f"SELECT 'content', label, n FROM ({CONTENT_MIX_SQL})",
+] + [
+    f"SELECT '{panel}', {term}, n FROM ({_top_terms_body(fact, term)})"
+    for panel, fact, term in (("words", "word_fact", "word"), ("hashtags", "hashtag_fact", "hashtag"),
+                              ("domains", "domain_fact", "domain"))
+]))
