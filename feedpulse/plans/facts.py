@@ -87,7 +87,7 @@ FROM (SELECT {Q.window_start_of('epoch_us(event_ts)')} AS window_start,
       FROM {clean_cte} GROUP BY ALL)""")
 
 
-def _term_counts_body(posts_cte: str, kind: str) -> str:
+def term_counts_sql(posts_cte: str, kind: str) -> str:
     occ = Q.term_occurrences(posts_cte, kind, "event_ts, language")
     return f"""
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, language, {kind}, n
@@ -96,7 +96,7 @@ FROM (SELECT {Q.window_start_of('epoch_us(event_ts)')} AS window_start, language
       FROM ({occ}) GROUP BY ALL)"""
 
 
-def _capped(body: str, k: int = C.WORDS_PER_WINDOW) -> str:
+def capped_sql(body: str, k: int = C.WORDS_PER_WINDOW) -> str:
     return f"""
 SELECT window_start, window_end, language, word, n FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start, language
@@ -105,19 +105,19 @@ SELECT window_start, window_end, language, word, n FROM (
 
 
 EVENT_COUNTS_SQL = _event_counts_sql("topic_clean", Q.TOPIC_CTES)
-WORD_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "word"))
-HASHTAG_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "hashtag"))
-DOMAIN_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=_term_counts_body("topic_posts", "domain"))
+WORD_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=term_counts_sql("topic_posts", "word"))
+HASHTAG_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=term_counts_sql("topic_posts", "hashtag"))
+DOMAIN_COUNTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=term_counts_sql("topic_posts", "domain"))
 TOP_WORDS_PER_WINDOW_SQL = Q.with_ctes(
-    Q.TOPIC_CTES, body=_capped(_term_counts_body("topic_posts", "word")))
+    Q.TOPIC_CTES, body=capped_sql(term_counts_sql("topic_posts", "word")))
 
 FIREHOSE_TO_EVENT_FACT_SQL = _event_counts_sql("fh_clean", Q.FIREHOSE_CTES)
 FIREHOSE_TO_WORD_FACT_SQL = Q.with_ctes(
-    Q.FIREHOSE_CTES, body=_capped(_term_counts_body("fh_posts", "word")))
+    Q.FIREHOSE_CTES, body=capped_sql(term_counts_sql("fh_posts", "word")))
 FIREHOSE_TO_HASHTAG_FACT_SQL = Q.with_ctes(
-    Q.FIREHOSE_CTES, body=_term_counts_body("fh_posts", "hashtag"))
+    Q.FIREHOSE_CTES, body=term_counts_sql("fh_posts", "hashtag"))
 FIREHOSE_TO_DOMAIN_FACT_SQL = Q.with_ctes(
-    Q.FIREHOSE_CTES, body=_term_counts_body("fh_posts", "domain"))
+    Q.FIREHOSE_CTES, body=term_counts_sql("fh_posts", "domain"))
 
 FEED_TOP_LANGUAGES_SQL = Q.with_ctes(Q.TOPIC_CTES, body=f"""
 SELECT {Q.language_label_of('language')} AS label, count(*)::BIGINT AS n
