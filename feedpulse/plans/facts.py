@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions import constants as C
-from feedpulse.operators import enrich, facts, reports, terms
+from feedpulse.operators import approx, enrich, facts, reports, terms
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import blocklist_entries, clean_firehose, clean_topic
 
@@ -129,3 +129,18 @@ SELECT hashtag, count(*)::BIGINT AS n
 FROM ({Q.term_occurrences('fh_posts', 'hashtag', 'seq')})
 WHERE lower(hashtag) NOT IN (SELECT term FROM blocked_terms)
 GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT {C.TOP_TERMS}""")
+
+
+def _approx(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    posts = enrich.posts(clean_topic(spark, data_dir), require_text=True)
+    return approx.approx_top(terms.per_post(posts, kind, keep=()), kind, C.TOP_TERMS)
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 15 hashtags of all topic posts (each count within 0.0005 N)."""
+    return _approx(spark, data_dir, "hashtag")
+
+
+def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 15 link domains of all topic posts (each count within 0.0005 N)."""
+    return _approx(spark, data_dir, "domain")
