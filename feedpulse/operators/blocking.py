@@ -4,13 +4,18 @@ Terms match the lower-cased fact value exactly; domains match when the
 lower-cased domain equals an entry or ends with '.' plus an entry (literal
 text, no wildcards). Entries are used as written.
 
-A blocklist is small in practice but not bounded by anything, so each join
-checks its size first: up to ``BROADCAST_ROWS`` entries are broadcast to every
-task; beyond that the join is a shuffled equi-join, which scales with both sides.
+A blocklist is small in practice but not bounded by anything, so its size is
+checked once (``prepare``): up to ``BROADCAST_ROWS`` entries are broadcast to
+every task; beyond that the joins are shuffled equi-joins, which scale with
+both sides. Domain entries are matched in place (a broadcast nested loop) only
+while there are at most ``NESTED_LOOP_ROWS`` of them; more use an equi-join on
+every dot-suffix of the domain.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +24,6 @@ from feedpulse.functions.text import domain_suffixes
 from feedpulse.sources.blocklist import terms
 
 BROADCAST_ROWS = 100_000
-# Up to this many domain entries, each fact row is tested against all of them in
-# place (a broadcast nested loop); more entries use the suffix equi-join.
 NESTED_LOOP_ROWS = 1_000
 
 
@@ -34,39 +37,64 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, rows) else df
 
 
-def hide_terms(fact: DataFrame, term_col: str, entries: DataFrame,
+@dataclass(frozen=True)
+class Blocklist:
+    """Distinct blocked terms and listed domains, with their size decisions made."""
+
+    terms: DataFrame
+    domains: DataFrame
+    few_domains: bool
+
+
+def prepare(entries: DataFrame | Blocklist) -> Blocklist:
+    """Split entries by scope and check their sizes, in one small job."""
+    if isinstance(entries, Blocklist):
+        return entries
+    scoped = entries.where(F.col("scope").isin(C.SCOPE_TERM, C.SCOPE_DOMAIN))
+    sizes = {r.scope: r.n for r in scoped.groupBy("scope").agg(F.count(F.lit(1)).alias("n"))
+             .collect()}
+    n_terms, n_domains = sizes.get(C.SCOPE_TERM, 0), sizes.get(C.SCOPE_DOMAIN, 0)
+    term_df, domain_df = terms(entries, C.SCOPE_TERM), terms(entries, C.SCOPE_DOMAIN)
+    return Blocklist(
+        terms=F.broadcast(term_df) if n_terms <= BROADCAST_ROWS else term_df,
+        domains=F.broadcast(domain_df) if n_domains <= BROADCAST_ROWS else domain_df,
+        few_domains=n_domains <= NESTED_LOOP_ROWS,
+    )
+
+
+def hide_terms(fact: DataFrame, term_col: str, entries: DataFrame | Blocklist,
                hide_blocked: bool = True) -> DataFrame:
     """Fact rows whose lower-cased ``term_col`` is not a blocked term (scope ``termo``)."""
     if not hide_blocked:
         return fact
-    blocked = small(terms(entries, C.SCOPE_TERM))
+    blocked = prepare(entries).terms
     return fact.join(blocked, F.lower(fact[term_col]) == blocked["term"], "left_anti")
 
 
-def hidden_domains(domain_values: DataFrame, entries: DataFrame,
+def hidden_domains(domain_values: DataFrame, entries: DataFrame | Blocklist,
                    domain_col: str = "domain") -> DataFrame:
     """(value, entry) pairs: each lower-cased domain value and each entry that hides it.
 
     Every domain is expanded to itself and its dot-suffixes, so the match is an
     equi-join on the suffix instead of a nested loop over entries.
     """
-    listed = small(terms(entries, C.SCOPE_DOMAIN))
+    listed = prepare(entries).domains
     expanded = (domain_values.select(F.lower(F.col(domain_col)).alias("value")).distinct()
                 .select("value", F.explode(domain_suffixes(F.col("value"))).alias("suffix")))
     return (expanded.join(listed, expanded["suffix"] == listed["term"], "inner")
             .select("value", "term"))
 
 
-def hide_domains(fact: DataFrame, entries: DataFrame, hide_blocked: bool = True,
+def hide_domains(fact: DataFrame, entries: DataFrame | Blocklist, hide_blocked: bool = True,
                  domain_col: str = "domain") -> DataFrame:
     """Fact rows whose lower-cased domain is neither a listed domain nor a subdomain of one."""
     if not hide_blocked:
         return fact
-    listed = terms(entries, C.SCOPE_DOMAIN)
-    if has_at_most(listed, NESTED_LOOP_ROWS):
-        entry = F.broadcast(listed)
+    blocklist = prepare(entries)
+    if blocklist.few_domains:
+        entry = blocklist.domains
         domain = F.lower(fact[domain_col])
         hit = (domain == entry["term"]) | domain.endswith(F.concat(F.lit("."), entry["term"]))
         return fact.join(entry, hit, "left_anti")
-    blocked = hidden_domains(fact.select(domain_col), entries, domain_col).select("value").distinct()
+    blocked = hidden_domains(fact.select(domain_col), blocklist, domain_col).select("value").distinct()
     return fact.join(blocked, F.lower(fact[domain_col]) == blocked["value"], "left_anti")

@@ -15,7 +15,6 @@ from feedpulse.functions import constants as C
 from feedpulse.operators import blocking
 from feedpulse.functions.text import domain_suffixes
 from feedpulse.operators.dimensions import label_content_types, label_languages
-from feedpulse.sources.blocklist import terms
 
 
 def in_range(fact: DataFrame, start, end, ts_col: str = "window_start") -> DataFrame:
@@ -80,7 +79,7 @@ def term_totals(fact: DataFrame, term: str, start=None, end=None,
             .agg(F.sum("n").cast("long").alias("n")))
 
 
-def top_terms(fact: DataFrame, term: str, entries: DataFrame | None, start=None, end=None,
+def top_terms(fact: DataFrame, term: str, entries, start=None, end=None,
               hide_blocked: bool = True, k: int = C.TOP_TERMS) -> DataFrame:
     """Top ``k`` terms over the range, all languages summed, blocked terms hidden.
 
@@ -108,7 +107,7 @@ def ranked_within(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
             .select(group, F.col("rank").cast("int").alias("rank"), item, "n"))
 
 
-def top_terms_by(fact: DataFrame, term: str, group: str, entries: DataFrame | None,
+def top_terms_by(fact: DataFrame, term: str, group: str, entries,
                  start=None, end=None, hide_blocked: bool = True,
                  k: int = C.TOP_TERMS) -> DataFrame:
     """Top ``k`` terms within each value of ``group`` (a column of the fact)."""
@@ -168,8 +167,8 @@ def blocked_entry_hits(entries: DataFrame, word_fact: DataFrame, hashtag_fact: D
     matched sums meet the entry list, which is small, in the final left joins.
     """
     active = entries.where(F.col("scope").isin(C.SCOPE_TERM, C.SCOPE_DOMAIN))
-    term_entries = blocking.small(terms(active, C.SCOPE_TERM))
-    domain_entries = blocking.small(terms(active, C.SCOPE_DOMAIN))
+    blocklist = blocking.prepare(entries)
+    term_entries, domain_entries = blocklist.terms, blocklist.domains
 
     def per_value(fact: DataFrame, term: str) -> DataFrame:
         return (_maybe_range(fact, start, end)

@@ -153,7 +153,7 @@ def dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=W
     mix are all derived from that small aggregate.
     """
     event_fact = table(spark, data_dir, "event_fact")
-    entries = blocklist_entries(spark, data_dir)
+    entries = blocking.prepare(blocklist_entries(spark, data_dir))
     summed = (reports.in_range(event_fact, start, end)
               .groupBy("event_type", "language", "content_type")
               .agg(F.sum("n").alias("n")))

@@ -27,9 +27,13 @@ def _merge(spark: SparkSession, data_dir: str, name: str, new: DataFrame, schema
     work = fresh_work_dir(spark, f"merge-{name}")
     fact = BatchTable(spark, f"{work}/changes", schema, key=key, id_col=id_col,
                       base=table(spark, data_dir, name), by_day=by_day)
-    fact.upsert(new, 0)
-    fact.upsert(new, 0)  # a replay of the same batch changes nothing
-    return fact.compact(f"{work}/current")
+    new = new.persist()
+    try:
+        fact.upsert(new, 0)
+        fact.upsert(new, 0)  # a replay of the same batch changes nothing
+        return fact.compact(f"{work}/current")
+    finally:
+        new.unpersist()
 
 
 def merge_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
