@@ -13,8 +13,9 @@ from feedpulse.functions import constants as C
 
 # Whitespace that separates tokens: space, tab, LF, VT, FF, CR (Java's \s).
 WHITESPACE = r"\s+"
-# A whole token that contains "http" (a link and anything glued to it).
-LINK_TOKEN = r"\S*http\S*"
+# A whole token that contains "http" (a link and anything glued to it); the
+# look-behind anchors each match at a token start, so long tokens stay linear.
+LINK_TOKEN = r"(?<!\S)\S*http\S*"
 # Every character that is neither a Unicode letter nor whitespace.
 NON_LETTER = r"[^\p{L}\s]+"
 # A hashtag: '#' then the longest run of letters, ASCII digits or '_'.
@@ -53,28 +54,42 @@ def counted_words(text: Column, min_len: int = C.MIN_WORD_LENGTH,
     return F.filter(word_tokens(text), lambda w: is_counted_word(w, min_len, stopwords))
 
 
+def hashtag_matches(text: Column) -> Column:
+    """Every '#'-run of the lower-cased text (without '#'), before the length test."""
+    return F.regexp_extract_all(F.lower(text), F.lit(HASHTAG), 1)
+
+
+def is_counted_hashtag(tag: Column, min_len: int = C.MIN_HASHTAG_LENGTH) -> Column:
+    """True for a hashtag long enough to count."""
+    return F.length(tag) >= min_len
+
+
 def hashtags(text: Column, min_len: int = C.MIN_HASHTAG_LENGTH) -> Column:
     """Hashtags of a text (lower-cased, without '#'), with repeats, in text order."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(HASHTAG), 1)
-    return F.filter(found, lambda h: F.length(h) >= min_len)
+    return F.filter(hashtag_matches(text), lambda h: is_counted_hashtag(h, min_len))
+
+
+def domain_matches(text: Column) -> Column:
+    """Every link domain of the lower-cased text, before the length test."""
+    return F.regexp_extract_all(F.lower(text), F.lit(DOMAIN), 1)
+
+
+def is_counted_domain(domain: Column, min_len: int = C.MIN_DOMAIN_LENGTH) -> Column:
+    """True for a link domain long enough to count."""
+    return F.length(domain) >= min_len
 
 
 def domains(text: Column, min_len: int = C.MIN_DOMAIN_LENGTH) -> Column:
     """Link domains of a text, as written after the scheme, with repeats."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(DOMAIN), 1)
-    return F.filter(found, lambda d: F.length(d) >= min_len)
-
+    return F.filter(domain_matches(text), lambda d: is_counted_domain(d, min_len))
 
-def occurrence_counts(items: Column, item_name: str) -> Column:
-    """Array of (item, n) structs: each distinct element of ``items`` and its count.
 
-    Counting happens inside the row, so per-post counts need no shuffle.
-    """
-    return F.transform(
-        F.array_distinct(items),
-        lambda x: F.struct(x.alias(item_name),
-                           F.size(F.filter(items, lambda y: y == x)).cast("long").alias("n")),
-    )
+# Per term kind: the raw candidates of a text and the test a candidate must pass.
+TERM_RULES = {
+    "word": (word_tokens, is_counted_word),
+    "hashtag": (hashtag_matches, is_counted_hashtag),
+    "domain": (domain_matches, is_counted_domain),
+}
 
 
 def domain_suffixes(domain: Column) -> Column:

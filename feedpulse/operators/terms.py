@@ -1,36 +1,28 @@
 """Term extraction from post text: words, hashtags and link domains.
 
-Two shapes are offered. ``*_occurrences`` gives one row per occurrence and is
-what windowed counts aggregate (the partial aggregation before the shuffle
-absorbs hot terms). ``per_post_*`` gives one row per post and distinct term
-with its count, computed inside each row, so it needs no shuffle at all.
+Candidates are exploded to rows and tested with plain column predicates, so the
+whole extraction stays inside whole-stage code generation. Counts are
+aggregates: the partial aggregation before the shuffle combines every repeat
+of a term in a post (all of a post's terms sit in one task), so a long post or
+a hot term adds no shuffle volume beyond one row per distinct key and task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions import text as T
-
-EXTRACTORS = {
-    "word": T.counted_words,
-    "hashtag": T.hashtags,
-    "domain": T.domains,
-}
-
-
-def _terms(kind: str, text: Column) -> Column:
-    return EXTRACTORS[kind](text)
+from feedpulse.functions.text import TERM_RULES
 
 
 def occurrences(posts: DataFrame, kind: str, keep: tuple[str, ...] | list[str]) -> DataFrame:
     """One row per occurrence of a term of ``kind`` (word, hashtag, domain) in each post."""
-    return posts.select(*keep, F.explode(_terms(kind, F.col("text"))).alias(kind))
+    candidates, counted = TERM_RULES[kind]
+    return (posts.select(*keep, F.explode(candidates(F.col("text"))).alias(kind))
+            .where(counted(F.col(kind))))
 
 
 def per_post(posts: DataFrame, kind: str, keep: tuple[str, ...] | list[str]) -> DataFrame:
-    """One row per post and distinct term of ``kind``; ``n`` = occurrences in that post."""
-    counted = T.occurrence_counts(_terms(kind, F.col("text")), kind)
-    return (posts.select(*keep, F.explode(counted).alias("_t"))
-            .select(*keep, F.col("_t").getField(kind).alias(kind), F.col("_t.n").alias("n")))
+    """One row per post (identified by ``keep``) and distinct term; ``n`` = occurrences."""
+    return (occurrences(posts, kind, keep).groupBy(*keep, kind)
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -22,9 +22,21 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the session has cores.
+
+    Parsing JSON and running the text rules is CPU-bound per row. A raw table
+    stored in fewer splits than there are cores (a small day, one large file)
+    would leave cores idle, so it is dealt round-robin across them first; a
+    table that already has enough splits is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded event-topic messages, keyed by their position."""
-    records = topic.read_records(spark, table_path(data_dir, "bronze_messages"))
+    records = spread(topic.read_records(spark, table_path(data_dir, "bronze_messages")))
     return enrich.validate(topic.decode(records, keep=POSITION))
 
 
@@ -36,7 +48,7 @@ def clean_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def firehose_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic messages collected from the raw firehose lines (wire names)."""
     use_utc(spark)
-    lines = firehose.read_lines(spark, table_path(data_dir, "firehose_lines"))
+    lines = spread(firehose.read_lines(spark, table_path(data_dir, "firehose_lines")))
     return firehose.collect(lines)
 
 
@@ -46,7 +58,7 @@ def clean_firehose(spark: SparkSession, data_dir: str) -> DataFrame:
     Events without an author or a time are dropped.
     """
     use_utc(spark)
-    lines = firehose.read_lines(spark, table_path(data_dir, "firehose_lines"))
+    lines = spread(firehose.read_lines(spark, table_path(data_dir, "firehose_lines")))
     events = (firehose.label_collections(firehose.created_commits(lines))
               .where(F.col("did").isNotNull() & F.col("time_us").isNotNull())
               .select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.functions import constants as C
 from feedpulse.operators import approx, enrich, facts, reports, terms
@@ -70,7 +71,7 @@ def feed_top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def firehose_top_hashtags(spark: SparkSession, data_dir: str, hide_blocked: bool = True) -> DataFrame:
     """Top 15 hashtags of the whole firehose, blocked terms hidden."""
     posts = enrich.posts(clean_firehose(spark, data_dir), require_text=True)
-    occurrences = terms.per_post(posts, "hashtag", keep=())
+    occurrences = terms.occurrences(posts, "hashtag", keep=()).withColumn("n", F.lit(1))
     return reports.top_terms(occurrences, "hashtag", blocklist_entries(spark, data_dir),
                              hide_blocked=hide_blocked)
 
@@ -133,7 +134,8 @@ GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT {C.TOP_TERMS}""")
 
 def _approx(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     posts = enrich.posts(clean_topic(spark, data_dir), require_text=True)
-    return approx.approx_top(terms.per_post(posts, kind, keep=()), kind, C.TOP_TERMS)
+    weighted = terms.occurrences(posts, kind, keep=()).withColumn("n", F.lit(1))
+    return approx.approx_top(weighted, kind, C.TOP_TERMS)
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

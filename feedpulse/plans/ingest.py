@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from feedpulse.operators import enrich, terms
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import (POSITION, clean_firehose, clean_topic, decoded_topic,
-                                    firehose_messages)
+                                    firehose_messages, spread)
 from feedpulse.session import table_path, use_utc
 from feedpulse.sources import firehose
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return firehose.read_lines(spark, table_path(data_dir, "firehose_lines"))
+    return spread(firehose.read_lines(spark, table_path(data_dir, "firehose_lines")))
 
 
 def created_commits(spark: SparkSession, data_dir: str) -> DataFrame:
