@@ -40,6 +40,12 @@ def label_content_types(fact: DataFrame, code_col: str = "content_type",
             .where(F.col(label_col).isNotNull()))
 
 
+def label_event_types(fact: DataFrame, code_col: str = "event_type",
+                      label_col: str = "label") -> DataFrame:
+    """Every fact row plus its event-type label; null for a type outside the dimension."""
+    return fact.withColumn(label_col, cols.event_type_label(F.col(code_col)))
+
+
 def calendar(ts_col: str = "window_start"):
     """Calendar attribute columns of a UTC timestamp column."""
     ts = F.col(ts_col)

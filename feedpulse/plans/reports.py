@@ -30,6 +30,11 @@ def label_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.label_content_types(table(spark, data_dir, "event_fact"))
 
 
+def label_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored event-fact rows with the event-type label of their type."""
+    return dimensions.label_event_types(table(spark, data_dir, "event_fact"))
+
+
 def facts_in_range(spark: SparkSession, data_dir: str, start=PANEL_START,
                    end=PANEL_END) -> DataFrame:
     """Stored event-fact rows whose window starts within [start, end]."""
@@ -196,6 +201,9 @@ LABEL_CONTENT_TYPES_SQL = f"""
 SELECT *, {Q.content_label_of('content_type')} AS label FROM event_fact
 WHERE {Q.content_label_of('content_type')} IS NOT NULL"""
 
+LABEL_EVENT_TYPES_SQL = f"""
+SELECT *, {Q.label_map(C.EVENT_TYPE_LABELS)}[event_type] AS label FROM event_fact"""
+
 FACTS_IN_RANGE_SQL = f"""
 SELECT * FROM event_fact WHERE {Q.in_range(PANEL_START, PANEL_END)}"""
 

@@ -33,6 +33,7 @@ CASES = {
     "load_blocklist": (reports.load_blocklist, reports.LOAD_BLOCKLIST_SQL),
     "label_languages": (reports.label_languages, reports.LABEL_LANGUAGES_SQL),
     "label_content_types": (reports.label_content_types, reports.LABEL_CONTENT_TYPES_SQL),
+    "label_event_types": (reports.label_event_types, reports.LABEL_EVENT_TYPES_SQL),
     "facts_in_range": (reports.facts_in_range, reports.FACTS_IN_RANGE_SQL),
     "time_dimension": (reports.time_dimension, reports.TIME_DIMENSION_SQL),
     "total_events": (reports.total_events, reports.TOTAL_EVENTS_SQL),
