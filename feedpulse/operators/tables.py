@@ -149,6 +149,7 @@ class BatchTable:
         self.by_day = by_day
         self.day_of = day_of
         self._stored = _with_partitions(schema, by_day)
+        self._top_id: int | None = None
 
     # reading -----------------------------------------------------------
     def _written(self) -> DataFrame:
@@ -205,18 +206,45 @@ class BatchTable:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
 
+    def _top(self, batch_id: int) -> int:
+        """Largest id stored before ``batch_id``: scanned once, then kept up to date."""
+        if self._top_id is None:
+            self._top_id = _max_id(self.batches(before=batch_id), self.id_col)
+        return self._top_id
+
+    def _written_ids(self, batch_id: int) -> None:
+        """Raise the kept high-water id by the ids just written (one batch partition)."""
+        just_written = self._written().where(F.col(BATCH) == batch_id)
+        self._top_id = max(self._top_id, _max_id(just_written, self.id_col))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Append ``rows`` as batch ``batch_id``; writing the same batch id again replaces it.
 
-        With ``id_col`` each row gets a new id above every id stored before this
-        batch; with an ``ingest_ts`` column in the schema, the write time.
+        With ``id_col`` each row gets a new id above every id stored so far; with
+        an ``ingest_ts`` column in the schema, the write time.
         """
         if self.id_col:
-            top = _max_id(self.batches(before=batch_id), self.id_col)
-            rows = with_new_ids(rows.drop(self.id_col), self.id_col, top)
+            rows = with_new_ids(rows.drop(self.id_col), self.id_col, self._top(batch_id))
         if "ingest_ts" in self.schema.fieldNames() and "ingest_ts" not in rows.columns:
             rows = rows.withColumn("ingest_ts", F.current_timestamp())
         self._write(rows, batch_id)
+        if self.id_col:
+            self._written_ids(batch_id)
+
+    def _earlier_rows_of(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Rows written before ``batch_id`` whose key is among ``keys``.
+
+        When the key has a window start, the scan is first limited to the
+        batch's window range, which the Parquet reader uses to skip row groups
+        and files; a batch of the last minutes never reads the whole history.
+        """
+        earlier = self.batches(before=batch_id)
+        if "window_start" in self.key:
+            lo, hi = keys.agg(F.min("window_start"), F.max("window_start")).first()
+            if lo is None:
+                return earlier.limit(0)
+            earlier = earlier.where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
+        return earlier.join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` on the key as batch ``batch_id``: values replace, never add.
@@ -229,16 +257,16 @@ class BatchTable:
             keys = changed.select(*self.key)
             if has_at_most(keys, LOOKUP_BROADCAST_ROWS):
                 keys = F.broadcast(keys)
-            earlier = self.batches(before=batch_id)
             # A key keeps the id it was first given, so any earlier row of the key has it.
-            known = (earlier.join(keys, list(self.key), "left_semi")
+            known = (self._earlier_rows_of(keys, batch_id)
                      .groupBy(*self.key).agg(F.max(self.id_col).alias(self.id_col)))
             merged = changed.join(known, list(self.key), "left")
-            top = _max_id(earlier, self.id_col)
             fresh = with_new_ids(merged.where(F.col(self.id_col).isNull()).drop(self.id_col),
-                                 self.id_col, top)
+                                 self.id_col, self._top(batch_id))
             rows = merged.where(F.col(self.id_col).isNotNull()).unionByName(fresh)
         self._write(rows, batch_id)
+        if self.id_col:
+            self._written_ids(batch_id)
 
     def compact(self, path: str) -> DataFrame:
         """Write the current state as a plain table at ``path`` (by day if laid out so)."""
