@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.operators.blocking import has_at_most
 
 BATCH = "batch"
 DAY = "day"
@@ -234,16 +233,24 @@ class BatchTable:
     def _earlier_rows_of(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Rows written before ``batch_id`` whose key is among ``keys``.
 
-        When the key has a window start, the scan is first limited to the
-        batch's window range, which the Parquet reader uses to skip row groups
-        and files; a batch of the last minutes never reads the whole history.
+        One small job sizes the batch: its key count decides whether the keys are
+        broadcast, and when the key has a window start, the scan of earlier rows
+        is limited to the batch's window range, which the Parquet reader uses to
+        skip row groups and files; a batch of the last minutes never reads the
+        whole history.
         """
         earlier = self.batches(before=batch_id)
-        if "window_start" in self.key:
-            lo, hi = keys.agg(F.min("window_start"), F.max("window_start")).first()
-            if lo is None:
-                return earlier.limit(0)
-            earlier = earlier.where(F.col("window_start").between(F.lit(lo), F.lit(hi)))
+        windowed = "window_start" in self.key
+        stats = keys.agg(F.count(F.lit(1)).alias("n"),
+                         *([F.min("window_start").alias("lo"), F.max("window_start").alias("hi")]
+                           if windowed else [])).first()
+        if stats["n"] == 0:
+            return earlier.limit(0)
+        if stats["n"] <= LOOKUP_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+        if windowed:
+            earlier = earlier.where(F.col("window_start").between(F.lit(stats["lo"]),
+                                                                  F.lit(stats["hi"])))
         return earlier.join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -254,11 +261,8 @@ class BatchTable:
         """
         if self.id_col:
             changed = rows.drop(self.id_col)
-            keys = changed.select(*self.key)
-            if has_at_most(keys, LOOKUP_BROADCAST_ROWS):
-                keys = F.broadcast(keys)
             # A key keeps the id it was first given, so any earlier row of the key has it.
-            known = (self._earlier_rows_of(keys, batch_id)
+            known = (self._earlier_rows_of(changed.select(*self.key), batch_id)
                      .groupBy(*self.key).agg(F.max(self.id_col).alias(self.id_col)))
             merged = changed.join(known, list(self.key), "left")
             fresh = with_new_ids(merged.where(F.col(self.id_col).isNull()).drop(self.id_col),

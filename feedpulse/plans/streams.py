@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.operators.tables import BatchTable
+from feedpulse.plans import facts as fact_jobs
+from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import table
 from feedpulse.session import fresh_work_dir, use_utc
 from feedpulse.sources import firehose, topic
@@ -145,3 +147,24 @@ def collect_firehose_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     published = spark.read.schema("value STRING").text(f"{work}/topic")
     return published.select(F.from_json("value", schemas.BRONZE_MESSAGE).alias("m")).select("m.*")
 
+
+
+# Reference SQL (DuckDB, stored tables as views) stating what each job returns.
+
+COLLECT_FIREHOSE_TO_BRONZE_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
+SELECT tipo, did, time_us::DOUBLE / 1000000.0 AS timestamp, texto, langs, embed_tipo
+FROM fh_messages""")
+
+# Read as one micro-batch, the stream emits every (window, language) group that
+# the final watermark (largest word time - 60 s) has closed, capped at 50 words.
+WORD_FACT_STREAM_SQL = Q.with_ctes(Q.TOPIC_CTES, body=f"""
+, occurrences AS ({Q.term_occurrences('topic_posts', 'word', 'event_ts, language')}),
+closed AS ({fact_jobs.capped_sql(fact_jobs.term_counts_sql('topic_posts', 'word'))}),
+new_rows AS (
+  SELECT * FROM closed
+  WHERE window_end <= (SELECT max(event_ts) FROM occurrences) - INTERVAL 60 SECOND)
+SELECT * FROM new_rows
+UNION ALL
+SELECT w.* FROM word_fact w
+WHERE NOT EXISTS (SELECT 1 FROM new_rows r WHERE r.window_start = w.window_start
+                  AND r.language = w.language AND r.word = w.word)""")

@@ -30,7 +30,6 @@ def _merge(spark: SparkSession, data_dir: str, name: str, new: DataFrame, schema
     new = new.persist()
     try:
         fact.upsert(new, 0)
-        fact.upsert(new, 0)  # a replay of the same batch changes nothing
         return fact.compact(f"{work}/current")
     finally:
         new.unpersist()

@@ -27,6 +27,19 @@ from feedpulse.sources import topic
 PROCESSING_TRIGGER = {"processingTime": C.TRIGGER}
 RUN_TO_END = {"availableNow": True}
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB (off-heap, spills to local disk, changelog checkpoints).
+
+    A vocabulary of words per window and language does not fit on the JVM heap at
+    scale. A restarted query keeps the provider recorded in its checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                   "true")
+
 
 def clean_stream(records: DataFrame) -> DataFrame:
     """Topic records (batch or stream) → valid clean events."""
@@ -87,6 +100,7 @@ def start(writer, name: str, checkpoint_dir: str, trigger: dict | None = None) -
 def start_feed(records: DataFrame, tables: dict[str, BatchTable], checkpoint_dir: str,
                trigger: dict | None = None) -> dict[str, StreamingQuery]:
     """Start the outputs named in ``tables`` (posts, event, word, hashtag, domain)."""
+    use_rocksdb_state(records.sparkSession)
     clean = clean_stream(records)
     writers = {
         "posts": lambda t: silver_posts(clean, t),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from feedpulse.plans import facts, ingest, reports, tables
+from feedpulse.plans import facts, ingest, reports, streams, tables
 
 CASES = {
     "created_commits": (ingest.created_commits, ingest.CREATED_COMMITS_SQL),
@@ -60,6 +60,9 @@ CASES = {
     "expire_stored_posts": (tables.expire_stored_posts, tables.EXPIRE_STORED_POSTS_SQL),
     "expire_word_fact": (tables.expire_word_fact, tables.EXPIRE_WORD_FACT_SQL),
     "dedupe_stored_posts": (tables.dedupe_stored_posts, tables.DEDUPE_STORED_POSTS_SQL),
+    "collect_firehose_to_bronze": (streams.collect_firehose_to_bronze,
+                                   streams.COLLECT_FIREHOSE_TO_BRONZE_SQL),
+    "word_fact_stream": (streams.word_fact_stream, streams.WORD_FACT_STREAM_SQL),
 }
 
 
