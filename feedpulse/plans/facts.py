@@ -79,13 +79,17 @@ def firehose_top_hashtags(spark: SparkSession, data_dir: str, hide_blocked: bool
 # Reference SQL (DuckDB, stored tables as views) stating what each job returns.
 
 
-def _event_counts_sql(clean_cte: str, ctes: str) -> str:
-    return Q.with_ctes(ctes, body=f"""
+def event_counts_sql_body(clean_cte: str) -> str:
+    return f"""
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end,
        event_type, language, content_type, n
 FROM (SELECT {Q.window_start_of('epoch_us(event_ts)')} AS window_start,
              event_type, language, content_type, count(*)::BIGINT AS n
-      FROM {clean_cte} GROUP BY ALL)""")
+      FROM {clean_cte} GROUP BY ALL)"""
+
+
+def _event_counts_sql(clean_cte: str, ctes: str) -> str:
+    return Q.with_ctes(ctes, body=event_counts_sql_body(clean_cte))
 
 
 def term_counts_sql(posts_cte: str, kind: str) -> str:

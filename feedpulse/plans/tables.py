@@ -146,3 +146,45 @@ UNION ALL
 SELECT w.* FROM word_fact w
 WHERE NOT EXISTS (SELECT 1 FROM new_rows r WHERE r.window_start = w.window_start
                   AND r.language = w.language AND r.word = w.word)""")
+
+
+def _upserted_sql(fact: str, term: str | None) -> str:
+    """The fact after an upsert of the topic's counts, without the (open) new ids."""
+    if term is None:
+        new = fact_jobs.event_counts_sql_body("topic_clean")
+        key = ["window_start", "event_type", "language", "content_type"]
+        cols = "window_start, window_end, event_type, language, content_type, n"
+    else:
+        new = fact_jobs.term_counts_sql("topic_posts", term)
+        key = ["window_start", "language", term]
+        cols = f"window_start, window_end, language, {term}, n"
+    match = " AND ".join(f"r.{k} = f.{k}" for k in key)
+    return Q.with_ctes(Q.TOPIC_CTES, body=f"""
+, new_rows AS ({new})
+SELECT {cols} FROM new_rows
+UNION ALL
+SELECT {cols} FROM {fact} f WHERE NOT EXISTS (SELECT 1 FROM new_rows r WHERE {match})""")
+
+
+# Upserted facts without their id column (ids of new keys are open).
+EVENT_FACT_UPSERTED_SQL = _upserted_sql("event_fact", None)
+HASHTAG_FACT_UPSERTED_SQL = _upserted_sql("hashtag_fact", "hashtag")
+DOMAIN_FACT_UPSERTED_SQL = _upserted_sql("domain_fact", "domain")
+
+_FIXED = "event_ts, event_type, author_id, language, content_type, text"
+
+# Posts of the topic, without id and ingest time (both open), with their day.
+TOPIC_POSTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=f"""
+SELECT {_FIXED}, (event_ts AT TIME ZONE 'UTC')::DATE AS day
+FROM topic_clean WHERE event_type = 'post'""")
+
+# Posts straight from the firehose, without id and ingest time, with their day.
+FIREHOSE_POSTS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body=f"""
+SELECT {_FIXED}, (event_ts AT TIME ZONE 'UTC')::DATE AS day
+FROM fh_clean WHERE event_type = 'post'""")
+
+# Stored posts plus one copy of the topic's posts, without id and ingest time.
+APPENDED_POSTS_SQL = Q.with_ctes(Q.TOPIC_CTES, body=f"""
+SELECT {_FIXED} FROM stored_posts
+UNION ALL
+SELECT {_FIXED} FROM topic_clean WHERE event_type = 'post'""")
