@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.columns import event_type_of_collection
+from feedpulse.sources.parsing import parse_once
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,9 +43,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     the wrong JSON type (an ``embed`` that is a string, ``langs`` that is not an
     array) becomes null and the rest of the message stands. Nothing raises.
     """
-    msg = F.from_json(F.col(line_col), schemas.FIREHOSE_MESSAGE, {"mode": "PERMISSIVE"})
     others = [c for c in lines.columns if c != line_col]
-    return lines.select(*others, msg.alias("_msg"))
+    return parse_once(lines, F.col(line_col), schemas.FIREHOSE_MESSAGE, "_msg", others)
 
 
 def created_commits(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
+from feedpulse.sources.parsing import parse_once
 
 # Largest |epoch seconds| that converts to a timestamp without overflow.
 _MAX_EPOCH_SECONDS = 9.0e12
@@ -65,10 +66,9 @@ def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFr
     microsecond precision (0.0 is 1970-01-01 and is kept).
     """
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    msg = F.from_json(text, schemas.BRONZE_MESSAGE, {"mode": "PERMISSIVE"}).alias("_m")
     seconds = F.col("_m.timestamp")
     event_ts = F.when(F.abs(seconds) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
-    return records.select(*keep, msg).select(
+    return parse_once(records, text, schemas.BRONZE_MESSAGE, "_m", keep).select(
         *keep,
         event_ts.alias("event_ts"),
         F.col("_m.tipo").alias("event_type"),
