@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse import schemas
 from feedpulse.operators import enrich
 from feedpulse.session import table_path, use_utc
 from feedpulse.sources import blocklist, firehose, topic
@@ -17,9 +18,9 @@ POSITION = ("topic_partition", "msg_offset")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table by name, with the session pinned to UTC."""
+    """A stored table by name, read with its declared schema (session pinned to UTC)."""
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(schemas.STORED_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -75,3 +75,16 @@ EVENT_FACT_KEY = ("window_start", "event_type", "language", "content_type")
 
 def term_fact_key(term: str) -> tuple[str, ...]:
     return ("window_start", "language", term)
+
+
+# Declared schema of every stored table, so reading one never infers anything.
+STORED_TABLES = {
+    "firehose_lines": FIREHOSE_LINES,
+    "bronze_messages": TOPIC_RECORDS,
+    "stored_posts": POSTS,
+    "event_fact": EVENT_FACT,
+    "word_fact": WORD_FACT,
+    "hashtag_fact": term_fact("hashtag"),
+    "domain_fact": term_fact("domain"),
+    "blocklist_rows": BLOCKLIST_CSV,
+}
