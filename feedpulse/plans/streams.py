@@ -138,11 +138,9 @@ def collect_firehose_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     work = fresh_work_dir(spark, "collect")
     lines = firehose.read_lines_stream(spark, stream_glob(data_dir, "firehose_lines"))
-    query = (firehose.as_topic_value(firehose.collect(lines))
-             .writeStream.format("text").outputMode("append")
-             .option("path", f"{work}/topic")
-             .option("checkpointLocation", f"{work}/checkpoints/collect")
-             .trigger(**outputs.RUN_TO_END).start())
+    query = topic.publish_stream(firehose.as_topic_value(firehose.collect(lines)),
+                                 f"{work}/checkpoints/collect", fmt="text",
+                                 path=f"{work}/topic", trigger=outputs.RUN_TO_END)
     query.awaitTermination()
     published = spark.read.schema("value STRING").text(f"{work}/topic")
     return published.select(F.from_json("value", schemas.BRONZE_MESSAGE).alias("m")).select("m.*")

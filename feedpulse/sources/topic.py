@@ -21,7 +21,7 @@ def read_records(spark: SparkSession, path: str | None = None, fmt: str = "parqu
                  **options: str) -> DataFrame:
     """Topic records in batch: a stored copy at ``path``, or ``fmt="kafka"`` with options."""
     if fmt == "kafka":
-        return spark.read.format("kafka").options(**options).load()
+        return from_kafka(spark.read.format("kafka").options(**options).load())
     if fmt == "text":
         return _text_records(spark.read.options(**options).text(path))
     return spark.read.schema(schemas.TOPIC_RECORDS).format(fmt).options(**options).load(path)
@@ -36,7 +36,7 @@ def read_records_stream(spark: SparkSession, path: str | None = None, fmt: str =
     Otherwise files at ``path`` are read with the declared record schema.
     """
     if fmt == "kafka":
-        return spark.readStream.format("kafka").options(**options).load()
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -45,6 +45,18 @@ def read_records_stream(spark: SparkSession, path: str | None = None, fmt: str =
     return reader.schema(schemas.TOPIC_RECORDS).format(fmt).load(path)
 
 
+def from_kafka(kafka: DataFrame) -> DataFrame:
+    """Kafka source rows renamed to the record columns used here."""
+    return kafka.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("topic_partition"),
+        F.col("topic"),
+        F.col("key").alias("msg_key"),
+        F.col("value"),
+        F.col("timestamp").alias("broker_ts"),
+    )
+
+
 def _text_records(text: DataFrame) -> DataFrame:
     """Records from JSON-lines files: one message per line, no position."""
     return text.select(
@@ -79,6 +91,22 @@ def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFr
     )
 
 
+def publish_stream(messages_value: DataFrame, checkpoint: str, fmt: str = "text",
+                   path: str | None = None, trigger: dict | None = None, **options: str):
+    """Start a stream writing ``value`` rows to the topic (``fmt="kafka"``) or to a folder.
+
+    The checkpoint records which input was published, so a restart resumes
+    where the last committed micro-batch ended.
+    """
+    writer = (messages_value.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).options(**options))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    if fmt == "kafka":
+        return writer.format("kafka").start()
+    return writer.format(fmt).option("path", path).start()
+
+
 def publish(messages_value: DataFrame, fmt: str = "text", path: str | None = None,
             mode: str = "append", **options: str) -> None:
     """Write ``value`` rows (see ``firehose.as_topic_value``) to a topic or a folder, in batch."""
