@@ -18,8 +18,16 @@ from feedpulse.operators.dimensions import label_content_types, label_languages
 
 
 def in_range(fact: DataFrame, start, end, ts_col: str = "window_start") -> DataFrame:
-    """Fact rows whose ``ts_col`` lies in [start, end]; pushed down to the Parquet scan."""
-    return fact.where(cols.in_range(F.col(ts_col), start, end))
+    """Fact rows whose ``ts_col`` lies in [start, end]; pushed down to the Parquet scan.
+
+    On a fact laid out by day, the same range on the ``day`` column prunes whole
+    day partitions before any file is opened.
+    """
+    cond = cols.in_range(F.col(ts_col), start, end)
+    if "day" in fact.columns:
+        cond = cond & F.col("day").between(F.to_date(cols.as_timestamp(start)),
+                                           F.to_date(cols.as_timestamp(end)))
+    return fact.where(cond)
 
 
 def _maybe_range(fact: DataFrame, start, end) -> DataFrame:

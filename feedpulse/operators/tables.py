@@ -44,9 +44,14 @@ def _with_partitions(schema: T.StructType, by_day: bool) -> T.StructType:
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> None:
-    """Write ``df`` with a ``day`` partition column (the UTC date of ``ts_col``)."""
+    """Write ``df`` with a ``day`` partition column (the UTC date of ``ts_col``).
+
+    Rows are range-partitioned by (day, time): a busy day is split over several
+    tasks instead of landing in one, each file covers a narrow time range (its
+    row-group statistics skip well on time filters), and a day's files are few.
+    """
     (df.withColumn(DAY, F.to_date(F.col(ts_col)))
-     .repartition(DAY)
+     .repartitionByRange(F.col(DAY), F.col(ts_col))
      .write.mode(mode).partitionBy(DAY).parquet(path))
 
 
@@ -202,6 +207,8 @@ class BatchTable:
         if self.by_day:
             out = out.withColumn(DAY, F.to_date(F.col(self.day_of)))
             parts = [DAY, BATCH]
+        if self.day_of in cols:
+            out = out.sortWithinPartitions(self.day_of)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
 
@@ -275,14 +282,12 @@ class BatchTable:
     def compact(self, path: str) -> DataFrame:
         """Write the current state as a plain table at ``path`` (by day if laid out so)."""
         out = self.current()
-        writer_df = out
         if self.by_day:
-            writer_df = out.withColumn(DAY, F.to_date(F.col(self.day_of)))
-            writer_df.write.mode("overwrite").partitionBy(DAY).parquet(path)
-            return self.spark.read.schema(
-                T.StructType(list(self.schema.fields) + [T.StructField(DAY, T.DateType())])
-            ).parquet(path).drop(DAY)
-        writer_df.write.mode("overwrite").parquet(path)
+            write_by_day(out, path, self.day_of)
+            return read_by_day(self.spark, path, self.schema).drop(DAY)
+        if self.day_of in out.columns:
+            out = out.repartitionByRange(F.col(self.day_of))
+        out.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
 
