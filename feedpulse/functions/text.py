@@ -48,12 +48,6 @@ def is_counted_word(word: Column, min_len: int = C.MIN_WORD_LENGTH,
     return (F.length(word) >= min_len) & ~word.isin(*stopwords)
 
 
-def counted_words(text: Column, min_len: int = C.MIN_WORD_LENGTH,
-                  stopwords: tuple[str, ...] = C.STOPWORDS) -> Column:
-    """The counted words of a text as an array, with repeats, in text order."""
-    return F.filter(word_tokens(text), lambda w: is_counted_word(w, min_len, stopwords))
-
-
 def hashtag_matches(text: Column) -> Column:
     """Every '#'-run of the lower-cased text (without '#'), before the length test."""
     return F.regexp_extract_all(F.lower(text), F.lit(HASHTAG), 1)
@@ -64,11 +58,6 @@ def is_counted_hashtag(tag: Column, min_len: int = C.MIN_HASHTAG_LENGTH) -> Colu
     return F.length(tag) >= min_len
 
 
-def hashtags(text: Column, min_len: int = C.MIN_HASHTAG_LENGTH) -> Column:
-    """Hashtags of a text (lower-cased, without '#'), with repeats, in text order."""
-    return F.filter(hashtag_matches(text), lambda h: is_counted_hashtag(h, min_len))
-
-
 def domain_matches(text: Column) -> Column:
     """Every link domain of the lower-cased text, before the length test."""
     return F.regexp_extract_all(F.lower(text), F.lit(DOMAIN), 1)
@@ -79,11 +68,6 @@ def is_counted_domain(domain: Column, min_len: int = C.MIN_DOMAIN_LENGTH) -> Col
     return F.length(domain) >= min_len
 
 
-def domains(text: Column, min_len: int = C.MIN_DOMAIN_LENGTH) -> Column:
-    """Link domains of a text, as written after the scheme, with repeats."""
-    return F.filter(domain_matches(text), lambda d: is_counted_domain(d, min_len))
-
-
 # Per term kind: the raw candidates of a text and the test a candidate must pass.
 TERM_RULES = {
     "word": (word_tokens, is_counted_word),

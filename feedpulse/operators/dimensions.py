@@ -23,6 +23,12 @@ def dimension_tables(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
+def write_dimension_tables(spark: SparkSession, path: str) -> None:
+    """Seed the three dimensions as Parquet tables under ``path``; reseeding changes nothing."""
+    for name, table in dimension_tables(spark).items():
+        table.coalesce(1).write.mode("overwrite").parquet(f"{path}/{name}")
+
+
 def label_languages(fact: DataFrame, code_col: str = "language",
                     label_col: str = "label") -> DataFrame:
     """Every fact row plus its language label; codes outside the dimension get Outro.

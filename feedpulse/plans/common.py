@@ -53,16 +53,18 @@ def firehose_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return firehose.collect(lines)
 
 
-def clean_firehose(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_firehose(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean events straight from the firehose; event time from the raw microseconds.
 
-    Events without an author or a time are dropped.
+    Events without an author or a time are dropped. ``keep`` carries line columns
+    (such as ``seq``) along.
     """
     use_utc(spark)
     lines = spread(firehose.read_lines(spark, table_path(data_dir, "firehose_lines")))
     events = (firehose.label_collections(firehose.created_commits(lines))
               .where(F.col("did").isNotNull() & F.col("time_us").isNotNull())
               .select(
+                  *keep,
                   F.timestamp_micros(F.col("time_us")).alias("event_ts"),
                   F.col("event_type"),
                   F.col("did").alias("author_id"),
@@ -70,7 +72,7 @@ def clean_firehose(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.when(F.col("event_type") == "post", F.col("langs")).alias("langs"),
                   F.when(F.col("event_type") == "post", F.col("embed_type")).alias("embed_type"),
               ))
-    return enrich.clean(events)
+    return enrich.clean(events, keep=keep)
 
 
 def blocklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def firehose_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events straight from the firehose (event time from microseconds)."""
-    return clean_firehose(spark, data_dir)
+    """Clean events straight from the firehose, keyed by line: the input of every backfill."""
+    return clean_firehose(spark, data_dir, keep=("seq",))
 
 
 # Reference SQL (DuckDB, stored tables as views) stating what each job returns.
@@ -104,3 +104,6 @@ GROUP BY topic_partition, msg_offset, {kind}""")
 POST_WORDS_SQL = _per_post_sql("word")
 POST_HASHTAGS_SQL = _per_post_sql("hashtag")
 POST_DOMAINS_SQL = _per_post_sql("domain")
+
+FIREHOSE_CLEAN_EVENTS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
+SELECT seq, event_ts, event_type, author_id, language, content_type, text FROM fh_clean""")

@@ -15,6 +15,7 @@ CASES = {
     "firehose_event_totals": (ingest.firehose_event_totals, ingest.FIREHOSE_EVENT_TOTALS_SQL),
     "decode_bronze": (ingest.decode_bronze, ingest.DECODE_BRONZE_SQL),
     "clean_events": (ingest.clean_events, ingest.CLEAN_EVENTS_SQL),
+    "firehose_clean_events": (ingest.firehose_clean_events, ingest.FIREHOSE_CLEAN_EVENTS_SQL),
     "post_words": (ingest.post_words, ingest.POST_WORDS_SQL),
     "post_hashtags": (ingest.post_hashtags, ingest.POST_HASHTAGS_SQL),
     "post_domains": (ingest.post_domains, ingest.POST_DOMAINS_SQL),
