@@ -27,16 +27,6 @@ BROADCAST_ROWS = 100_000
 NESTED_LOOP_ROWS = 1_000
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows (reads at most rows + 1)."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``rows`` rows, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, rows) else df
-
-
 @dataclass(frozen=True)
 class Blocklist:
     """Distinct blocked terms and listed domains, with their size decisions made."""
