@@ -36,6 +36,9 @@ def read_records_stream(spark: SparkSession, path: str | None = None, fmt: str =
     Otherwise files at ``path`` are read with the declared record schema.
     """
     if fmt == "kafka":
+        # Split each topic partition's offset range over the cores: parsing runs in
+        # parallel without a shuffle even when the topic has few partitions.
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.options(**options)
     if max_files_per_trigger:
