@@ -43,7 +43,7 @@ def _with_partitions(schema: T.StructType, by_day: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_by_day(df: DataFrame, path: str, ts_col: str, mode: str = "overwrite") -> None:
+def write_by_day(df: DataFrame, path: str, ts_col: str, mode: str = "errorifexists") -> None:
     """Write ``df`` with a ``day`` partition column (the UTC date of ``ts_col``).
 
     Rows are range-partitioned by (day, time): a busy day is split over several
@@ -145,7 +145,7 @@ class BatchTable:
                  base: DataFrame | None = None, by_day: bool = False,
                  day_of: str = "window_start"):
         self.spark = spark
-        self.path = start_table(path)
+        self.path = path.rstrip("/")
         self.schema = schema
         self.key = tuple(key)
         self.id_col = id_col
@@ -279,15 +279,15 @@ class BatchTable:
         if self.id_col:
             self._written_ids(batch_id)
 
-    def compact(self, path: str) -> DataFrame:
+    def compact(self, path: str, mode: str = "errorifexists") -> DataFrame:
         """Write the current state as a plain table at ``path`` (by day if laid out so)."""
         out = self.current()
         if self.by_day:
-            write_by_day(out, path, self.day_of)
+            write_by_day(out, path, self.day_of, mode)
             return read_by_day(self.spark, path, self.schema).drop(DAY)
         if self.day_of in out.columns:
             out = out.repartitionByRange(F.col(self.day_of))
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode(mode).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
 
