@@ -30,7 +30,7 @@ def stream_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}[.]parquet"
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic records as a stream, with the declared record schema."""
     use_utc(spark)
     return topic.read_records_stream(spark, stream_glob(data_dir, "bronze_messages"))
@@ -61,7 +61,7 @@ def silver_table(spark: SparkSession, work: str) -> BatchTable:
 
 
 def _run(spark: SparkSession, data_dir: str, tables: dict[str, BatchTable], work: str) -> None:
-    queries = outputs.start_feed(topic_stream(spark, data_dir), tables, f"{work}/checkpoints",
+    queries = outputs.start_feed(_topic_stream(spark, data_dir), tables, f"{work}/checkpoints",
                                  outputs.RUN_TO_END)
     outputs.await_outputs(spark, queries, stop_all_on_first_end=False)
 
@@ -123,7 +123,7 @@ def run_feed(spark: SparkSession, data_dir: str, work: str, trigger: dict | None
     if topic_format == "kafka":
         records = topic.read_records_stream(spark, fmt="kafka", **topic_options)
     else:
-        records = topic_stream(spark, data_dir)
+        records = _topic_stream(spark, data_dir)
     tables = {"posts": silver_table(spark, work), **fact_tables(spark, data_dir, work)}
     queries = outputs.start_feed(records, tables, f"{work}/checkpoints",
                                  trigger or outputs.PROCESSING_TRIGGER)
