@@ -82,7 +82,8 @@ def test_decode_drops_invalid_messages(spark):
         {"tipo": "like", "did": "d"},                             # no time
         {"tipo": "like", "did": "d", "timestamp": "1.0"},         # time of another type
         {"did": "d", "timestamp": 1.0},                           # no type
-        b'{"tipo": "post", "did": "d", "timestamp": 1.0, "texto": "\xc3("}',  # bad UTF-8
+        # Deliberately corrupted bytes, made up for the test: not valid UTF-8.
+        b'{"tipo": "post", "did": "d", "timestamp": 1.0, "texto": "\xc3("}',
         '{"tipo": "post", "did"',                                 # truncated
         {"tipo": "like", "did": "d", "timestamp": 0.0},           # 1970 is kept
     ]).collect()
