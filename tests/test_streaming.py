@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -108,3 +109,41 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch):
     after = _final(table)
     assert len(after) == 1
     assert after[0][0] == 4 and after[0][1] == first[0][1]
+
+
+def test_many_micro_batches_stay_within_the_watermark_bound(spark, sf001, scratch):
+    """The stored topic split into arrival-ordered files, one micro-batch each: every
+    count is at most the batch count and short only by rows the watermark dropped."""
+    records = spark.read.parquet(f"{sf001}/bronze_messages.parquet")
+    ranked = records.withColumn("part", F.ntile(6).over(Window.orderBy("broker_ts", "msg_offset")))
+    for i in range(1, 7):
+        path = f"{scratch}/in/batch-{i:03d}"
+        ranked.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
+
+    table = _event_table(spark, f"{scratch}/fact")
+    _run_event_output(spark, f"{scratch}/in", table, f"{scratch}/ck")
+    streamed = {tuple(r[:4]): r.n for r in table.current().select(
+        "window_start", "event_type", "language", "content_type", "n").collect()}
+
+    key = ["window_start", "event_type", "language", "content_type"]
+    counted, must = {}, {}
+    watermark = None
+    for i in range(1, 7):
+        batch = outputs.clean_stream(
+            topic.read_records(spark, f"{scratch}/in/batch-{i:03d}"))
+        windows = facts.event_counts(batch).collect()
+        for r in windows:
+            k = tuple(r[c] for c in key)
+            counted[k] = counted.get(k, 0) + r.n
+            if watermark is None or r.window_end > watermark:
+                must[k] = must.get(k, 0) + r.n
+        top = batch.agg(F.max("event_ts")).first()[0]
+        if top is not None:
+            mark = top - dt.timedelta(seconds=60)
+            watermark = mark if watermark is None else max(watermark, mark)
+    for k, n in counted.items():
+        got = streamed.get(k, 0)
+        assert must.get(k, 0) <= got <= n, k
+    assert set(streamed) <= set(counted)
