@@ -19,6 +19,7 @@ it ever deletes (see ``expire_days``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 
 BATCH = "batch"
 DAY = "day"
+# Folder (hidden from Parquet readers) holding compacted states of a batch table.
+STATE = "_state"
 # The stored rows a table starts from sit in this batch, before any real batch.
 BASE_BATCH = -1
 # Up to this many changed keys per batch are broadcast to look up stored ids.
@@ -154,19 +157,29 @@ class BatchTable:
         self.day_of = day_of
         self._stored = _with_partitions(schema, by_day)
         self._top_id: int | None = None
+        # Batches up to this one are folded into a compacted state that replaces the
+        # base (see ``compact_state``); readers skip their folders.
+        self._state_through = BASE_BATCH
+        self._load_state()
 
     # reading -----------------------------------------------------------
     def _written(self) -> DataFrame:
         return self.spark.read.schema(self._stored).parquet(self.path)
 
     def batches(self, before: int | None = None) -> DataFrame:
-        """Every stored and written row with its batch number (base rows are batch -1)."""
+        """Every stored and written row with its batch number (base rows are batch -1).
+
+        Once a state is compacted, it is the base and the batches it holds are skipped
+        (a partition filter on ``batch``, so their files are not even listed for reading).
+        """
         cols = [f.name for f in self.schema.fields]
         parts = []
         if self.base is not None:
             parts.append(self.base.select(*cols).withColumn(BATCH, F.lit(BASE_BATCH).cast("long")))
         if self._has_batches():
             written = self._written().select(*cols, BATCH)
+            if self._state_through > BASE_BATCH:
+                written = written.where(F.col(BATCH) > self._state_through)
             if before is not None:
                 written = written.where(F.col(BATCH) < before)
             parts.append(written)
@@ -183,6 +196,45 @@ class BatchTable:
         infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
         return any(i.base_name.startswith((f"{BATCH}=", f"{DAY}=")) for i in infos)
 
+    # compaction ----------------------------------------------------------
+    def states(self) -> list[tuple[int, str]]:
+        """Committed compacted states: (last batch folded in, folder), oldest first."""
+        from pyarrow import fs as pafs
+        filesystem, root = pafs.FileSystem.from_uri(_uri(self.path))
+        found = []
+        selector = pafs.FileSelector(f"{root}/{STATE}", allow_not_found=True)
+        for info in filesystem.get_file_info(selector):
+            name = info.base_name
+            if info.type != pafs.FileType.Directory or not name.startswith("through="):
+                continue
+            done = filesystem.get_file_info(f"{info.path}/_SUCCESS")
+            if done.type == pafs.FileType.File:
+                through = int(name.split("=", 1)[1].split(".", 1)[0])
+                found.append((through, f"{self.path}/{STATE}/{name}"))
+        return sorted(found)
+
+    def _load_state(self) -> None:
+        states = self.states()
+        if states:
+            through, folder = states[-1]
+            self.base = self.spark.read.schema(self.schema).parquet(folder)
+            self._state_through = through
+
+    def compact_state(self, through: int) -> None:
+        """Fold the base and batches up to ``through`` into one compacted state.
+
+        Later reads merge only the state and the batches after it, so reading cost
+        stays bounded however long a stream runs. Each attempt writes a new folder
+        and only a committed one (``_SUCCESS``) is used, so a failed or repeated
+        compaction never leaves a half-written state in use.
+        """
+        state = self.current(before=through + 1)
+        folder = f"{self.path}/{STATE}/through={through}.{uuid.uuid4().hex[:8]}"
+        if self.day_of in state.columns:
+            state = state.repartitionByRange(F.col(self.day_of))
+        state.write.mode("errorifexists").parquet(folder)
+        self._load_state()
+
     def appended(self) -> DataFrame:
         """All rows, stored and appended, without the batch column (append-only tables)."""
         return self.batches().drop(BATCH)

@@ -27,6 +27,9 @@ from feedpulse.sources import topic
 PROCESSING_TRIGGER = {"processingTime": C.TRIGGER}
 RUN_TO_END = {"availableNow": True}
 
+# Micro-batches between compactions of a fact's upserts: one hour at 15 seconds.
+COMPACT_EVERY = 240
+
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -64,15 +67,25 @@ def silver_posts(clean: DataFrame, table: BatchTable):
             .foreachBatch(_persisted(lambda df, bid: table.append(df, bid))))
 
 
-def event_fact(clean: DataFrame, table: BatchTable, watermark: str = C.WATERMARK):
+def _upsert_and_compact(table: BatchTable, compact_every: int | None):
+    """Upsert each micro-batch; every ``compact_every`` batches fold them into a state."""
+    def store(df: DataFrame, batch_id: int) -> None:
+        table.upsert(df, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact_state(batch_id)
+    return store
+
+
+def event_fact(clean: DataFrame, table: BatchTable, watermark: str = C.WATERMARK,
+               compact_every: int | None = COMPACT_EVERY):
     """Writer of running event counts, upserted on window, type, language, content type."""
     counts = facts.event_counts(clean, watermark=watermark)
     return (counts.writeStream.outputMode("update")
-            .foreachBatch(_persisted(lambda df, bid: table.upsert(df, bid))))
+            .foreachBatch(_persisted(_upsert_and_compact(table, compact_every))))
 
 
 def term_fact(clean: DataFrame, kind: str, table: BatchTable, watermark: str = C.WATERMARK,
-              cap: int | None = None):
+              cap: int | None = None, compact_every: int | None = COMPACT_EVERY):
     """Writer of a term fact; with ``cap`` closed windows only, ranked and capped.
 
     The watermark is set on the term occurrences, so only rows that carry a
@@ -81,12 +94,12 @@ def term_fact(clean: DataFrame, kind: str, table: BatchTable, watermark: str = C
     posts = enrich.posts(clean, require_text=True)
     occurrences = terms.occurrences(posts, kind, keep=("event_ts", "language"))
     counts = facts.term_counts(occurrences, kind, watermark=watermark)
+    upsert = _upsert_and_compact(table, compact_every)
     if cap:
         def store(df: DataFrame, bid: int) -> None:
-            table.upsert(facts.top_per_window(df, kind, cap), bid)
+            upsert(facts.top_per_window(df, kind, cap), bid)
         return counts.writeStream.outputMode("append").foreachBatch(_persisted(store))
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(_persisted(lambda df, bid: table.upsert(df, bid))))
+    return counts.writeStream.outputMode("update").foreachBatch(_persisted(upsert))
 
 
 def start(writer, name: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:

@@ -72,10 +72,10 @@ def _final(table):
     return {int(r.window_start.timestamp()) - T0: (r.n, r.id) for r in table.current().collect()}
 
 
-def _run_event_output(spark, source, table, checkpoint):
+def _run_event_output(spark, source, table, checkpoint, compact_every=None):
     records = topic.read_records_stream(spark, f"{source}/batch-*", max_files_per_trigger=1)
-    query = outputs.start(outputs.event_fact(outputs.clean_stream(records), table),
-                          "event", checkpoint, outputs.RUN_TO_END)
+    writer = outputs.event_fact(outputs.clean_stream(records), table, compact_every=compact_every)
+    query = outputs.start(writer, "event", checkpoint, outputs.RUN_TO_END)
     query.awaitTermination()
 
 
@@ -90,9 +90,15 @@ def test_restart_resumes_offsets_and_state(spark, scratch):
     _write_batches(spark, f"{scratch}/in", BATCHES[3:], first=3)
     _run_event_output(spark, f"{scratch}/in", parts, f"{scratch}/ck-parts")
 
+    compacted = _event_table(spark, f"{scratch}/compacted")
+    _run_event_output(spark, f"{scratch}/all", compacted, f"{scratch}/ck-compacted",
+                      compact_every=2)
+
     want = {0: 4, 30: 1, 90: 2, 120: 1, 180: 1, 390: 1}
     assert {k: v[0] for k, v in _final(whole).items()} == want
     assert {k: v[0] for k, v in _final(parts).items()} == want
+    assert {k: v[0] for k, v in _final(compacted).items()} == want
+    assert len(compacted.states()) >= 2
     ids = [v[1] for v in _final(parts).values()]
     assert len(set(ids)) == len(ids)
 

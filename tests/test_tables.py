@@ -105,3 +105,22 @@ def test_compact_writes_current_state_by_day(spark, scratch):
     assert sorted((r.word, r.n) for r in out.collect()) == [("delta", 2), ("spark", 5)]
     assert any(name.startswith("day=") for name in os.listdir(f"{scratch}/current"))
     assert out.where(F.col("n") > 0).count() == 2
+
+
+def test_compacted_state_replaces_older_batches(spark, scratch):
+    schema = schemas.term_fact("hashtag")
+    key = ("window_start", "language", "hashtag")
+    base = spark.createDataFrame([(7, DAY1, DAY1, "en", "spark", 3)], schema)
+    table = BatchTable(spark, f"{scratch}/t", schema, key=key, id_col="id", base=base)
+    def row(tag, n):
+        return (None, DAY1, DAY1, "en", tag, n)
+    table.upsert(spark.createDataFrame([row("spark", 4), row("flink", 1)], schema), 0)
+    table.upsert(spark.createDataFrame([row("flink", 2)], schema), 1)
+    before = sorted(map(tuple, table.current().collect()))
+    table.compact_state(1)
+    assert sorted(map(tuple, table.current().collect())) == before
+    table.upsert(spark.createDataFrame([row("spark", 9)], schema), 2)
+    reopened = BatchTable(spark, f"{scratch}/t", schema, key=key, id_col="id", base=base)
+    got = {r.hashtag: (r.n, r.id) for r in reopened.current().collect()}
+    assert got["spark"] == (9, 7) and got["flink"][0] == 2
+    assert reopened.batches().where(F.col("batch").between(0, 1)).count() == 0
