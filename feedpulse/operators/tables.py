@@ -8,7 +8,8 @@ that Spark's own dynamic partition overwrite gives the guarantees:
   replaces exactly those partitions, so a replayed micro-batch adds nothing.
 * An upsert writes only the changed rows of a batch. Readers resolve the
   current row of each key as the one from the highest batch (merge on read);
-  ``compact`` writes that resolved state as a plain table.
+  ``compact_state`` folds the batches so far into one state that later reads
+  start from, and ``compact`` writes the resolved state as a plain table.
 * Days are partitions, so a day range is read by partition pruning and dropped
   by deleting its folders.
 
@@ -83,7 +84,12 @@ def day_folders(path: str) -> list[tuple[dt.date, str]]:
 
 
 def _uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+    """A URI for the file system layer: plain paths and ``file:/x`` become ``file:///x``."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "file://" + ("/" + path.lstrip("/"))
 
 
 def start_table(path: str) -> str:
