@@ -2,8 +2,8 @@
 
 Each task keeps a Misra-Gries summary of the terms it reads: at most
 ``capacity`` counters, and whenever there are more, the (capacity + 1)-th
-largest count is subtracted from all of them and the counters left at zero or
-below are dropped. Summaries are mergeable (Agarwal et al., "Mergeable
+largest count is subtracted from all of them and only the ``capacity`` largest
+non-negative counters are kept. Summaries are mergeable (Agarwal et al., "Mergeable
 Summaries", 2012): Spark sums them per term across tasks. Every term's estimate
 is then a lower bound of its true count, short by at most N / (capacity + 1)
 where N is the number of occurrences. The shuffle carries at most ``capacity``
@@ -46,7 +46,9 @@ def summaries(weighted: DataFrame, term: str, capacity: int) -> DataFrame:
                 return counts
             cut = counts.nlargest(capacity + 1).iloc[-1]
             counts = counts - cut
-            return counts[counts > 0]
+            # Counters left at zero stay as candidates (their true count is within
+            # the error), so a summary never runs empty on a flat distribution.
+            return counts[counts >= 0].nlargest(capacity)
 
         counts = pd.Series(dtype="int64")
         for pdf in batches:

@@ -45,3 +45,12 @@ def test_topic_hashtags_and_domains(spark, sf001):
                  weighted.groupBy(kind).agg(F.sum("n").alias("n")).collect()}
         got = {getattr(r, kind): r.n for r in approx.approx_top(weighted, kind, 15).collect()}
         _check(exact, got, 15, approx.DEFAULT_ERROR)
+
+
+def test_flat_distribution_still_reports_k_terms(spark):
+    # Made-up terms, every one seen exactly once: more distinct terms than counters.
+    rows = [(f"t{i}", 1) for i in range(3_000)]
+    df = spark.createDataFrame(rows, "tag STRING, n BIGINT").repartition(2)
+    got = {r.tag: r.n for r in approx.approx_top(df, "tag", 15, error=0.001).collect()}
+    exact = {f"t{i}": 1 for i in range(3_000)}
+    _check(exact, got, 15, 0.001)
