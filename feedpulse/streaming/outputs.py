@@ -50,11 +50,16 @@ def clean_stream(records: DataFrame) -> DataFrame:
 
 
 def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``handler`` on a persisted micro-batch (the handlers read it more than once)."""
+    """Run ``handler`` on a persisted micro-batch (the handlers read it more than once).
+
+    Counting fills the cache in one pass; a micro-batch with no rows (one that only
+    moved the watermark) writes nothing.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            handler(batch, batch_id)
+            if batch.count() > 0:
+                handler(batch, batch_id)
         finally:
             batch.unpersist()
     return run
