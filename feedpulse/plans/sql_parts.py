@@ -111,7 +111,10 @@ topic_decoded AS (
     CASE WHEN json_type(s, '$.tipo') = 'VARCHAR' THEN s->>'$.tipo' END AS event_type,
     CASE WHEN json_type(s, '$.did') = 'VARCHAR' THEN s->>'$.did' END AS author_id,
     CASE WHEN json_type(s, '$.texto') = 'VARCHAR' THEN s->>'$.texto' END AS text,
-    CASE WHEN json_type(s, '$.langs') = 'ARRAY' THEN (s->'$.langs')::VARCHAR[] END AS langs,
+    CASE WHEN json_type(s, '$.langs') = 'ARRAY'
+          AND coalesce(list_bool_and(list_transform(json_type(s, '$.langs[*]'),
+                                                    lambda t: t IN ('VARCHAR', 'NULL'))), true)
+         THEN (s->'$.langs')::VARCHAR[] END AS langs,
     CASE WHEN json_type(s, '$.embed_tipo') = 'VARCHAR' THEN s->>'$.embed_tipo' END AS embed_type
   FROM topic_obj
 ),

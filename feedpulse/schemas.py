@@ -39,6 +39,10 @@ BRONZE_MESSAGE = _struct(
     ("embed_tipo", S),
 )
 
+# The same message with every field kept as a VARIANT, so that its JSON type can be
+# checked before the value is read.
+BRONZE_VARIANTS = _struct(*[(f.name, T.VariantType()) for f in BRONZE_MESSAGE.fields])
+
 # Topic records as a topic reader returns them.
 TOPIC_RECORDS = _struct(
     ("msg_offset", L), ("topic_partition", I), ("topic", S),

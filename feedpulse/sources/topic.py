@@ -7,7 +7,7 @@ same way, so tests and backfills run the very same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
@@ -72,25 +72,50 @@ def _text_records(text: DataFrame) -> DataFrame:
     )
 
 
+# JSON numbers as a VARIANT reports them.
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def _string_field(v: Column) -> Column:
+    """The field as a string when it is a JSON string, else null (numbers are not text)."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _number_field(v: Column) -> Column:
+    """The field as a double when it is a JSON number, else null (strings are not numbers)."""
+    kind = F.schema_of_variant(v)
+    return F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"),
+                  F.variant_get(v, "$", "double"))
+
+
+def _string_array_field(v: Column) -> Column:
+    """The field as an array when it is a JSON array of strings (or nulls), else null."""
+    return F.when(F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>"),
+                  F.variant_get(v, "$", "array<string>"))
+
+
 def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFrame:
     """Decode message values against the fixed schema and derive event time.
 
     A value that is not valid UTF-8, or not a JSON object, decodes to nulls. A
-    field that is absent, null or of another JSON type is null and the rest of
-    the message stands. ``event_ts`` is the epoch-seconds timestamp at
-    microsecond precision (0.0 is 1970-01-01 and is kept).
+    field that is absent, null or of another JSON type (a number where text is
+    expected, text where a number is) is null and the rest of the message stands.
+    Each field is parsed once into a VARIANT, whose JSON type is checked before
+    it is read. ``event_ts`` is the epoch-seconds timestamp at microsecond
+    precision (0.0 is 1970-01-01 and is kept).
     """
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    seconds = F.col("_m.timestamp")
+    parsed = parse_once(records, text, schemas.BRONZE_VARIANTS, "_m", keep)
+    seconds = _number_field(F.col("_m.timestamp"))
     event_ts = F.when(F.abs(seconds) < _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
-    return parse_once(records, text, schemas.BRONZE_MESSAGE, "_m", keep).select(
+    return parsed.select(
         *keep,
         event_ts.alias("event_ts"),
-        F.col("_m.tipo").alias("event_type"),
-        F.col("_m.did").alias("author_id"),
-        F.col("_m.texto").alias("text"),
-        F.col("_m.langs").alias("langs"),
-        F.col("_m.embed_tipo").alias("embed_type"),
+        _string_field(F.col("_m.tipo")).alias("event_type"),
+        _string_field(F.col("_m.did")).alias("author_id"),
+        _string_field(F.col("_m.texto")).alias("text"),
+        _string_array_field(F.col("_m.langs")).alias("langs"),
+        _string_field(F.col("_m.embed_tipo")).alias("embed_type"),
     )
 
 

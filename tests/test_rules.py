@@ -255,3 +255,17 @@ def test_windows_are_epoch_aligned_and_start_inclusive(spark):
     got = sorted((r.window_start.second, r.window_end.second, r.n)
                  for r in facts.event_counts(events).collect())
     assert got == [(0, 30, 3), (30, 0, 1)]
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    # Made-up messages whose fields carry the wrong JSON types.
+    out = _clean(spark, [
+        {"tipo": "post", "did": 42, "timestamp": 1.0},                       # number as author
+        {"tipo": "post", "did": "d", "timestamp": 1.0, "texto": {"a": 1},     # object as text
+         "langs": [1, "en"], "embed_tipo": 7},
+        {"tipo": "like", "did": "d", "timestamp": 12},                        # integer seconds
+    ]).collect()
+    rows = sorted(out, key=lambda r: r.msg_offset)
+    assert [r.msg_offset for r in rows] == [1, 2]
+    assert (rows[0].text, rows[0].language, rows[0].content_type) == (None, "und", "txt")
+    assert rows[1].event_ts == dt.datetime(1970, 1, 1, 0, 0, 12)
