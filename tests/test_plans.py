@@ -56,3 +56,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_term_counts_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = _plan(fact_jobs.hashtag_counts(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    for df in (fact_jobs.event_counts(spark, sf001), fact_jobs.firehose_to_word_fact(spark, sf001)):
+        df.collect()
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(mode="simple")
+        final = out.getvalue().split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
+        assert final.count("from_json") == 1
