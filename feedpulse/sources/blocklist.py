@@ -17,12 +17,15 @@ from feedpulse import schemas
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw blocklist rows (``termo``, ``escopo``) from CSV; a missing file gives no rows.
 
-    Fields are not trimmed; an empty quoted field stays an empty string.
+    Fields are not trimmed. An empty quoted field ("") is an empty string; an
+    empty unquoted field is missing (null).
     """
     try:
+        # The CSV reader turns values equal to "nullValue" into nulls; with NUL as that
+        # marker only truly missing fields are null and a quoted "" stays empty.
         rows = (spark.read.schema(schemas.BLOCKLIST_CSV)
                 .option("header", "true").option("mode", "PERMISSIVE")
-                .option("nullValue", None).option("emptyValue", "")
+                .option("nullValue", "\u0000").option("emptyValue", "")
                 .csv(path))
         rows.schema  # resolves the path now, so a missing file is caught here
         return rows

@@ -167,9 +167,9 @@ def test_missing_blocklist_file_is_empty(spark, scratch):
 def test_blocklist_csv_is_read_with_header(spark, scratch):
     path = f"{scratch}/list.csv"
     with open(path, "w", encoding="utf-8") as f:
-        f.write("termo,escopo\nspam,termo\nbad.example,dominio\n")
+        f.write('termo,escopo\nspam,termo\nbad.example,dominio\n" tag ",termo\n"",termo\n,termo\n')
     got = sorted(tuple(r) for r in blocklist.load(blocklist.read_csv(spark, path)).collect())
-    assert got == [("bad.example", "dominio"), ("spam", "termo")]
+    assert got == [("", "termo"), (" tag ", "termo"), ("bad.example", "dominio"), ("spam", "termo")]
 
 
 def test_hide_terms_matches_lower_cased_fact_values_exactly(spark):
