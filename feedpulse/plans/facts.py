@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import constants as C
-from feedpulse.operators import approx, enrich, facts, reports, terms
+from feedpulse.operators import approx, enrich, facts, lateness, reports, terms
 from feedpulse.plans import sql_parts as Q
-from feedpulse.plans.common import blocklist_entries, clean_firehose, clean_topic
+from feedpulse.plans.common import blocklist_entries, clean_firehose, clean_topic, spread
+from feedpulse.session import table_path
+from feedpulse.sources import topic
 
 
 def _term_fact(clean: DataFrame, kind: str) -> DataFrame:
@@ -136,6 +138,13 @@ WHERE lower(hashtag) NOT IN (SELECT term FROM blocked_terms)
 GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT {C.TOP_TERMS}""")
 
 
+def late_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour of the topic: events a one-minute watermark would drop, and their share."""
+    records = spread(topic.read_records(spark, table_path(data_dir, "bronze_messages")))
+    events = enrich.validate(topic.decode(records, keep=("broker_ts",)))
+    return lateness.late_events_by_hour(events)
+
+
 def _approx(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     posts = enrich.posts(clean_topic(spark, data_dir), require_text=True)
     weighted = terms.occurrences(posts, kind, keep=()).withColumn("n", F.lit(1))
@@ -150,3 +159,20 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top 15 link domains of all topic posts (each count within 0.0005 N)."""
     return _approx(spark, data_dir, "domain")
+
+LATE_EVENTS_BY_HOUR_SQL = Q.with_ctes(Q.TOPIC_CTES, body="""
+, arrived AS (
+  SELECT date_trunc('minute', b.broker_ts) AS arrival_minute, v.event_ts,
+         """ + Q.window_start_of("epoch_us(v.event_ts)") + """ + INTERVAL 30 SECOND AS window_end
+  FROM topic_valid v JOIN bronze_messages b USING (topic_partition, msg_offset)),
+marks AS (
+  SELECT arrival_minute,
+         max(latest) OVER (ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 60 SECOND AS watermark
+  FROM (SELECT arrival_minute, max(event_ts) AS latest FROM arrived GROUP BY arrival_minute))
+SELECT date_trunc('hour', arrival_minute) AS arrival_hour, count(*)::BIGINT AS events,
+       sum(CASE WHEN watermark IS NOT NULL AND window_end <= watermark THEN 1 ELSE 0 END)::BIGINT
+         AS late_events,
+       sum(CASE WHEN watermark IS NOT NULL AND window_end <= watermark THEN 1 ELSE 0 END)
+         / count(*) AS late_share
+FROM arrived JOIN marks USING (arrival_minute) GROUP BY 1""")

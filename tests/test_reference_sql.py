@@ -31,6 +31,7 @@ CASES = {
     "firehose_to_domain_fact": (facts.firehose_to_domain_fact, facts.FIREHOSE_TO_DOMAIN_FACT_SQL),
     "feed_top_languages": (facts.feed_top_languages, facts.FEED_TOP_LANGUAGES_SQL),
     "firehose_top_hashtags": (facts.firehose_top_hashtags, facts.FIREHOSE_TOP_HASHTAGS_SQL),
+    "late_events_by_hour": (facts.late_events_by_hour, facts.LATE_EVENTS_BY_HOUR_SQL),
     "load_blocklist": (reports.load_blocklist, reports.LOAD_BLOCKLIST_SQL),
     "label_languages": (reports.label_languages, reports.LABEL_LANGUAGES_SQL),
     "label_content_types": (reports.label_content_types, reports.LABEL_CONTENT_TYPES_SQL),

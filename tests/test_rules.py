@@ -269,3 +269,16 @@ def test_fields_of_another_json_type_are_null(spark):
     assert [r.msg_offset for r in rows] == [1, 2]
     assert (rows[0].text, rows[0].language, rows[0].content_type) == (None, "und", "txt")
     assert rows[1].event_ts == dt.datetime(1970, 1, 1, 0, 0, 12)
+
+
+def test_far_future_event_makes_later_events_late(spark):
+    from feedpulse.operators.lateness import late_events_by_hour
+    t0 = dt.datetime(2024, 1, 1, 10, 0)
+    # Made-up arrivals: minute 0 normal, minute 1 brings an event a week ahead,
+    # minute 2 brings two normal events, which a watermark then drops.
+    rows = [(t0, t0), (t0 + dt.timedelta(minutes=1), t0 + dt.timedelta(days=7)),
+            (t0 + dt.timedelta(minutes=2), t0 + dt.timedelta(minutes=2)),
+            (t0 + dt.timedelta(minutes=2, seconds=5), t0 + dt.timedelta(minutes=1))]
+    events = spark.createDataFrame(rows, "broker_ts TIMESTAMP, event_ts TIMESTAMP")
+    row = late_events_by_hour(events).first()
+    assert (row.arrival_hour, row.events, row.late_events) == (t0, 4, 2)
