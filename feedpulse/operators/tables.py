@@ -383,10 +383,11 @@ def dedupe_posts(posts: DataFrame, copy_key=("event_ts", "event_type", "author_i
     """One row per group of copies (equal in ``copy_key``, nulls equal): the smallest id.
 
     An aggregate, not a window: copies of a hot post are combined in each task
-    before the shuffle, so one huge group never lands whole in one task.
+    before the shuffle, so one huge group never lands whole in one task. The
+    other columns are taken with ``min_by`` on the id, whose fixed-width buffers
+    keep it a hash aggregate.
     """
-    others = [c for c in posts.columns if c not in copy_key]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others if c != order_col]))
-    return (posts.groupBy(*copy_key).agg(first.alias("_f"))
-            .select(*[F.col(f"_f.{c}").alias(c) if c in others else F.col(c)
-                      for c in posts.columns]))
+    others = [c for c in posts.columns if c not in copy_key and c != order_col]
+    picked = [F.min_by(F.col(c), F.col(order_col)).alias(c) for c in others]
+    return (posts.groupBy(*copy_key).agg(F.min(order_col).alias(order_col), *picked)
+            .select(*posts.columns))
