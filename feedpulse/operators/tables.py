@@ -249,12 +249,15 @@ class BatchTable:
         """The current row per key: the one from the highest batch (merge on read).
 
         A keyed aggregate with partial aggregation: each key meets at most one
-        row per batch, and a hot key is combined before the shuffle.
+        row per batch, and a hot key is combined before the shuffle. Each value
+        column is taken with ``max_by`` on the batch (a key has one row per
+        batch, so all come from the same row); fixed-width values keep it a hash
+        aggregate.
         """
         rows = self.batches(before)
         values = [c for c in rows.columns if c not in self.key and c != BATCH]
-        latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-        return rows.groupBy(*self.key).agg(latest).select(*self.key, "_v.*").select(
+        latest = [F.max_by(F.col(c), F.col(BATCH)).alias(c) for c in values]
+        return rows.groupBy(*self.key).agg(*latest).select(
             *[f.name for f in self.schema.fields])
 
     # writing -----------------------------------------------------------
