@@ -153,3 +153,45 @@ def test_many_micro_batches_stay_within_the_watermark_bound(spark, sf001, scratc
         got = streamed.get(k, 0)
         assert must.get(k, 0) <= got <= n, k
     assert set(streamed) <= set(counted)
+
+
+def test_hashtag_stream_bound_uses_hashtag_times_only(spark, sf001, scratch):
+    """Only hashtag occurrences move the hashtag fact's watermark; counts stay within
+    what that watermark allows to be dropped."""
+    from feedpulse.operators import enrich, terms
+
+    records = spark.read.parquet(f"{sf001}/bronze_messages.parquet")
+    ranked = records.withColumn("part", F.ntile(4).over(Window.orderBy("broker_ts", "msg_offset")))
+    for i in range(1, 5):
+        path = f"{scratch}/in/batch-{i:03d}"
+        ranked.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
+
+    schema = schemas.term_fact("hashtag")
+    table = BatchTable(spark, f"{scratch}/fact", schema, key=schemas.term_fact_key("hashtag"),
+                       id_col="id")
+    stream = topic.read_records_stream(spark, f"{scratch}/in/batch-*", max_files_per_trigger=1)
+    query = outputs.start(outputs.term_fact(outputs.clean_stream(stream), "hashtag", table,
+                                            compact_every=None),
+                          "hashtag", f"{scratch}/ck", outputs.RUN_TO_END)
+    query.awaitTermination()
+    streamed = {(r.window_start, r.language, r.hashtag): r.n for r in table.current().collect()}
+
+    counted, must, watermark = {}, {}, None
+    for i in range(1, 5):
+        clean = outputs.clean_stream(topic.read_records(spark, f"{scratch}/in/batch-{i:03d}"))
+        occ = terms.occurrences(enrich.posts(clean, require_text=True), "hashtag",
+                                keep=("event_ts", "language"))
+        for r in facts.term_counts(occ, "hashtag").collect():
+            k = (r.window_start, r.language, r.hashtag)
+            counted[k] = counted.get(k, 0) + r.n
+            if watermark is None or r.window_end > watermark:
+                must[k] = must.get(k, 0) + r.n
+        top = occ.agg(F.max("event_ts")).first()[0]
+        if top is not None:
+            mark = top - dt.timedelta(seconds=60)
+            watermark = mark if watermark is None else max(watermark, mark)
+    for k, n in counted.items():
+        assert must.get(k, 0) <= streamed.get(k, 0) <= n, k
+    assert set(streamed) <= set(counted)
