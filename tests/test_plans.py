@@ -40,7 +40,7 @@ def test_word_cap_is_a_group_limit(spark, sf001):
 
 def test_no_python_in_batch_facts(spark, sf001):
     for df in (fact_jobs.word_counts(spark, sf001), fact_jobs.event_counts(spark, sf001),
-               reports.dashboard_panels(spark, sf001)):
+               reports.dashboard_panels(spark, sf001), fact_jobs.late_events_by_hour(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
 
