@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, contamination, toxicity
+from feedpulse.llm import bpe, contamination, near_duplicates, toxicity
 from feedpulse.llm.common import held_out, read_table
 
 
@@ -40,3 +40,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          _sha256(F.array_join("items", ",")).alias("items_sha256"),
                          "contaminated")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of near copies that it belongs to."""
+    return near_duplicates.classes(read_table(spark, data_dir, "documents"))
