@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, contamination, near_duplicates, toxicity
+from feedpulse.llm import bpe, contamination, near_duplicates, repeated_text, toxicity
 from feedpulse.llm.common import held_out, read_table
 
 
@@ -45,3 +45,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of near copies that it belongs to."""
     return near_duplicates.classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + gone).cast("long").alias("n_bytes"),
+                      gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
