@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import bpe, contamination, near_duplicates, repeated_text, toxicity
+from feedpulse.llm import (bpe, class_ngrams, contamination, line_quality, near_duplicates,
+                           repeated_text, toxicity)
 from feedpulse.llm.common import held_out, read_table
 
 
@@ -55,3 +56,21 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", (F.length("kept") + gone).cast("long").alias("n_bytes"),
                       gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether its lines are content enough to keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = line_quality.fit(docs, read_table(spark, data_dir, "labels"))
+    return line_quality.judge(docs, model).select(
+        "doc_id", *line_quality.COUNTS, "base_failed", "kept", "content_share")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class model of four folds in five."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = held_out("doc_id", 1)
+    model, counts = class_ngrams.fit(docs.where(~kept))
+    return class_ngrams.score(docs, model, counts).select(
+        "doc_id", kept.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.all_tokens).cast("long").alias("train_tokens"), "base_score", "score")

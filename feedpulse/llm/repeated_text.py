@@ -142,12 +142,13 @@ def _sort_edges(rows: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   length: int = 200) -> DataFrame:
+                   length: int = 200, as_text: bool = False) -> DataFrame:
     """``docs`` with ``removed`` (spans of bytes) and ``kept`` (the other bytes).
 
     A byte of the UTF-8 text is removed if it lies in a string of ``length`` bytes that also
     starts anywhere else in the table. All copies go, the first one too; what is left may
-    begin or end inside a character. Null texts count as empty. Repeated rows are copies of
+    begin or end inside a character. With ``as_text``, ``kept`` is a string without such
+    broken characters. Null texts count as empty. Repeated rows are copies of
     each other. Columns with the names of the new ones are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -222,13 +223,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     left.append(data[at:a])
                     at = b
                 removed.append([{"start": a, "end": b} for a, b in out])
-                kept.append(b"".join([*left, data[at:]]))
+                rest = b"".join([*left, data[at:]])
+                kept.append(rest.decode("utf-8", "ignore") if as_text else rest)
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            return [pa.array(removed, span), pa.array(kept, pa.binary())]
+            return [pa.array(removed, span),
+                    pa.array(kept, pa.string() if as_text else pa.binary())]
         return make
 
+    kind = T.StringType() if as_text else T.BinaryType()
     joined = docs.withColumn("_ref", ref).join(
         spans.withColumnRenamed("ref", "_ref"), "_ref", "left").drop("_ref")
     return add_columns(joined, [text, "_windows"],
-                       [T.StructField("removed", SPANS), T.StructField("kept", T.BinaryType())],
+                       [T.StructField("removed", SPANS), T.StructField("kept", kind)],
                        start).drop("_windows")

@@ -43,6 +43,15 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((total[ends] - total[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` word hashes, in order."""
+    n = max(0, len(words) - size + 1)
+    runs = np.zeros(n, np.uint64)
+    for k in range(size if n else 0):
+        runs = mixed(runs + words[k:k + n])
+    return runs
+
+
 def word_runs(text: str | None, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words in order; a shorter text is one run.
 
@@ -53,11 +62,8 @@ def word_runs(text: str | None, size: int) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     words = span_hashes(data, starts, ends)
-    size = min(size, len(words))
-    n = len(words) - size + 1
-    runs = np.zeros(n, np.uint64)
-    for k in range(size):
-        runs = mixed(runs + words[k:k + n])
+    runs = run_hashes(words, min(size, len(words)))
+    n = len(runs)
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
