@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import (bpe, class_ngrams, contamination, line_quality, near_duplicates,
-                           repeated_text, toxicity)
+                           page_text, repeated_text, toxicity, warc)
 from feedpulse.llm.common import held_out, read_table
+from feedpulse.session import fresh_work_dir
 
 
 def _sha256(column):
@@ -74,3 +75,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_ngrams.score(docs, model, counts).select(
         "doc_id", kept.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size, digest and record type."""
+    path = fresh_work_dir(spark, "archives")
+    warc.write(read_table(spark, data_dir, "pages"), path)
+    found = warc.read(spark, path)
+    return found.select(
+        warc.page_of("record_id").cast("long").alias("page_id"), "payload_bytes",
+        F.when(F.col("payload").isNull(), F.substring_index("digest", ":", -1))
+        .otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type",
+        warc.page_of("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = page_text.extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
