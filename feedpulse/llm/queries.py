@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import (bpe, class_ngrams, contamination, line_quality, near_duplicates,
-                           page_text, repeated_text, toxicity, warc)
+from feedpulse.llm import (bpe, chat, class_ngrams, contamination, line_quality,
+                           near_duplicates, page_text, repeated_text, toxicity, warc)
 from feedpulse.llm.common import held_out, read_table
 from feedpulse.session import fresh_work_dir
 
@@ -93,3 +93,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = page_text.extract(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def formatted_chats(rows: DataFrame) -> DataFrame:
+    """Stored conversation turns formatted for training, as digests of what can be read back."""
+    chats = chat.format_turns(chat.turns(chat.records_of_turns(rows)))
+    read = chats.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+                        chat.trained_text(F.col("segments")).alias("trained"))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"],
+                                                                 F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       _sha256(whole).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"),
+                       _sha256(F.col("trained")).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
