@@ -32,6 +32,8 @@ KEPT_WORDS = 400_000
 KEPT_LENGTH = 64
 #: Arcs that a task keeps looked up.
 KEPT_ARCS = 1_000_000
+#: Long words are read in steps of so many characters, which bounds the recursion.
+STEP = 200
 
 # ASCII separators that str.split() takes for white space and the tokenizer doesn't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -65,7 +67,12 @@ class MergeAutomaton:
             token = self.readable[u + v] = vocabulary[u + v]
             self.removed[a, b] = rank
             self.born[token], self.parts[token] = rank, (a, b)
-        self.longest = max(map(len, self.readable), default=1)
+        # How long a token can be that ends in these three characters.
+        self.reach: dict[str, int] = {}
+        for token in self.readable:
+            plain = token.removesuffix(WORD_END) if len(token) > len(WORD_END) else token
+            end = plain[-3:] + token[len(plain):]
+            self.reach[end] = max(self.reach.get(end, 0), len(plain))
 
     def _has_arc(self, a: int, b: int) -> bool:
         """Follow the gadgets back: the state after a token is a copy of the one after its last
@@ -90,21 +97,33 @@ class MergeAutomaton:
             known = self.arcs[a, b] = self._has_arc(a, b)
         return known
 
+    def _state(self, symbols: str, end: int, tail: str, states: dict) -> None:
+        """Find the token that ends at ``end`` on the only path that spells the text before it,
+        looking up just those earlier states that a token could follow."""
+        longest = self.reach.get(symbols[end - 3 if end > 3 else 0:end] + tail, 2)
+        for start in range(end - longest if end > longest else 0, end):
+            token = self.readable.get(symbols[start:end] + tail)
+            if token is not None:
+                if start:
+                    before = states.get(start)
+                    if before is None:
+                        self._state(symbols, start, "", states)
+                        before = states[start]
+                    if not (self.arcs.get((before[0], token)) or self.arc(before[0], token)):
+                        continue
+                states[end] = token, start
+                return
+
     def encode(self, symbols: str) -> list[int]:
         """Ids of the tokens on the path that spells ``symbols`` and ends the word."""
-        n, read, arc = len(symbols), self.readable.get, self.arc
-        last, begins = [-1] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            tail = WORD_END if end == n else ""
-            for start in range(max(0, end - self.longest), end):
-                token = read(symbols[start:end] + tail)
-                if token is not None and (start == 0 or arc(last[start], token)):
-                    last[end], begins[end] = token, start
-                    break
-        path, end = [], n
+        end, states = len(symbols), {}
+        for early in range(STEP, end, STEP):
+            self._state(symbols, early, "", states)
+        self._state(symbols, end, WORD_END, states)
+        path = []
         while end:
-            path.append(last[end])
-            end = begins[end]
+            token, end = states[end]
+            path.append(token)
         return path[::-1]
 
 
@@ -129,7 +148,7 @@ class WordTokenizer:
             if special else None
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.words = regex.compile(f"[^{_SPACE}]+")
-        self.symbols = byte_symbols()
+        self.symbols = dict(enumerate(byte_symbols()))
         self.labels = [""] * (max([*model["vocab"].values(), *special.values()]) + 1)
         for label, i in [*model["vocab"].items(), *special.items()]:
             self.labels[i] = label
@@ -138,13 +157,15 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word without white space, as 32-bit integers."""
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        if any(unicodedata.category(c) == "Cn" for c in ("" if plain.isascii() else plain)):
+        plain = word.lower() if word.isascii() else \
+            unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        if plain.isascii() and plain.isprintable():
+            pieces = [plain] if plain.isalpha() else self.pieces.findall(plain)
+        elif "Cn" in map(unicodedata.category, plain):
             pieces = self._by_library(word)
         else:
-            pieces = [p if p.isascii() and p.isprintable() else
-                      "".join([self.symbols[b] for b in p.encode("utf-8", "replace")])
-                      for p in self.pieces.findall(plain)]
+            pieces = [p.encode("utf-8", "replace").decode("latin-1").translate(self.symbols)
+                      for p in ([plain] if plain.isalpha() else self.pieces.findall(plain))]
         ids: list[int] = []
         for shown in pieces:
             ids += self.automaton.encode(shown)
