@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,15 +173,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                                   pa.array(whole), pa.array(place)],
                                                  names=["ref", "key", "block", "place"])
 
-    cuts = long.mapInArrow(cut, "ref long, key long, block long, place long")
-    by_key, by_block = Window.partitionBy("key"), Window.partitionBy("key", "block")
-    met = (cuts.withColumn("copies", F.count(F.lit(1)).over(by_block))
-           .withColumn("all", F.count(F.lit(1)).over(by_key)).where("all > 1")
-           .withColumn("one", F.row_number().over(by_block.orderBy("ref", "place")) == 1))
-    met = written(met, "blocks")
-    first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    cuts = written(long.mapInArrow(cut, "ref long, key long, block long, place long"), "blocks")
+    # Counts are combined in every task first, and joins can split a common anchor.
+    kinds = cuts.groupBy("key", "block").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("ref").alias("ref"),
+        F.min_by("place", F.struct("ref", "place")).alias("place"))
+    anchors = (kinds.groupBy("key").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"))
+               .where("all > 1"))
+    met = written(kinds.join(anchors, "key"), "kinds")
     # Blocks whose anchor has one kind of block only are repeated as a whole.
-    edges = met.where("one and copies < all").select(
+    edges = met.where("kinds > 1").select(
         "ref", F.struct("key", F.least("copies", F.lit(2)).alias("copies"), "place").alias("edge"))
     edges = edges.groupBy("ref").agg(F.collect_list("edge").alias("edges"))
 
@@ -203,8 +204,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = long.join(edges, "ref").select("ref", "text", "edges").mapInArrow(
         take, "key long, block_text binary, anchor long, copies long, ref long, first long")
     partly = _sort_edges(texts.repartition("key").sortWithinPartitions("key"), length)
-    whole = met.where("copies > 1").select("ref", first.alias("first"),
-                                           (first + more).alias("last"))
+    first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    again = met.where("copies > 1").select("key", "block")
+    whole = cuts.join(again, ["key", "block"]).select("ref", first.alias("first"),
+                                                      (first + more).alias("last"))
     spans = (whole.union(partly).groupBy("ref")
              .agg(F.collect_list(F.struct("first", "last")).alias("_windows")))
     spans = written(spans, "repeats")
