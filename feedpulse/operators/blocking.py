@@ -7,9 +7,8 @@ text, no wildcards). Entries are used as written.
 A blocklist is small in practice but not bounded by anything, so its size is
 checked once (``prepare``): up to ``BROADCAST_ROWS`` entries are broadcast to
 every task; beyond that the joins are shuffled equi-joins, which scale with
-both sides. Domain entries are matched in place (a broadcast nested loop) only
-while there are at most ``NESTED_LOOP_ROWS`` of them; more use an equi-join on
-every dot-suffix of the domain.
+both sides. Domain entries are matched with an equi-join on every dot-suffix of
+the distinct domains.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from feedpulse.functions.text import domain_suffixes
 from feedpulse.sources.blocklist import terms
 
 BROADCAST_ROWS = 100_000
-NESTED_LOOP_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,6 @@ class Blocklist:
 
     terms: DataFrame
     domains: DataFrame
-    few_domains: bool
 
 
 def prepare(entries: DataFrame | Blocklist) -> Blocklist:
@@ -48,7 +45,6 @@ def prepare(entries: DataFrame | Blocklist) -> Blocklist:
     return Blocklist(
         terms=F.broadcast(term_df) if n_terms <= BROADCAST_ROWS else term_df,
         domains=F.broadcast(domain_df) if n_domains <= BROADCAST_ROWS else domain_df,
-        few_domains=n_domains <= NESTED_LOOP_ROWS,
     )
 
 
@@ -80,11 +76,5 @@ def hide_domains(fact: DataFrame, entries: DataFrame | Blocklist, hide_blocked:
     """Fact rows whose lower-cased domain is neither a listed domain nor a subdomain of one."""
     if not hide_blocked:
         return fact
-    blocklist = prepare(entries)
-    if blocklist.few_domains:
-        entry = blocklist.domains
-        domain = F.lower(fact[domain_col])
-        hit = (domain == entry["term"]) | domain.endswith(F.concat(F.lit("."), entry["term"]))
-        return fact.join(entry, hit, "left_anti")
-    blocked = hidden_domains(fact.select(domain_col), blocklist, domain_col).select("value").distinct()
+    blocked = hidden_domains(fact.select(domain_col), entries, domain_col).select("value").distinct()
     return fact.join(blocked, F.lower(fact[domain_col]) == blocked["value"], "left_anti")

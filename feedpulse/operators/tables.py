@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse import files
 
 BATCH = "batch"
 DAY = "day"
@@ -70,28 +71,16 @@ def _drop_batch(schema: T.StructType) -> T.StructType:
 
 def day_folders(path: str) -> list[tuple[dt.date, str]]:
     """The ``day=`` partition folders directly under ``path`` with their dates."""
-    from pyarrow import fs as pafs
-    filesystem, root = pafs.FileSystem.from_uri(_uri(path))
     found = []
-    for info in filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True)):
-        name = info.base_name
-        if info.type == pafs.FileType.Directory and name.startswith(f"{DAY}="):
+    for name, folder, is_folder in files.listed(path):
+        if is_folder and name.startswith(f"{DAY}="):
             try:
-                found.append((dt.date.fromisoformat(name.split("=", 1)[1]), info.path))
+                found.append((dt.date.fromisoformat(name.split("=", 1)[1]), folder))
             except ValueError:
                 continue
     return found
 
 
-def _uri(path: str) -> str:
-    """A URI for the file system layer: plain paths and ``file:/x`` become ``file:///x``."""
-    if "://" in path:
-        return path
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + ("/" + path.lstrip("/"))
-
-
 def start_table(path: str) -> str:
     """Record that ``path`` is a table started by this run (so it may expire days)."""
     _started_here.add(path.rstrip("/"))
@@ -108,14 +97,12 @@ def expire_days(path: str, today, keep_days: int = 1) -> list[str]:
     if path.rstrip("/") not in _started_here:
         raise PermissionError(f"{path} was not started by this run; drop its partitions "
                               "through the catalog instead")
-    from pyarrow import fs as pafs
     today = dt.date.fromisoformat(str(today))
     cutoff = today - dt.timedelta(days=keep_days)
-    filesystem, _ = pafs.FileSystem.from_uri(_uri(path))
     removed = []
     for day, folder in day_folders(path):
         if day < cutoff:
-            filesystem.delete_dir(folder)
+            files.delete_folder(folder)
             removed.append(folder)
     return removed
 
@@ -197,24 +184,17 @@ class BatchTable:
         return out
 
     def _has_batches(self) -> bool:
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(_uri(self.path))
-        infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-        return any(i.base_name.startswith((f"{BATCH}=", f"{DAY}=")) for i in infos)
+        return any(name.startswith((f"{BATCH}=", f"{DAY}=")) for name, _, _ in
+                   files.listed(self.path))
 
     # compaction ----------------------------------------------------------
     def states(self) -> list[tuple[int, str]]:
         """Committed compacted states: (last batch folded in, folder), oldest first."""
-        from pyarrow import fs as pafs
-        filesystem, root = pafs.FileSystem.from_uri(_uri(self.path))
         found = []
-        selector = pafs.FileSelector(f"{root}/{STATE}", allow_not_found=True)
-        for info in filesystem.get_file_info(selector):
-            name = info.base_name
-            if info.type != pafs.FileType.Directory or not name.startswith("through="):
+        for name, folder, is_folder in files.listed(f"{self.path}/{STATE}"):
+            if not is_folder or not name.startswith("through="):
                 continue
-            done = filesystem.get_file_info(f"{info.path}/_SUCCESS")
-            if done.type == pafs.FileType.File:
+            if files.exists(f"{folder}/_SUCCESS"):
                 through = int(name.split("=", 1)[1].split(".", 1)[0])
                 found.append((through, f"{self.path}/{STATE}/{name}"))
         return sorted(found)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,5 +77,9 @@ def clean_firehose(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (
 
 
 def blocklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct blocklist entries from the stored raw blocklist rows."""
-    return blocklist.load(table(spark, data_dir, "blocklist_rows"))
+    """Distinct blocklist entries from the stored raw blocklist rows; none without the table."""
+    try:
+        rows = table(spark, data_dir, "blocklist_rows")
+    except AnalysisException as error:
+        rows = blocklist.none_if_missing(spark, error)
+    return blocklist.load(rows)

@@ -9,7 +9,7 @@ from feedpulse.functions import constants as C
 from feedpulse.operators import approx, enrich, facts, lateness, reports, terms
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import blocklist_entries, clean_firehose, clean_topic, spread
-from feedpulse.session import table_path
+from feedpulse.session import table_path, use_utc
 from feedpulse.sources import topic
 
 
@@ -140,6 +140,7 @@ GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT {C.TOP_TERMS}""")
 
 def late_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival hour of the topic: events a one-minute watermark would drop, and their share."""
+    use_utc(spark)
     records = spread(topic.read_records(spark, table_path(data_dir, "bronze_messages")))
     events = enrich.validate(topic.decode(records, keep=("broker_ts",)))
     return lateness.late_events_by_hour(events)

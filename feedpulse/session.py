@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     When the setting is absent and Spark runs in local mode (tests, a laptop),
-    a fresh local folder is taken and recorded as the checkpoint folder. On a
+    a fresh local folder is taken and set as the checkpoint folder. On a
     cluster without the setting this raises: a machine-local folder is not
     visible to other executors and does not survive their loss.
     """
@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
         root = tempfile.mkdtemp(prefix="feedpulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -29,8 +29,15 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
                 .csv(path))
         rows.schema  # resolves the path now, so a missing file is caught here
         return rows
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.BLOCKLIST_CSV)
+    except AnalysisException as error:
+        return none_if_missing(spark, error)
+
+
+def none_if_missing(spark: SparkSession, error: AnalysisException) -> DataFrame:
+    """No raw rows if the error says that the path doesn't exist; any other error is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+    return spark.createDataFrame([], schemas.BLOCKLIST_CSV)
 
 
 def load(raw: DataFrame) -> DataFrame:

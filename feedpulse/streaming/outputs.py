@@ -141,7 +141,9 @@ def await_outputs(spark: SparkSession, queries: dict[str, StreamingQuery],
     """
     try:
         if stop_all_on_first_end:
-            spark.streams.awaitAnyTermination()
+            # Only these outputs count, not streams that ended earlier in the session.
+            while not any(query.awaitTermination(1) for query in queries.values()):
+                pass
         else:
             for query in queries.values():
                 query.awaitTermination()
