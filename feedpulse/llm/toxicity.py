@@ -77,14 +77,18 @@ class Pieces:
 
     def passages(self, weights: np.ndarray) -> np.ndarray:
         """The mean weight of the n-grams of every passage."""
-        n = len(self.data)
-        total, count = np.zeros(n, np.float32), np.zeros(n, np.int8)
-        for slot, inside in ngrams(self.data):
-            m = len(slot)
-            total[:m] += weights[slot] * inside
-            count[:m] += inside
-        total = total.reshape(-1, BLOCK).sum(1)
-        count = count.reshape(-1, BLOCK).sum(1, dtype=np.int32)
+        sums = []
+        for begin in range(0, len(self.data), PART):
+            part = self.data[begin:begin + PART + max(SIZES) - 1]
+            n = min(PART, len(self.data) - begin)
+            total, count = np.zeros(n, np.float32), np.zeros(n, np.int8)
+            for slot, inside in ngrams(part):
+                m = min(n, len(slot))
+                total[:m] += weights[slot[:m]] * inside[:m]
+                count[:m] += inside[:m]
+            sums.append((total.reshape(-1, BLOCK).sum(1),
+                         count.reshape(-1, BLOCK).sum(1, dtype=np.int32)))
+        total, count = map(np.concatenate, zip(*sums))
         total[:-1] += total[1:].copy()
         count[:-1] += count[1:].copy()
         means = total / np.maximum(count, FEWEST)
@@ -179,13 +183,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 6, epochs: int = 2,
         blocks = np.concatenate([where[toxic], harmless])
         labels = (np.arange(len(blocks)) < toxic.sum()).astype(np.int64)
         slots, inside = _bags(pieces.data, blocks)
-        share = inside / np.maximum(inside.sum(1, keepdims=True), FEWEST)
+        size = np.maximum(inside.sum(1, keepdims=True), FEWEST).astype(np.float32)
         inside &= common[slots]
         for _ in range(epochs):
             order = rng.permutation(len(blocks))
             for k in range(0, len(order), batch):
                 rows = order[k:k + batch]
-                at, part = slots[rows], share[rows].astype(np.float32)
+                at, part = slots[rows], inside[rows] / size[rows]
                 mean = np.einsum("ij,ijk->ik", part, table[at])
                 logits = mean @ softmax + bias
                 odds = np.exp(logits - logits.max(1, keepdims=True))
