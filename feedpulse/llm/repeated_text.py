@@ -6,13 +6,17 @@ window meet under one anchor hash, wherever they are. Consecutive windows with t
 form a block. Blocks under an anchor that occurs once are unique, and blocks that are equal as
 a whole are repeated; neither needs its text again. Only the rest, the edges of repeated
 passages, is sorted: a suffix array orders the text of these blocks, and windows that share
-``length`` bytes with a neighbour in that order are repeated.
+``length`` bytes with a neighbour in that order are repeated. Where a common anchor has too many
+different blocks for one task, these are cut into pieces of few windows, which meet under the
+text that all windows of a piece share, until every group is small.
 
 Texts are never gathered in one place: documents are joined with what concerns them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +30,8 @@ from feedpulse.llm.suffix_order import suffix_order
 GRAM = 32                 # bytes hashed for an anchor
 PART = 1 << 20            # windows of one text handled at once
 SYMBOL = 16               # bytes in a symbol of the suffix array
-SORTED_BLOCKS = 10_000    # blocks sorted together, more if they share an anchor
+SORTED_BLOCKS = 10_000    # different blocks of one anchor that are sorted together
+PIECES = (32, 1)          # windows in a piece of a block whose anchor has more of them
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
@@ -114,7 +119,7 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _sort_edges(rows: DataFrame, length: int) -> DataFrame:
-    """Repeated windows (ref, first, last) of blocks that arrive ordered by anchor hash."""
+    """Repeated windows (ref, first, last) of blocks, each key's blocks sorted in one task."""
     def run(batches):
         held, key = [], None
 
@@ -137,18 +142,82 @@ def _sort_edges(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield finish()
 
-    return rows.select("key", "block_text", "anchor", "copies", "ref", "first").mapInArrow(
+    ordered = rows.repartition("key").sortWithinPartitions("key")
+    return ordered.select("key", "block_text", "anchor", "copies", "ref", "first").mapInArrow(
         run, "ref long, first long, last long")
 
 
+def _pieces(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """Blocks cut into pieces of up to ``width`` windows, keyed by what these windows share.
+
+    Pieces are counted from the anchor, where equal windows agree, so they lie in pieces of
+    the same key.
+    """
+    def run(batches):
+        for batch in batches:
+            out = []
+            for text, anchor, copies, ref, first in zip(*[c.to_pylist() for c in batch.columns]):
+                windows = len(text) - length + 1
+                data = np.frombuffer(text, np.uint8)
+                number = np.arange((anchor - min(anchor, windows - 1)) // width, anchor // width + 1)
+                shared = anchor - number * width
+                begin = np.maximum(shared - width + 1, 0)
+                end = np.minimum(shared, windows - 1) + length
+                keys = mixed(span_hashes(data, shared, shared - width + 1 + length)
+                             + number.astype(np.uint64)).view(np.int64)
+                kinds = mixed(span_hashes(data, begin, end)
+                              + (anchor - begin).astype(np.uint64)).view(np.int64)
+                out += [(k, kind, text[a:b] if width > 1 else b"", anchor - a, copies, ref,
+                         first + a, first + b - length)
+                        for k, kind, a, b in zip(keys.tolist(), kinds.tolist(), begin.tolist(),
+                                                 end.tolist())]
+            columns = list(zip(*out)) or [()] * 8
+            types = [pa.binary() if i == 2 else pa.int64() for i in range(8)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                names=["key", "block", "block_text", "anchor", "copies", "ref", "first", "last"])
+
+    return rows.select("block_text", "anchor", "copies", "ref", "first").mapInArrow(
+        run, "key long, block long, block_text binary, anchor long, copies long, ref long, "
+             "first long, last long")
+
+
+def _split_edges(rows: DataFrame, length: int, most: int) -> list[DataFrame]:
+    """Repeated windows (ref, first, last) of blocks whose anchors have more than ``most`` kinds.
+
+    The last pieces are single windows: all under one key are equal, so no group is left.
+    """
+    found = []
+    for width in PIECES:
+        pieces = written(_pieces(rows, width, length), "pieces")
+        kinds = pieces.groupBy("key", "block").agg(
+            F.sum("copies").alias("times"),
+            F.min_by(F.struct("block_text", "anchor", "ref", "first"),
+                     F.struct("ref", "first")).alias("one"))
+        groups = (kinds.groupBy("key").agg(F.sum("times").alias("all"),
+                                           F.count(F.lit(1)).alias("kinds")).where("all > 1"))
+        met = written(kinds.join(groups, "key"), "piece-kinds")
+        again = met.where("times > 1").select("key", "block")
+        found.append(pieces.where("copies = 1").join(again, ["key", "block"])
+                     .select("ref", "first", "last"))
+        if width > 1:
+            left = met.where("kinds > 1").select(
+                "key", "kinds", F.least("times", F.lit(2)).alias("copies"), "one.*")
+            found.append(_sort_edges(left.where(F.col("kinds") <= most), length))
+            rows = left.where(F.col("kinds") > most)
+    return found
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   length: int = 200, as_text: bool = False) -> DataFrame:
+                   length: int = 200, as_text: bool = False,
+                   sorted_blocks: int = SORTED_BLOCKS) -> DataFrame:
     """``docs`` with ``removed`` (spans of bytes) and ``kept`` (the other bytes).
 
     A byte of the UTF-8 text is removed if it lies in a string of ``length`` bytes that also
     starts anywhere else in the table. All copies go, the first one too; what is left may
     begin or end inside a character. With ``as_text``, ``kept`` is a string without such
-    broken characters. Null texts count as empty. Repeated rows are copies of
+    broken characters. Anchors with more than ``sorted_blocks`` different blocks are split over
+    tasks; results don't depend on it. Null texts count as empty. Repeated rows are copies of
     each other. Columns with the names of the new ones are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -182,8 +251,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .where("all > 1"))
     met = written(kinds.join(anchors, "key"), "kinds")
     # Blocks whose anchor has one kind of block only are repeated as a whole.
-    edges = met.where("kinds > 1").select(
-        "ref", F.struct("key", F.least("copies", F.lit(2)).alias("copies"), "place").alias("edge"))
+    crowded = F.col("kinds") > sorted_blocks
+    edges = met.where("kinds > 1").select("ref", F.struct(
+        "key", F.least("copies", F.lit(2)).alias("copies"), "place",
+        crowded.alias("crowded")).alias("edge"))
     edges = edges.groupBy("ref").agg(F.collect_list("edge").alias("edges"))
 
     def take(batches):
@@ -194,21 +265,27 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 for e in own:
                     at, wide = e["place"] >> 16, (e["place"] >> 8) & 255
                     rows.append((e["key"], data[at:at + wide + length], e["place"] & 255,
-                                 e["copies"], r, at))
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+                                 e["copies"], r, at, e["crowded"]))
+            columns = list(zip(*rows)) or [()] * 7
+            kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=["key", "block_text", "anchor", "copies",
-                                                    "ref", "first"])
+                                                    "ref", "first", "crowded"])
 
     texts = long.join(edges, "ref").select("ref", "text", "edges").mapInArrow(
-        take, "key long, block_text binary, anchor long, copies long, ref long, first long")
-    partly = _sort_edges(texts.repartition("key").sortWithinPartitions("key"), length)
+        take, "key long, block_text binary, anchor long, copies long, ref long, first long, "
+              "crowded boolean")
+    if met.where(crowded).isEmpty():
+        partly = [_sort_edges(texts, length)]
+    else:
+        texts = written(texts, "edges")
+        partly = [_sort_edges(texts.where("not crowded"), length),
+                  *_split_edges(texts.where("crowded"), length, sorted_blocks)]
     first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
     again = met.where("copies > 1").select("key", "block")
     whole = cuts.join(again, ["key", "block"]).select("ref", first.alias("first"),
                                                       (first + more).alias("last"))
-    spans = (whole.union(partly).groupBy("ref")
+    spans = (reduce(DataFrame.union, partly, whole).groupBy("ref")
              .agg(F.collect_list(F.struct("first", "last")).alias("_windows")))
     spans = written(spans, "repeats")
 
