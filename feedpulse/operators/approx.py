@@ -1,72 +1,26 @@
 """Approximate top-k of terms with a stated error, for feeds too large to count exactly.
 
-Each task keeps a Misra-Gries summary of the terms it reads: at most
-``capacity`` counters, and whenever there are more, the (capacity + 1)-th
-largest count is subtracted from all of them and only the ``capacity`` largest
-non-negative counters are kept. Summaries are mergeable (Agarwal et al., "Mergeable
-Summaries", 2012): Spark sums them per term across tasks. Every term's estimate
-is then a lower bound of its true count, short by at most N / (capacity + 1)
-where N is the number of occurrences. The shuffle carries at most ``capacity``
-rows per task, whatever the size of the vocabulary or the share of a hot term.
-
-With ``error`` = 0.0005 (capacity 2000): every estimate is within 0.0005 N, so
-any term whose true count beats the k-th largest by more than 0.001 N is
-reported, and none that falls short of it by as much.
+Every task keeps a frequent-items sketch of at most ``tracked`` terms and Spark merges these,
+so the shuffle carries one sketch a task, whatever the vocabulary or the share of a hot term.
+Counts are off by at most 3.5 / (4/3 * ``tracked``) of all occurrences, under 0.00003 of them
+with the default, and exact while there are no more distinct terms than tracked ones.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_ERROR = 0.0005
-
-
-def capacity_for(error: float) -> int:
-    """Counters needed so that each estimate is short by at most ``error`` × N."""
-    return max(1, math.ceil(1.0 / error) - 1)
-
-
-def summaries(weighted: DataFrame, term: str, capacity: int) -> DataFrame:
-    """One Misra-Gries summary per task over (term, n) rows: (term, n) with n a lower bound.
-
-    The task function is self-contained (it imports only pandas), so executors
-    need nothing of this package installed.
-    """
-    schema = T.StructType([T.StructField(term, T.StringType()), T.StructField("n", T.LongType())])
-
-    def summarize(batches):
-        import pandas as pd
-
-        def reduce(counts):
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            # Counters left at zero stay as candidates (their true count is within
-            # the error), so a summary never runs empty on a flat distribution.
-            return counts[counts >= 0].nlargest(capacity)
-
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf.groupby(term, sort=False)["n"].sum()
-            counts = reduce(counts.add(batch, fill_value=0).astype("int64"))
-        yield pd.DataFrame({term: counts.index.astype(str), "n": counts.values.astype("int64")})
 
-    return weighted.select(F.col(term).cast("string"), F.col("n").cast("long")).mapInPandas(
-        summarize, schema)
+TRACKED = 100_000
 
 
-def approx_top(weighted: DataFrame, term: str, k: int = 15,
-               error: float = DEFAULT_ERROR) -> DataFrame:
-    """The ``k`` terms with the largest estimated counts, ties by term ascending.
+def approx_top(occurrences: DataFrame, term: str, k: int = 15, tracked: int = TRACKED) -> DataFrame:
+    """The ``k`` terms with the largest estimated counts, as (term, n).
 
-    ``weighted`` has one row per (term, n) occurrence count, e.g. one row per
-    post and distinct term. Estimates are short by at most ``error`` × N.
+    ``occurrences`` has one row per occurrence; null terms don't count. Terms that are rarer
+    than the error are not reported, so a flat table of more than ``tracked`` distinct terms
+    can give fewer than ``k`` rows.
     """
-    merged = (summaries(weighted.where(F.col(term).isNotNull()), term, capacity_for(error))
-              .groupBy(term).agg(F.sum("n").cast("long").alias("n")))
-    return merged.orderBy(F.desc("n"), F.asc(term)).limit(k)
+    top = F.call_function("approx_top_k", F.col(term), F.lit(k), F.lit(tracked))
+    return (occurrences.where(F.col(term).isNotNull()).agg(top.alias("top"))
+            .select(F.inline("top").alias(term, "n")))

@@ -125,6 +125,30 @@ def top_terms_by(fact: DataFrame, term: str, group: str, entries,
     return ranked_within(totals, group, term, k)
 
 
+def rising_terms(fact: DataFrame, term: str, entries, hide_blocked: bool = True,
+                 k: int = C.TOP_TERMS) -> DataFrame:
+    """The ``k`` terms of each UTC day that grew most since the day before, ties by term.
+
+    The table's first day has nothing to compare with and is left out. Every daily count is
+    also that of "the day before" for the next day, so one aggregate compares them, not a
+    join of the fact with itself.
+    """
+    day = F.to_date("window_start")
+    first_day = fact.agg(F.min(day)).first()[0]
+    daily = term_totals(fact.withColumn("day", day), term, by=("day",))
+    sides = F.array(F.struct("day", "n", F.lit(0).cast("long").alias("previous")),
+                    F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("n"),
+                             F.col("n").alias("previous")))
+    risen = (daily.select(term, F.inline(sides)).groupBy("day", term)
+             .agg(F.sum("n").alias("n"), F.sum("previous").alias("previous"))
+             .withColumn("rise", F.col("n") - F.col("previous"))
+             .where((F.col("rise") > 0) & (F.col("day") > F.lit(first_day))))
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), F.asc(term))
+    return (blocking.hide_terms(risen, term, entries, hide_blocked)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", term, "n", "previous", "rise"))
+
+
 def activity_by_period(event_fact: DataFrame) -> DataFrame:
     """Events per UTC day, period of day and event type."""
     ts = F.col("window_start")

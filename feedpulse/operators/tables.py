@@ -107,24 +107,27 @@ def expire_days(path: str, today, keep_days: int = 1) -> list[str]:
     return removed
 
 
-def retained(df: DataFrame, today, keep_days: int = 1, day_col: str = DAY) -> DataFrame:
-    """Rows whose day is on or after ``today - keep_days`` (later days, also future, stay)."""
-    cutoff = F.date_sub(F.to_date(F.lit(str(today))), keep_days)
-    return df.where(F.col(day_col) >= cutoff)
-
-
 def _max_id(df: DataFrame, id_col: str) -> int:
     value = df.agg(F.max(id_col)).first()[0]
     return -1 if value is None else int(value)
 
 
-def with_new_ids(rows: DataFrame, id_col: str, after: int) -> DataFrame:
-    """Give every row an id above ``after``: unique, no coordination between tasks.
+def with_new_ids(rows: DataFrame, id_col: str, after: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with dense ids above ``after``, and the cached rows to release after writing.
 
-    ``monotonically_increasing_id`` is unique per row and partition; adding it
-    to the table's largest id keeps new ids clear of every stored one.
+    Rows are counted per task, so each task knows where its ids start; one number a task
+    reaches the driver. The rows are cached so that counting and writing see the same tasks.
     """
-    return rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(after + 1))
+    placed = rows.withColumn("_place", F.monotonically_increasing_id()).persist()
+    task = F.shiftright("_place", 33)
+    counts = dict(placed.groupBy(task).count().collect())
+    starts, start = [], after + 1
+    for number in range(max(counts, default=-1) + 1):
+        starts.append(start)
+        start += counts.get(number, 0)
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    first = F.get(F.lit(starts or [start]).cast("array<bigint>"), task.cast("int"))
+    return placed.withColumn(id_col, first + within).drop("_place"), placed
 
 
 class BatchTable:
@@ -150,6 +153,10 @@ class BatchTable:
         self.day_of = day_of
         self._stored = _with_partitions(schema, by_day)
         self._top_id: int | None = None
+        # Batches and states that this object wrote: only these may be removed once replaced.
+        self._own_batches: set[int] = set()
+        self._own_states: list[str] = []
+        self._replaced: list[str] = []
         # Batches up to this one are folded into a compacted state that replaces the
         # base (see ``compact_state``); readers skip their folders.
         self._state_through = BASE_BATCH
@@ -212,13 +219,23 @@ class BatchTable:
         Later reads merge only the state and the batches after it, so reading cost
         stays bounded however long a stream runs. Each attempt writes a new folder
         and only a committed one (``_SUCCESS``) is used, so a failed or repeated
-        compaction never leaves a half-written state in use.
+        compaction never leaves a half-written state in use. Folders of this run that a
+        state replaces are removed at the next compaction, when their readers are done.
         """
         state = self.current(before=through + 1)
         folder = f"{self.path}/{STATE}/through={through}.{uuid.uuid4().hex[:8]}"
-        if self.day_of in state.columns:
-            state = state.repartitionByRange(F.col(self.day_of))
-        state.write.mode("errorifexists").parquet(folder)
+        if self.by_day:
+            write_by_day(state, folder, self.day_of)
+        else:
+            state.repartitionByRange(self.day_of, *self.key).write.parquet(folder)
+        for old in self._replaced:
+            files.delete_folder(old)
+        folded = {f"{BATCH}={n}" for n in self._own_batches if n <= through}
+        days = [f for _, f in day_folders(self.path)] if self.by_day else [self.path]
+        self._replaced = self._own_states + [
+            path for day in days for name, path, _ in files.listed(day) if name in folded]
+        self._own_batches = {n for n in self._own_batches if n > through}
+        self._own_states = [folder]
         self._load_state()
 
     def appended(self) -> DataFrame:
@@ -248,10 +265,13 @@ class BatchTable:
         if self.by_day:
             out = out.withColumn(DAY, F.to_date(F.col(self.day_of)))
             parts = [DAY, BATCH]
+            # As in write_by_day: a day's rows lie in few files, a busy day in several tasks.
+            out = out.repartitionByRange(DAY, self.day_of)
         if self.day_of in cols:
-            out = out.sortWithinPartitions(self.day_of)
+            out = out.sortWithinPartitions(*parts[:-1], self.day_of)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
+        self._own_batches.add(batch_id)
 
     def _top(self, batch_id: int) -> int:
         """Largest id stored before ``batch_id``: scanned once, then kept up to date."""
@@ -271,11 +291,12 @@ class BatchTable:
         an ``ingest_ts`` column in the schema, the write time.
         """
         if self.id_col:
-            rows = with_new_ids(rows.drop(self.id_col), self.id_col, self._top(batch_id))
+            rows, cached = with_new_ids(rows.drop(self.id_col), self.id_col, self._top(batch_id))
         if "ingest_ts" in self.schema.fieldNames() and "ingest_ts" not in rows.columns:
             rows = rows.withColumn("ingest_ts", F.current_timestamp())
         self._write(rows, batch_id)
         if self.id_col:
+            cached.unpersist()
             self._written_ids(batch_id)
 
     def _earlier_rows_of(self, keys: DataFrame, batch_id: int) -> DataFrame:
@@ -313,11 +334,13 @@ class BatchTable:
             known = (self._earlier_rows_of(changed.select(*self.key), batch_id)
                      .groupBy(*self.key).agg(F.max(self.id_col).alias(self.id_col)))
             merged = changed.join(known, list(self.key), "left")
-            fresh = with_new_ids(merged.where(F.col(self.id_col).isNull()).drop(self.id_col),
-                                 self.id_col, self._top(batch_id))
+            fresh, cached = with_new_ids(
+                merged.where(F.col(self.id_col).isNull()).drop(self.id_col), self.id_col,
+                self._top(batch_id))
             rows = merged.where(F.col(self.id_col).isNotNull()).unionByName(fresh)
         self._write(rows, batch_id)
         if self.id_col:
+            cached.unpersist()
             self._written_ids(batch_id)
 
     def compact(self, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -327,7 +350,7 @@ class BatchTable:
             write_by_day(out, path, self.day_of, mode)
             return read_by_day(self.spark, path, self.schema).drop(DAY)
         if self.day_of in out.columns:
-            out = out.repartitionByRange(F.col(self.day_of))
+            out = out.repartitionByRange(self.day_of, *self.key)
         out.write.mode(mode).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
@@ -336,30 +359,6 @@ def _drop_day(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != DAY])
 
 
-def upsert(stored: DataFrame, new: DataFrame, key: tuple[str, ...],
-           id_col: str | None = None) -> DataFrame:
-    """Batch upsert as one plan: new rows replace stored rows with the same key.
-
-    Stored keys keep their id; new keys get ids above the largest stored one.
-    Other stored rows pass unchanged. One full outer join on the key.
-    """
-    key = list(key)
-    values = [c for c in new.columns if c not in key and c != id_col]
-    n = new.select(*key, *values, F.lit(True).alias("_new"))
-    s = stored.select(*key, *([id_col] if id_col else []), *values)
-    joined = s.alias("s").join(n.alias("n"), key, "full_outer")
-    take_new = F.col("n._new").isNotNull()
-    out = joined.select(
-        *key,
-        *([F.col(f"s.{id_col}").alias(id_col)] if id_col else []),
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in values])
-    if id_col:
-        top = _max_id(stored, id_col)
-        fresh = with_new_ids(out.where(F.col(id_col).isNull()).drop(id_col), id_col, top)
-        out = out.where(F.col(id_col).isNotNull()).unionByName(fresh)
-    return out
-
-
 def dedupe_posts(posts: DataFrame, copy_key=("event_ts", "event_type", "author_id",
                                               "language", "content_type", "text"),
                  order_col: str = "id") -> DataFrame:

@@ -148,17 +148,16 @@ def late_events_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _approx(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     posts = enrich.posts(clean_topic(spark, data_dir), require_text=True)
-    weighted = terms.occurrences(posts, kind, keep=()).withColumn("n", F.lit(1))
-    return approx.approx_top(weighted, kind, C.TOP_TERMS)
+    return approx.approx_top(terms.occurrences(posts, kind, keep=()), kind, C.TOP_TERMS)
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top 15 hashtags of all topic posts (each count within 0.0005 N)."""
+    """Approximate top 15 hashtags of all topic posts (each count within 0.00003 of all occurrences)."""
     return _approx(spark, data_dir, "hashtag")
 
 
 def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top 15 link domains of all topic posts (each count within 0.0005 N)."""
+    """Approximate top 15 link domains of all topic posts (each count within 0.00003 of all occurrences)."""
     return _approx(spark, data_dir, "domain")
 
 LATE_EVENTS_BY_HOUR_SQL = Q.with_ctes(Q.TOPIC_CTES, body="""

@@ -151,15 +151,22 @@ def blocked_entry_hits(spark: SparkSession, data_dir: str, start=WEEK_START,
 
 def dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=WEEK_END,
                      hide_blocked: bool = True) -> DataFrame:
-    """All ten dashboard reports for one range and switch, as (panel, item, n) rows.
+    """All ten dashboard reports for one range and switch, as (panel, item, n) rows."""
+    stored = {name: table(spark, data_dir, f"{name}_fact")
+              for name in ("event", "word", "hashtag", "domain")}
+    return panels(stored, blocklist_entries(spark, data_dir), start, end, hide_blocked)
+
+
+def panels(facts: dict[str, DataFrame], blocklist: DataFrame, start=WEEK_START, end=WEEK_END,
+           hide_blocked: bool = True) -> DataFrame:
+    """The ten reports over the event, word, hashtag and domain facts, stored or streamed.
 
     The event fact is read and summed once per (event type, language, content
     type) over the range; the five totals, the language ranking and the content
     mix are all derived from that small aggregate.
     """
-    event_fact = table(spark, data_dir, "event_fact")
-    entries = blocking.prepare(blocklist_entries(spark, data_dir))
-    summed = (reports.in_range(event_fact, start, end)
+    entries = blocking.prepare(blocklist)
+    summed = (reports.in_range(facts["event"], start, end)
               .groupBy("event_type", "language", "content_type")
               .agg(F.sum("n").alias("n")))
     totals = reports.totals_by_type(summed)
@@ -174,11 +181,8 @@ def dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=W
         F.lit("languages").alias("panel"), F.col("label").alias("item"), "n"))
     parts.append(reports.content_mix(summed).select(
         F.lit("content").alias("panel"), F.col("label").alias("item"), "n"))
-    for panel, name, term in (("words", "word_fact", "word"),
-                              ("hashtags", "hashtag_fact", "hashtag"),
-                              ("domains", "domain_fact", "domain")):
-        top = reports.top_terms(table(spark, data_dir, name), term, entries, start, end,
-                                hide_blocked)
+    for panel, term in (("words", "word"), ("hashtags", "hashtag"), ("domains", "domain")):
+        top = reports.top_terms(facts[term], term, entries, start, end, hide_blocked)
         parts.append(top.select(F.lit(panel).alias("panel"), F.col(term).alias("item"), "n"))
     out = parts[0]
     for part in parts[1:]:
@@ -186,6 +190,12 @@ def dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=W
     return out
 
 
+def rising_hashtags(spark: SparkSession, data_dir: str, hide_blocked: bool = True) -> DataFrame:
+    """The 15 hashtags of each day whose counts grew most since the day before."""
+    return reports.rising_terms(table(spark, data_dir, "hashtag_fact"), "hashtag",
+                                blocking.prepare(blocklist_entries(spark, data_dir)), hide_blocked)
+
+
 # Reference SQL (DuckDB, stored tables as views) stating what each job returns.
 
 def _range(start: str = WEEK_START, end: str = WEEK_END) -> str:
@@ -347,3 +357,15 @@ DASHBOARD_PANELS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body="\nUNION ALL\n".join([
     for panel, fact, term in (("words", "word_fact", "word"), ("hashtags", "hashtag_fact", "hashtag"),
                               ("domains", "domain_fact", "domain"))
 ]))
+
+RISING_HASHTAGS_SQL = Q.with_ctes(Q.BLOCKLIST_CTES, body=f"""
+, daily AS (
+  SELECT {_UTC}::DATE AS day, hashtag, sum(n)::BIGINT AS n FROM hashtag_fact GROUP BY ALL),
+risen AS (
+  SELECT d.day, d.hashtag, d.n, coalesce(p.n, 0)::BIGINT AS previous
+  FROM daily d LEFT JOIN daily p ON p.hashtag = d.hashtag AND p.day = d.day - 1
+  WHERE d.day > (SELECT min(day) FROM daily)
+    AND lower(d.hashtag) NOT IN (SELECT term FROM blocked_terms))
+SELECT day, rank::INT AS rank, hashtag, n, previous, n - previous AS rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n - previous DESC, hashtag) AS rank
+  FROM risen WHERE n > previous) WHERE rank <= {C.TOP_TERMS}""")

@@ -15,7 +15,8 @@ from feedpulse import schemas
 from feedpulse.operators.tables import BatchTable
 from feedpulse.plans import facts as fact_jobs
 from feedpulse.plans import sql_parts as Q
-from feedpulse.plans.common import table
+from feedpulse.plans.common import WEEK_END, WEEK_START, blocklist_entries, table
+from feedpulse.plans.reports import panels
 from feedpulse.session import fresh_work_dir, use_utc
 from feedpulse.sources import firehose, topic
 from feedpulse.streaming import outputs
@@ -117,6 +118,16 @@ def run_feed_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def live_dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START, end=WEEK_END,
+                          hide_blocked: bool = True) -> DataFrame:
+    """All ten dashboard reports over the facts as the streams keep them, new events included."""
+    work = fresh_work_dir(spark, "live-dashboard")
+    tables = fact_tables(spark, data_dir, work)
+    _run(spark, data_dir, tables, work)
+    return panels({name: fact.current() for name, fact in tables.items()},
+                  blocklist_entries(spark, data_dir), start, end, hide_blocked)
+
+
 def run_feed(spark: SparkSession, data_dir: str, work: str, trigger: dict | None = None,
              topic_format: str = "parquet", **topic_options: str) -> None:
     """Service entry point: start the five outputs and block until any of them stops."""

@@ -49,17 +49,16 @@ def clean_stream(records: DataFrame) -> DataFrame:
     return enrich.clean(enrich.validate(topic.decode(records, keep=())))
 
 
-def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def _persisted(handler: Callable[[DataFrame, int, int], None]) -> Callable[[DataFrame, int], None]:
     """Run ``handler`` on a persisted micro-batch (the handlers read it more than once).
 
-    Counting fills the cache in one pass; a micro-batch with no rows (one that only
-    moved the watermark) writes nothing.
+    Counting fills the cache in one pass. ``handler`` also gets the number of rows, as one
+    with none (it only moved the watermark) writes nothing.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if batch.count() > 0:
-                handler(batch, batch_id)
+            handler(batch, batch_id, batch.count())
         finally:
             batch.unpersist()
     return run
@@ -69,13 +68,14 @@ def silver_posts(clean: DataFrame, table: BatchTable):
     """Writer of valid posts (null text allowed) appended idempotently per batch id."""
     posts = enrich.posts(clean)
     return (posts.writeStream.outputMode("append")
-            .foreachBatch(_persisted(lambda df, bid: table.append(df, bid))))
+            .foreachBatch(_persisted(lambda df, bid, n: table.append(df, bid) if n else None)))
 
 
 def _upsert_and_compact(table: BatchTable, compact_every: int | None):
     """Upsert each micro-batch; every ``compact_every`` batches fold them into a state."""
-    def store(df: DataFrame, batch_id: int) -> None:
-        table.upsert(df, batch_id)
+    def store(df: DataFrame, batch_id: int, rows: int) -> None:
+        if rows:
+            table.upsert(df, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact_state(batch_id)
     return store
@@ -101,8 +101,8 @@ def term_fact(clean: DataFrame, kind: str, table: BatchTable, watermark: str = C
     counts = facts.term_counts(occurrences, kind, watermark=watermark)
     upsert = _upsert_and_compact(table, compact_every)
     if cap:
-        def store(df: DataFrame, bid: int) -> None:
-            upsert(facts.top_per_window(df, kind, cap), bid)
+        def store(df: DataFrame, bid: int, rows: int) -> None:
+            upsert(facts.top_per_window(df, kind, cap), bid, rows)
         return counts.writeStream.outputMode("append").foreachBatch(_persisted(store))
     return counts.writeStream.outputMode("update").foreachBatch(_persisted(upsert))
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from feedpulse.operators import approx, enrich, terms
 from feedpulse.plans.common import clean_topic
 
@@ -26,31 +24,23 @@ def _check(exact: dict, got: dict, k: int, error: float):
 
 def test_skewed_terms(spark):
     rng = random.Random(7)
-    # A made-up vocabulary: one term holds a third of all occurrences, the rest are Zipf-like.
-    rows = [("hot", 1)] * 20_000
-    rows += [(f"t{int(rng.paretovariate(1.1))}", 1) for _ in range(40_000)]
-    df = spark.createDataFrame(rows, "tag STRING, n BIGINT").repartition(16)
-    exact = {r.tag: r.n for r in df.groupBy("tag").agg(F.sum("n").alias("n")).collect()}
-    got = {r.tag: r.n for r in approx.approx_top(df, "tag", 15, error=0.0005).collect()}
-    _check(exact, got, 15, 0.0005)
-    small = {r.tag: r.n for r in approx.approx_top(df, "tag", 15, error=0.01).collect()}
-    _check(exact, small, 15, 0.01)
+    # A made-up vocabulary: one term holds two fifths of all occurrences, most are seen once.
+    rows = [("hot",)] * 20_000 + [(f"h{i}",) for i in range(20) for _ in range(1500 - 40 * i)]
+    rows += [(f"t{i}",) for i in range(5_000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame([*rows, (None,)], "tag STRING").repartition(16)
+    exact = {r.tag: r["count"] for r in df.where("tag is not null").groupBy("tag").count().collect()}
+    for tracked in (2_000, approx.TRACKED):  # fewer terms tracked than there are, and all
+        top = approx.approx_top(df, "tag", 15, tracked)
+        assert "Python" not in top._jdf.queryExecution().toString()
+        got = {r.tag: r.n for r in top.collect()}
+        _check(exact, got, 15, 3.5 / (4 / 3 * tracked))
 
 
 def test_topic_hashtags_and_domains(spark, sf001):
     posts = enrich.posts(clean_topic(spark, sf001), require_text=True)
     for kind in ("hashtag", "domain"):
-        weighted = terms.per_post(posts, kind, keep=())
-        exact = {getattr(r, kind): r.n for r in
-                 weighted.groupBy(kind).agg(F.sum("n").alias("n")).collect()}
-        got = {getattr(r, kind): r.n for r in approx.approx_top(weighted, kind, 15).collect()}
-        _check(exact, got, 15, approx.DEFAULT_ERROR)
-
-
-def test_flat_distribution_still_reports_k_terms(spark):
-    # Made-up terms, every one seen exactly once: more distinct terms than counters.
-    rows = [(f"t{i}", 1) for i in range(3_000)]
-    df = spark.createDataFrame(rows, "tag STRING, n BIGINT").repartition(2)
-    got = {r.tag: r.n for r in approx.approx_top(df, "tag", 15, error=0.001).collect()}
-    exact = {f"t{i}": 1 for i in range(3_000)}
-    _check(exact, got, 15, 0.001)
+        found = terms.occurrences(posts, kind, keep=())
+        exact = {r[kind]: r["count"] for r in found.groupBy(kind).count().collect()}
+        got = {r[kind]: r.n for r in approx.approx_top(found, kind, 15).collect()}
+        _check(exact, got, 15, 0.0)

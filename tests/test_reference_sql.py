@@ -57,6 +57,7 @@ CASES = {
     "top_hashtags_by_day": (reports.top_hashtags_by_day, reports.TOP_HASHTAGS_BY_DAY_SQL),
     "blocked_entry_hits": (reports.blocked_entry_hits, reports.BLOCKED_ENTRY_HITS_SQL),
     "dashboard_panels": (reports.dashboard_panels, reports.DASHBOARD_PANELS_SQL),
+    "rising_hashtags": (reports.rising_hashtags, reports.RISING_HASHTAGS_SQL),
     "merge_word_counts": (tables.merge_word_counts, tables.MERGE_WORD_COUNTS_SQL),
     "posts_by_day": (tables.posts_by_day, tables.POSTS_BY_DAY_SQL),
     "expire_stored_posts": (tables.expire_stored_posts, tables.EXPIRE_STORED_POSTS_SQL),

@@ -13,10 +13,14 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from compare import duck
 from feedpulse import schemas
 from feedpulse.functions import constants as C
 from feedpulse.operators import facts
 from feedpulse.operators.tables import BatchTable
+from feedpulse.plans import reports, sql_parts, streams
+from feedpulse.plans import tables as table_jobs
+from feedpulse.plans.common import WEEK_END, WEEK_START
 from feedpulse.sources import topic
 from feedpulse.streaming import outputs
 
@@ -195,3 +199,12 @@ def test_hashtag_stream_bound_uses_hashtag_times_only(spark, sf001, scratch):
     for k, n in counted.items():
         assert must.get(k, 0) <= streamed.get(k, 0) <= n, k
     assert set(streamed) <= set(counted)
+
+
+def test_live_dashboard_counts_streamed_events(spark, sf001):
+    live = {(r.panel, r.item): r.n for r in streams.live_dashboard_panels(spark, sf001).collect()}
+    week = sql_parts.in_range(WEEK_START, WEEK_END)
+    (total,), = duck(sf001).execute(
+        f"SELECT sum(n) FROM ({table_jobs.EVENT_FACT_UPSERTED_SQL}) WHERE {week}").fetchall()
+    stored = reports.total_events(spark, sf001, WEEK_START, WEEK_END).first()[0]
+    assert live["total", None] == total != stored

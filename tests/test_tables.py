@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse import schemas
 from feedpulse.operators import tables
 from feedpulse.operators.tables import BatchTable
+from feedpulse.streaming import outputs
 
 DAY1 = dt.datetime(2026, 1, 8, 12)
 
@@ -41,21 +42,6 @@ def test_append_same_batch_twice_adds_it_once(spark, scratch):
     assert sorted(r.text for r in rows) == ["hello", "hello", "new", "new"]
 
 
-def test_batch_upsert_replaces_counts_and_keeps_ids(spark):
-    key = ("window_start", "language", "hashtag")
-    schema = schemas.term_fact("hashtag")
-    stored = spark.createDataFrame([(7, DAY1, DAY1, "en", "spark", 3),
-                                    (8, DAY1, DAY1, "pt", "spark", 1)], schema)
-    new = spark.createDataFrame([(None, DAY1, DAY1, "en", "spark", 4),
-                                 (None, DAY1, DAY1, "en", "flink", 2)], schema).drop("id")
-    once = tables.upsert(stored, new, key, "id")
-    twice = tables.upsert(once, new, key, "id")
-    got = sorted((r.language, r.hashtag, r.n, r.id) for r in twice.collect())
-    assert got[0][:3] == ("en", "flink", 2) and got[0][3] > 8
-    assert got[1:] == [("en", "spark", 4, 7), ("pt", "spark", 1, 8)]
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-
-
 def test_write_by_day_round_trip_and_expire(spark, scratch):
     path = tables.start_table(f"{scratch}/posts")
     posts = _posts(spark, [_post(i, d) for i, d in enumerate([8, 9, 10, 10, 11])])
@@ -88,12 +74,6 @@ def test_dedupe_keeps_smallest_id_of_each_copy_group(spark):
     assert got == [("", 6), ("Same", 5), ("same", 100)]
 
 
-def test_retained_keeps_cutoff_day_and_future_days(spark):
-    df = spark.createDataFrame([(dt.date(2026, 1, d),) for d in (8, 9, 10, 20)], "day DATE")
-    got = sorted(r.day.day for r in tables.retained(df, "2026-01-10", 1).collect())
-    assert got == [9, 10, 20]
-
-
 def test_compact_writes_current_state_by_day(spark, scratch):
     schema = schemas.WORD_FACT
     base = spark.createDataFrame([(DAY1, DAY1, "en", "spark", 1)], schema)
@@ -124,3 +104,22 @@ def test_compacted_state_replaces_older_batches(spark, scratch):
     got = {r.hashtag: (r.n, r.id) for r in reopened.current().collect()}
     assert got["spark"] == (9, 7) and got["flink"][0] == 2
     assert reopened.batches().where(F.col("batch").between(0, 1)).count() == 0
+
+
+def test_storage_stays_bounded_over_many_micro_batches(spark, scratch):
+    schema = schemas.term_fact("hashtag")
+    base = spark.createDataFrame([(7, DAY1, DAY1, "en", "spark", 3)], schema)
+    table = BatchTable(spark, f"{scratch}/t", schema, key=("window_start", "language", "hashtag"),
+                       id_col="id", base=base, by_day=True)
+    store, folders = outputs._upsert_and_compact(table, compact_every=3), []
+    for n in range(12):
+        # Made-up counts; every third micro-batch is empty and still compacts.
+        rows = [] if n % 3 == 2 else [(None, DAY1, DAY1, "en", f"tag{n}", n + 1),
+                                      (None, DAY1, DAY1, "en", "spark", n + 10)]
+        store(spark.createDataFrame(rows, schema), n, len(rows))
+        day = tables.day_folders(f"{scratch}/t")[0][1]
+        folders.append(len(os.listdir(day.removeprefix("file:"))))
+    assert max(folders) <= 4 and len(table.states()) == 2 and table.states()[-1][0] == 11
+    got = {r.hashtag: (r.id, r.n) for r in table.current().collect()}
+    assert sorted(i for i, _ in got.values()) == list(range(7, 16))
+    assert got["spark"] == (7, 20)
