@@ -7,9 +7,11 @@ edit similarity and not only the common vocabulary. Texts that agree in a band o
 are candidates. They are verified by aligning their runs within the band of shifts that the
 threshold allows: the similarity is the number of aligned runs over that of all runs.
 
-In a bucket every text is compared with one leader, never all with all. Buckets that still
-hold unconnected groups get another leader in the next round. Equal texts are one text from
-the start, however many copies there are.
+In a bucket every text is first compared with one leader. Buckets that still hold unconnected
+groups get more leaders in every further round, at first the text that shares most buckets with
+texts it isn't connected with: that is the original of many edited copies, which are less like
+each other. It ends when any two texts of a bucket are connected or have been compared. Equal
+texts are one text from the start, however many copies there are.
 """
 
 from __future__ import annotations
@@ -124,7 +126,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
-            least: float = 0.8, bands: int = 20, rows: int = 2, rounds: int = 2) -> DataFrame:
+            least: float = 0.8, bands: int = 20, rows: int = 2) -> DataFrame:
     """One row per document: its id as ``doc_id`` and ``class_id``, the smallest id among all
     documents that it is connected with by similar texts.
 
@@ -138,19 +140,22 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
 
     def buckets(batches):
         for batch in batches:
-            made = [sketch(word_runs(t.as_py(), size), bands, rows) for t in batch.column(1)]
+            runs = [word_runs(t.as_py(), size) for t in batch.column(1)]
+            made = [sketch(r, bands, rows) for r in runs]
+            sizes = np.array([len(r) for r in runs], np.int64)
             owner = np.repeat(np.arange(len(made)), [len(x) for x in made])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)),
+                [batch.column(0).take(pa.array(owner)), pa.array(sizes[owner]),
                  pa.array(np.concatenate([*made, np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["key", "bucket"])
+                names=["key", "runs", "bucket"])
 
     found = written(keyed.where("text is not null").select("key", "text")
-                    .mapInArrow(buckets, "key binary, bucket long"), "sketches")
+                    .mapInArrow(buckets, "key binary, runs long, bucket long"), "sketches")
     shared = (found.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
               .where("low < high"))
     members = written(found.join(shared.select("bucket", "low"), "bucket")
-                      .groupBy("bucket", "key").agg(F.min("low").alias("leader")), "members")
+                      .groupBy("bucket", "key").agg(F.min("low").alias("leader"),
+                                                    F.min("runs").alias("runs")), "members")
     chosen = (keyed.where("text is not null").groupBy("key")
               .agg(F.min(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("one"))
               .join(members.select("key").distinct(), "key", "left_semi"))
@@ -161,19 +166,40 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
                                                          F.col("key").alias("b")).distinct(), "pairs")
     links = [written(_verified(tried, texts, size, least), "links")]
     roots = components(links[0])
-    for _ in range(1, rounds):
-        now = (members.select("bucket", "key").join(roots, "key", "left")
+    leaders = 1
+    while True:
+        now = (members.select("bucket", "key", "runs").join(roots, "key", "left")
                .withColumn("root", F.coalesce("root", "key")))
-        other = (now.groupBy("bucket")
-                 .agg(F.min(F.struct(F.xxhash64("key", "bucket"), "key", "root")).alias("x"),
-                      F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low < high").select("bucket", F.col("x.key").alias("leader"),
-                                             F.col("x.root").alias("own")))
-        pairs = (now.join(other, "bucket").where("root != own")
-                 .select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b"))
-                 .distinct().join(tried, ["a", "b"], "left_anti"))
+        groups = now.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own"))
+        mixed_buckets = (groups.groupBy("bucket").agg(F.sum("own").alias("all"),
+                                                      F.count(F.lit(1)).alias("groups"))
+                         .where("groups > 1").select("bucket", "all"))
+        members = written(now.join(mixed_buckets, "bucket").join(groups, ["bucket", "root"]), "open")
+        if members.isEmpty():
+            break
+        # A text leads when its place, drawn once for all buckets, is among the first ones.
+        place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30) * F.col("all")
+        reach = members.groupBy("key").agg(F.sum(F.col("all") - F.col("own")).alias("reach"))
+        central = (members.join(reach, "key").groupBy("bucket")
+                   .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("x"))
+                   .select("bucket", "x.key", "x.root", "x.runs"))
+        drawn = members.where((F.col("all") <= leaders) | (place < leaders)) if leaders > 1 else None
+        chosen = central if drawn is None else central.union(
+            drawn.select("bucket", "key", "root", "runs"))
+        chosen = chosen.select("bucket", F.col("key").alias("leader"), F.col("root").alias("led"),
+                               F.col("runs").alias("length"))
+        fits = F.least("runs", "length") >= least * F.greatest("runs", "length") - 1e-9
+        pairs = written(members.join(chosen, "bucket").where((F.col("root") != F.col("led")) & fits)
+                        .select(F.least("leader", "key").alias("a"),
+                                F.greatest("leader", "key").alias("b"))
+                        .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         links.append(written(_verified(pairs, texts, size, least), "links"))
-        roots = components(reduce(DataFrame.union, links))
+        if not links[-1].isEmpty():
+            roots = written(components(reduce(DataFrame.union, links)), "roots")
+        if members.agg(F.max("all")).first()[0] <= leaders:
+            break
+        tried = tried.union(pairs)
+        leaders *= 8
     placed = (keyed.select("doc_id", "key").join(roots, "key", "left")
               .select("doc_id", F.coalesce("root", "key").alias("root")))
     lowest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
