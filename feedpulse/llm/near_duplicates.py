@@ -64,7 +64,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     place = place[mine]
     # Alignments that reach the threshold leave at most so many runs out, hence shift no further.
     band = (1 - least) / (1 + least) * (n + m)
-    place = place[np.abs(place - mine) <= band]
+    place = place[np.abs(place - mine) <= band + 1e-9]
     if len(place) < least / (1 + least) * (n + m) - 1e-9:
         return 0.0
     if (np.diff(place) > 0).all():
