@@ -2,7 +2,7 @@
 
 A page is read into a tree of elements. Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts and comments that their tags or class names declare are left out. Every other
-subtree outside of an article is hashed and counted per host, and a subtree that recurs on
+subtree, also inside of articles, is hashed and counted per host, and a subtree that recurs on
 many pages of its host belongs to the site's template and goes as well.
 """
 
@@ -49,7 +49,7 @@ class _Element:
 
 def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
     """Text blocks in page order: text, whether it lies in an article, and the hashes of the
-    subtrees outside of articles that it lies in."""
+    subtrees that it lies in."""
     root = _Element("", False, False)
     stack, found, pending = [root], [], []
 
@@ -64,10 +64,10 @@ def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
 
     def close():
         element = stack.pop()
-        if element.parts and not element.article and not element.out:
-            content = element.tag + "\0" + "\0".join([found[i][0] for i in element.parts])
-            code = zlib.crc32(content.encode("utf-8", "replace")) << 31 | zlib.adler32(
-                content.encode("utf-8", "replace")) >> 1
+        if element.parts:
+            content = "\0".join([element.tag, *[found[i][0] for i in element.parts]])
+            data = content.encode("utf-8", "replace")
+            code = zlib.crc32(data) << 31 | zlib.adler32(data) >> 1
             for i in element.parts:
                 found[i][2].append(code)
 
@@ -110,8 +110,8 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page:
     """Main text of every page: ``page_id``, ``url`` and ``text``.
 
     Blocks are joined by line breaks, white space inside a block is one space. If a page has
-    articles, they are its text, whole; else it is what no declared furniture and no subtree
-    found on ``many`` or more pages of the host holds. A null or empty page has an empty text.
+    articles, only they count as its text. Declared furniture and subtrees found on ``many`` or
+    more pages of the host are left out. A null or empty page has an empty text.
     Repeated rows count as one page and give a row each.
     """
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
@@ -124,7 +124,7 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page:
             rows = []
             for value in batch.column(2):
                 found = blocks(value.as_py())
-                inside = [(t, []) for t, article, _ in found if article]
+                inside = [(t, w) for t, article, w in found if article]
                 rows.append([{"text": t, "within": w}
                              for t, w in inside or [(t, w) for t, _, w in found]])
             yield pa.RecordBatch.from_arrays(
