@@ -3,7 +3,7 @@
 A page is read into a tree of elements. Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts and comments that their tags or class names declare are left out. Every other
 subtree, also inside of articles, is hashed and counted per host, and a subtree that recurs on
-many pages of its host belongs to the site's template and goes as well.
+a large share of its host's pages belongs to the site's template and goes as well.
 """
 
 from __future__ import annotations
@@ -106,13 +106,13 @@ def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
 
 
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html",
-            many: int = 10) -> DataFrame:
+            many: int = 10, share: float = 0.5) -> DataFrame:
     """Main text of every page: ``page_id``, ``url`` and ``text``.
 
     Blocks are joined by line breaks, white space inside a block is one space. If a page has
-    articles, only they count as its text. Declared furniture and subtrees found on ``many`` or
-    more pages of the host are left out. A null or empty page has an empty text.
-    Repeated rows count as one page and give a row each.
+    articles, only they count as its text. Declared furniture is left out, and so are
+    subtrees found on ``many`` or more pages of the host that are at least ``share`` of them. A null or empty page has an empty text.
+    Pages of a host with equal texts count as one page and give a row each.
     """
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
                           F.col(page).alias("page"))
@@ -137,10 +137,13 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page:
     subtrees = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["within"])))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://([^/?#]*)", 1))
     open_pages = read.where(F.size(subtrees) > 0)
-    seen = open_pages.select("row", F.struct("page_id", "url").alias("page"), host.alias("host"),
-                             F.explode(subtrees).alias("subtree"))
-    template = (seen.select("host", "subtree", "page").distinct().groupBy("host", "subtree")
-                .count().where(F.col("count") >= many))
+    content = F.xxhash64(F.col("blocks.text")).alias("content")
+    seen = open_pages.select("row", content, host.alias("host"), F.explode(subtrees).alias("subtree"))
+    hosts = (open_pages.select(host.alias("host"), content).distinct().groupBy("host")
+             .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= many))
+    template = (seen.select("host", "subtree", "content").distinct().groupBy("host", "subtree")
+                .count().where(F.col("count") >= many).join(hosts, "host")
+                .where(F.col("count") >= share * F.col("pages")).select("host", "subtree"))
     gone = (seen.join(template, ["host", "subtree"]).groupBy("row")
             .agg(F.collect_set("subtree").alias("gone")))
     cut = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], "gone"),
