@@ -25,40 +25,54 @@ option p pre section summary table tbody td tfoot th thead title tr ul""".split(
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = set("""aside button dialog footer form head iframe menu nav noscript object script
 select style svg template textarea title""".split())
-# Words in a class, an id or a role that mark what isn't part of the article.
+# Whole class names, ids and roles that mark what isn't part of the article.
 MARKS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment
 comments consent cookie cookies disqus menu modal nav navbar navigation newsletter notice popup
 promo promotion related replies share sharing sidebar social sponsor sponsored subscribe widget
+ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice
+main-menu main-navigation nav-menu related-posts share-buttons site-footer social-links widget-area
 """.split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
 |<(script|style|template|noscript|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)
 |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
 |</?[a-zA-Z!?][^>]*>""", re.S | re.I | re.X)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)", re.I)
-_WORD = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+
+
+def _marked(attributes: str) -> bool:
+    """Whether a tag's attributes hide it or call it something else than the article."""
+    for name, *values in _ATTRIBUTE.findall(attributes.lower()):
+        value = "".join(values)
+        if name == "hidden" and value != "false" \
+                or name in ("class", "id", "role") and not MARKS.isdisjoint(value.split()):
+            return True
+    return False
 
 
 class _Element:
-    __slots__ = ("tag", "article", "out", "parts")
+    __slots__ = ("tag", "article", "out", "cut", "parts")
 
-    def __init__(self, tag: str, article: bool, out: bool):
-        self.tag, self.article, self.out, self.parts = tag, article, out, []
+    def __init__(self, tag: str, article: bool, out: bool, cut: bool):
+        self.tag, self.article, self.out, self.cut, self.parts = tag, article, out, cut, []
 
 
-def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
-    """Text blocks in page order: text, whether it lies in an article, and the hashes of the
-    subtrees that it lies in."""
-    root = _Element("", False, False)
+def blocks(page: str | None) -> list[tuple[str, list[int]]]:
+    """Blocks of the page's own text in order, with the hashes of the subtrees they lie in.
+
+    That is the text of its articles, if it has any. Articles inside of furniture are teasers,
+    unless the page has no other article and less text elsewhere: then the furniture is only
+    a wrapper with a misleading name.
+    """
+    root = _Element("", False, False, False)
     stack, found, pending = [root], [], []
 
     def end_block():
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
         top = stack[-1]
-        if text and not top.out:
-            found.append((text, top.article, []))
+        if text and not (top.cut if top.article else top.out):
+            found.append((text, top.article, top.out, []))
             for element in stack[1:]:
                 element.parts.append(len(found) - 1)
 
@@ -69,7 +83,7 @@ def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
             data = content.encode("utf-8", "replace")
             code = zlib.crc32(data) << 31 | zlib.adler32(data) >> 1
             for i in element.parts:
-                found[i][2].append(code)
+                found[i][3].append(code)
 
     at, page = 0, page or ""
     for token in _TOKEN.finditer(page):
@@ -93,16 +107,18 @@ def blocks(page: str | None) -> list[tuple[str, bool, list[int]]]:
                     and stack[-1].tag == tag or stack[-1].tag == "p":
                 close()
             above, extra = stack[-1], token[4] or ""
-            words = {w for names in _NAMES.findall(extra.lower()) for n in names
-                     for w in _WORD.findall(n)} if "=" in extra else set()
-            out = above.out or tag in LEFT_OUT or tag == "header" and not above.article \
-                or tag not in ("html", "body") and bool(words & MARKS or _HIDDEN.search(extra))
-            stack.append(_Element(tag, above.article or tag in ("article", "main"), out))
+            own = tag in LEFT_OUT or tag == "header" and not above.article \
+                or tag not in ("html", "body") and _marked(extra)
+            stack.append(_Element(tag, above.article or tag in ("article", "main"),
+                                  above.out or own, above.cut or own and above.article))
     pending.append(page[at:])
     end_block()
     while len(stack) > 1:
         close()
-    return found
+    articles = [(t, w) for t, article, out, w in found if article and not out]
+    wrapped = [(t, w) for t, _, out, w in found if out]
+    others = [(t, w) for t, _, out, w in found if not out]
+    return articles or max(others, wrapped, key=lambda part: sum(len(t) for t, _ in part))
 
 
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html",
@@ -121,12 +137,8 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", page:
 
     def run(batches):
         for batch in batches:
-            rows = []
-            for value in batch.column(2):
-                found = blocks(value.as_py())
-                inside = [(t, w) for t, article, w in found if article]
-                rows.append([{"text": t, "within": w}
-                             for t, w in inside or [(t, w) for t, _, w in found]])
+            rows = [[{"text": t, "within": w} for t, w in blocks(value.as_py())]
+                    for value in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(rows, pa.list_(item))],
                 names=["page_id", "url", "blocks"])
