@@ -37,6 +37,12 @@ def test_skewed_terms(spark):
         _check(exact, got, 15, 3.5 / (4 / 3 * tracked))
 
 
+def test_flat_terms_fill_all_rows(spark):
+    df = spark.range(20_000).selectExpr("concat('t', id) AS tag").repartition(4)
+    assert approx.approx_top(df, "tag", 15, 100).count() == 15
+    assert approx.approx_top(df.limit(3), "tag", 15, 100).count() == 3
+
+
 def test_topic_hashtags_and_domains(spark, sf001):
     posts = enrich.posts(clean_topic(spark, sf001), require_text=True)
     for kind in ("hashtag", "domain"):
