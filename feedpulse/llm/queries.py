@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import (bpe, chat, class_ngrams, contamination, line_quality,
-                           near_duplicates, page_text, repeated_text, toxicity, warc)
+from feedpulse.llm import (bpe, chat, class_ngrams, contamination, line_dedup, line_quality,
+                           near_duplicates, page_text, phrases, repeated_text, toxicity, warc)
 from feedpulse.llm.common import held_out, read_table
 from feedpulse.session import fresh_work_dir
 
@@ -59,6 +59,18 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def unshared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that a newer one of three or more also has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped",
+                                                     _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than apart."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
 def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether its lines are content enough to keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
