@@ -110,9 +110,11 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = written(reduce(DataFrame.union, repeats), "repeated-lines")
     runs.forget()
 
-    # Repeats leave out the document that keeps the line.
-    shared = (found.groupBy("line", "doc").agg(F.lit(1)).groupBy("line")
-              .agg(F.count(F.lit(1)).alias("others")).where(F.col("others") >= documents - 1))
+    # Repeats leave out the document that keeps the line. Stored on its own, this table can be
+    # sent to all tasks if it is small, and a line of very many documents be split if not.
+    shared = written(found.groupBy("line", "doc").agg(F.lit(1)).groupBy("line")
+                     .agg(F.count(F.lit(1)).alias("others"))
+                     .where(F.col("others") >= documents - 1).select("line"), "shared-lines")
     gone = (found.join(shared, "line", "left_semi").groupBy("doc", "copy")
             .agg(F.collect_set("at").alias("_gone"))
             .select(F.col("doc").alias("_doc"), F.col("copy").alias("_copy"), "_gone"))
