@@ -3,9 +3,10 @@
 Phrases are found by Toivonen's method. A sample of the documents proposes which words and word
 pairs are frequent. One pass over all documents then counts exactly what they imply: all pairs
 of proposed words and all triples of proposed pairs, hence also those that the sample itself
-did not find frequent, its negative border. If a phrase turns out frequent that the sample
-missed, longer phrases with it have not been counted yet: further passes count just these,
-until nothing new is frequent. So the result doesn't depend on the sample.
+did not find frequent, its negative border. If a phrase of the border turns out frequent,
+longer phrases with it have not been counted yet: further passes count just these, until nothing
+new is frequent. So the result doesn't depend on the sample. Nearly all pairs of the border are
+rare, so they are counted by one hash only, and with both words once they prove frequent.
 
 Proposals reach the tasks as bitmaps of hashes, whose size is fixed. Two words that share a bit
 only cause some more counts. Words are told apart by 64-bit hashes of language and text.
@@ -18,11 +19,9 @@ import zlib
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedpulse.llm.common import written
 from feedpulse.llm.shingles import mixed, span_hashes
@@ -33,10 +32,11 @@ _KIND[[9, 32]] = 1
 _KIND[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 2
 _GAP = re.compile(rb"[ \t.,;:!?\n-\r]")
 SLICE = 1 << 20                         # bytes of text that are hashed at once
-HELD = 2_000_000                        # words that a task holds before it passes counts on
+HELD = 1_500_000                        # words that a task holds before it passes counts on
 BUCKET = 32768                          # bits in one part of Spark's bitmaps
 
-COUNTS = "a long, b long, c long, lang string, word binary, n long"
+COUNTS = "key long, a long, b long, c long, lang string, word binary, n long"
+NONE = np.zeros(1, np.uint8)            # a bitmap without any bit set
 
 
 def words_of(data: bytes, seed: int):
@@ -66,93 +66,118 @@ def pair_hash(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed(mixed(a) + b)
 
 
-def _in(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set; without bits, all have."""
-    if not len(bits):
+def _in(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit set; without a bitmap, all have."""
+    if bits is None:
         return np.ones(len(hashes), bool)
     place = hashes & np.uint64(8 * len(bits) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _tally(key: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """Distinct rows of the columns with their number; rows with equal keys stand together."""
-    if not len(key):
+def _tally(*columns: np.ndarray) -> list[np.ndarray]:
+    """Distinct rows with their number, in the order of the first column, a hash of all others."""
+    if not len(columns[0]):
         return [*columns, np.zeros(0, np.int64)]
-    order = np.argsort(key)
+    order = np.argsort(columns[0])
     columns = [c[order] for c in columns]
-    new = np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)])
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     first = np.flatnonzero(new)
-    return [*[c[first] for c in columns], np.diff(np.append(first, len(key)))]
+    return [*[c[first] for c in columns], np.diff(np.append(first, len(order)))]
 
 
 class _Pass:
-    """Counts of one task: pairs and triples that ``want`` proposes and ``have`` did not yet."""
+    """What one task counts: ``want`` holds bitmaps of proposed words and pairs, ``have`` those of
+    the passes before, if there were any."""
 
-    def __init__(self, want, have, triples: bool):
+    def __init__(self, want, have=None, triples: bool = True):
         self.want, self.have, self.triples = want, have, triples
-        self.first = have is None           # words themselves are counted in the first pass
         self.clear()
 
     def clear(self):
         self.hashes, self.new, self.texts, self.totals, self.size = [], [], {}, {}, 0
+        self.waiting: dict[str, list[bytes]] = {}
+        self.waiting_bytes = 0
 
     def add(self, data: bytes, lang: str):
-        for hashes, new, text, starts, ends in words_of(data.translate(_LOWER), zlib.crc32(lang.encode())):
+        """Takes a text; short ones wait until there are enough to hash them together."""
+        self.waiting.setdefault(lang, []).append(data)
+        self.waiting_bytes += len(data)
+        if self.waiting_bytes > 4 * SLICE:
+            self.take_waiting()
+
+    def take_waiting(self):
+        for lang, texts in self.waiting.items():
+            self.take(b"\n".join(texts), lang)
+        self.waiting, self.waiting_bytes = {}, 0
+
+    def take(self, data: bytes, lang: str):
+        seed = zlib.crc32(lang.encode())
+        for hashes, new, text, starts, ends in words_of(data.translate(_LOWER), seed):
             self.hashes.append(hashes)
             self.new.append(new)
             self.size += len(hashes)
-            if self.first:
+            if self.have is None:           # words themselves are counted in the first pass
                 self.totals[lang] = self.totals.get(lang, 0) + len(hashes)
                 found, at = np.unique(hashes, return_index=True)
-                for h, s, e in zip(found.tolist(), starts[at].tolist(), ends[at].tolist()):
-                    if h not in self.texts:
-                        self.texts[h] = (text[s:e], lang)
-
-    def _proposed(self, hashes: np.ndarray, level: int, n: int) -> np.ndarray:
-        """Where ``n`` proposed hashes follow each other that have not all been proposed before."""
-        def runs(bits):
-            found = _in(bits, hashes)
-            return found[:-1] & found[1:]
-        want = runs(self.want[level])
-        return want if self.have is None else want & ~runs(self.have[level])
+                self.texts.update((h, (text[s:e], lang)) for h, s, e in
+                                  zip(found.tolist(), starts[at].tolist(), ends[at].tolist())
+                                  if h not in self.texts)
 
     def batches(self):
+        self.take_waiting()
         if not self.size:
             return
-        w = np.concatenate(self.hashes)
-        together = ~np.concatenate(self.new)[1:]
-        if self.first:
+        w, together = np.concatenate(self.hashes), ~np.concatenate(self.new)[1:]
+        texts, totals = self.texts, self.totals
+        self.clear()
+        if self.have is None:
             found, n = np.unique(w, return_counts=True)
-            texts = [self.texts[h] for h in found.tolist()]
-            yield _rows(found, None, None, n, [t[1] for t in texts], [t[0] for t in texts])
-            yield _rows(None, None, None, np.array(list(self.totals.values())), list(self.totals))
+            known = [texts[h] for h in found.tolist()]
+            yield from _rows(n, key=found, lang=[t[1] for t in known], word=[t[0] for t in known])
+            yield from _rows(np.array(list(totals.values())), lang=list(totals))
+            del texts, known
         pairs = pair_hash(w[:-1], w[1:])
-        at = np.flatnonzero(together & self._proposed(w, 0, 2))
-        a, b, n = _tally(pairs[at], w[at], w[at + 1])
-        yield _rows(a, b, None, n)
-        if self.triples:
-            at = np.flatnonzero(together[:-1] & together[1:] & self._proposed(pairs, 1, 2)) \
-                if len(pairs) else np.zeros(0, int)
-            a, b, c, n = _tally(pair_hash(pairs[at], w[at + 2]), w[at], w[at + 1], w[at + 2])
-            yield _rows(a, b, c, n)
-        self.clear()
-
-
-def _rows(a, b, c, n, lang=None, word=None) -> pa.RecordBatch:
-    def filled(values, kind):
-        return pa.nulls(len(n), kind) if values is None else pa.array(
-            values.view(np.int64) if isinstance(values, np.ndarray) else values, kind)
-    return pa.RecordBatch.from_arrays(
-        [filled(a, pa.int64()), filled(b, pa.int64()), filled(c, pa.int64()),
-         filled(lang, pa.string()), filled(word, pa.binary()), filled(n.astype(np.int64), pa.int64())],
-        names=["a", "b", "c", "lang", "word", "n"])
 
-
-def _counted(docs: DataFrame, least: int, want=(np.zeros(0, np.uint8),) * 2, have=None,
-             triples: bool = True) -> DataFrame:
-    """Words, pairs and triples found ``least`` times or more, and all words of each language.
-
-    Words have a, pairs a and b, triples a, b and c; the sums have none of these.
+        def state(bitmaps):
+            """Pairs whose words are proposed, and those that are proposed themselves."""
+            words = _in(bitmaps[0], w)
+            words = words[:-1] & words[1:] & together
+            return words, words & _in(bitmaps[1], pairs)
+
+        seen, exact = state(self.want)
+        seen_before, exact_before = state(self.have) if self.have else (np.zeros(len(pairs), bool),) * 2
+        # The border: pairs of proposed words that aren't proposed as pairs.
+        key, n = _tally(pairs[seen & ~seen_before & ~exact])
+        yield from _rows(n, key=key)
+        at = np.flatnonzero(exact & ~exact_before)
+        key, a, b, n = _tally(pairs[at], w[at], w[at + 1])
+        yield from _rows(n, key=key, a=a, b=b)
+        if self.triples:
+            at = np.flatnonzero(exact[:-1] & exact[1:] & ~(exact_before[:-1] & exact_before[1:]))
+            _, a, b, c, n = _tally(pair_hash(pairs[at], w[at + 2]), w[at], w[at + 1], w[at + 2])
+            yield from _rows(n, a=a, b=b, c=c)
+
+
+def _rows(n: np.ndarray, **columns):
+    """Arrow batches of these columns; those that aren't given are null."""
+    kinds = {"key": pa.int64(), "a": pa.int64(), "b": pa.int64(), "c": pa.int64(),
+             "lang": pa.string(), "word": pa.binary(), "n": pa.int64()}
+    columns["n"] = n.astype(np.int64)
+    for at in range(0, len(n), 1 << 16):
+        part = {k: v[at:at + (1 << 16)] for k, v in columns.items()}
+        size = len(part["n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(size, kind) if k not in part else
+             pa.array(part[k].view(np.int64) if isinstance(part[k], np.ndarray) else part[k], kind)
+             for k, kind in kinds.items()], names=list(kinds))
+
+
+def _counted(docs: DataFrame, least: int, want, have=None, triples: bool = True) -> DataFrame:
+    """What a pass finds ``least`` times or more, and the number of words in each language.
+
+    Words have a key, a language and their text, pairs a key and two words, triples three words.
+    Pairs of the border have a key only, and the numbers of words only a language.
     """
     sent = docs.sparkSession.sparkContext.broadcast((want, have))
 
@@ -165,15 +190,16 @@ def _counted(docs: DataFrame, least: int, want=(np.zeros(0, np.uint8),) * 2, hav
                     yield from held.batches()
         yield from held.batches()
 
-    return written(docs.mapInArrow(run, COUNTS).groupBy("a", "b", "c", "lang", "word")
-                   .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("a").isNull()),
+    return written(docs.mapInArrow(run, COUNTS).groupBy("key", "a", "b", "c", "lang", "word")
+                   .agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= least) | F.col("a").isNull() & F.col("key").isNull()),
                    "phrases")
 
 
-def _bitmap(rows: DataFrame, of, bits: int) -> np.ndarray:
-    """A bitmap of ``bits`` bits with those of the hashes ``of`` set."""
-    place = F.col("place").bitwiseAND(F.lit(bits - 1)) + 1
-    parts = (rows.select(of.alias("place")).groupBy(F.bitmap_bucket_number(place).alias("part"))
+def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` bits with those of the keys set."""
+    place = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
+    parts = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     out = np.zeros(bits // 8, np.uint8)
     for row in parts:
@@ -182,34 +208,28 @@ def _bitmap(rows: DataFrame, of, bits: int) -> np.ndarray:
     return out
 
 
-@F.pandas_udf(T.LongType())
-def _pair(a, b):
-    return pd.Series(pair_hash(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64))
-
-
 def _bitmaps(counts: DataFrame, bits: int) -> list[np.ndarray]:
-    return [_bitmap(counts.where("a is not null and b is null"), F.col("a"), bits),
-            _bitmap(counts.where("b is not null and c is null"), _pair("a", "b"), bits)]
+    keyed = counts.where("key is not null")
+    return [_bitmap(keyed.where("lang is not null"), bits), _bitmap(keyed.where("lang is null"), bits)]
 
 
 def frequent(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10,
-             fraction: float = 0.1, bits: int = 1 << 27) -> DataFrame:
+             fraction: float = 0.1, bits: int = 1 << 26) -> DataFrame:
     """Exact counts of all words, pairs and triples found ``least`` times or more in a language.
 
-    ``fraction`` of the documents propose; ``bits`` (a power of two) is the size of each bitmap.
+    ``fraction`` of the documents propose. Each bitmap has ``bits`` bits (a power of two, 32768
+    or more); more of them save counts if there are many million frequent pairs.
     """
     source = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                          F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
     lowered = max(2, int(0.8 * fraction * least))
-    want = _bitmaps(_counted(source.sample(fraction, seed=7), lowered, triples=False), bits)
-    found, have = [_counted(source, least, want)], want
-    while True:
-        now = reduce(DataFrame.union, found)
-        want = [old | new for old, new in zip(have, _bitmaps(now, bits))]
-        if all(np.array_equal(old, new) for old, new in zip(have, want)):
-            return now
+    have, want = None, _bitmaps(_counted(source.sample(fraction, seed=7), lowered, (None, NONE),
+                                         triples=False), bits)
+    found = []
+    while have is None or any(map(np.any, [new & ~old for old, new in zip(have, want)])):
         found.append(_counted(source, least, want, have))
-        have = want
+        have, want = want, [old | new for old, new in zip(want, _bitmaps(found[-1], bits))]
+    return reduce(DataFrame.union, found)
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10,
@@ -224,7 +244,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     a null language is ``und``. Repeated rows all count.
     """
     counts = frequent(docs, text, lang, least, **options)
-    words = counts.where("a is not null and b is null").select(F.col("a").alias("w"), "lang", "word", "n")
+    words = (counts.where("key is not null and lang is not null")
+             .select(F.col("key").alias("w"), "lang", "word", "n"))
     pairs = counts.where("b is not null and c is null").select("a", "b", "n")
     triples = counts.where("c is not null").select("a", "b", "c", "n")
 
@@ -262,7 +283,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
             .where(F.col("place") <= top))
     named = (best.join(text_of("a"), "a").join(text_of("b"), "b").join(text_of("c"), "c", "left")
              .withColumn("phrase", F.concat_ws(" ", "text_a", "text_b", "text_c")))
-    totals = counts.where("a is null").select("lang", F.col("n").alias("all"))
+    totals = counts.where("key is null and a is null").select("lang", F.col("n").alias("all"))
     return (named.withColumn("rank", F.row_number().over(
                 Window.partitionBy("lang").orderBy(*order, "phrase")))
             .where(F.col("rank") <= top).join(totals, "lang")

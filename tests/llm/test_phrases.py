@@ -57,7 +57,7 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, bits, slice_bytes, held
     assert sorted(map(tuple, got.collect())) == expected(rows, top=30)
     # Slices and held counts don't change what is counted.
     monkeypatch.setattr(phrases, "SLICE", slice_bytes)
-    held_pass = phrases._Pass((phrases.np.zeros(0, "u1"),) * 2, None, True)
+    held_pass = phrases._Pass((None, None))
     n = Counter()
     for text, lang in rows:
         held_pass.add((text or "").encode(), lang or "und")
