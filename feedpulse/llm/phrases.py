@@ -32,7 +32,7 @@ _KIND[[9, 32]] = 1
 _KIND[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 2
 _GAP = re.compile(rb"[ \t.,;:!?\n-\r]")
 SLICE = 1 << 20                         # bytes of text that are hashed at once
-HELD = 1_500_000                        # words that a task holds before it passes counts on
+HELD = 1_000_000                        # words that a task holds before it passes counts on
 BUCKET = 32768                          # bits in one part of Spark's bitmaps
 
 COUNTS = "key long, a long, b long, c long, lang string, word binary, n long"
@@ -155,8 +155,8 @@ class _Pass:
         yield from _rows(n, key=key, a=a, b=b)
         if self.triples:
             at = np.flatnonzero(exact[:-1] & exact[1:] & ~(exact_before[:-1] & exact_before[1:]))
-            _, a, b, c, n = _tally(pair_hash(pairs[at], w[at + 2]), w[at], w[at + 1], w[at + 2])
-            yield from _rows(n, a=a, b=b, c=c)
+            key, a, b, c, n = _tally(pair_hash(pairs[at], w[at + 2]), w[at], w[at + 1], w[at + 2])
+            yield from _rows(n, key=key, a=a, b=b, c=c)
 
 
 def _rows(n: np.ndarray, **columns):
@@ -176,8 +176,8 @@ def _rows(n: np.ndarray, **columns):
 def _counted(docs: DataFrame, least: int, want, have=None, triples: bool = True) -> DataFrame:
     """What a pass finds ``least`` times or more, and the number of words in each language.
 
-    Words have a key, a language and their text, pairs a key and two words, triples three words.
-    Pairs of the border have a key only, and the numbers of words only a language.
+    Words have a language and their text, pairs two words and triples three. Pairs of the border
+    have nothing but the key that all these have, and the numbers of words only a language.
     """
     sent = docs.sparkSession.sparkContext.broadcast((want, have))
 
@@ -190,10 +190,10 @@ def _counted(docs: DataFrame, least: int, want, have=None, triples: bool = True)
                     yield from held.batches()
         yield from held.batches()
 
-    return written(docs.mapInArrow(run, COUNTS).groupBy("key", "a", "b", "c", "lang", "word")
-                   .agg(F.sum("n").alias("n"))
-                   .where((F.col("n") >= least) | F.col("a").isNull() & F.col("key").isNull()),
-                   "phrases")
+    # The tasks have counted already: dealing by key first saves another count before the shuffle.
+    return written(docs.mapInArrow(run, COUNTS).repartition("key")
+                   .groupBy("key", "a", "b", "c", "lang", "word").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= least) | F.col("key").isNull()), "phrases")
 
 
 def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
@@ -209,12 +209,12 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def _bitmaps(counts: DataFrame, bits: int) -> list[np.ndarray]:
-    keyed = counts.where("key is not null")
+    keyed = counts.where("key is not null and c is null")
     return [_bitmap(keyed.where("lang is not null"), bits), _bitmap(keyed.where("lang is null"), bits)]
 
 
 def frequent(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10,
-             fraction: float = 0.1, bits: int = 1 << 26) -> DataFrame:
+             fraction: float = 0.1, bits: int = 1 << 25) -> DataFrame:
     """Exact counts of all words, pairs and triples found ``least`` times or more in a language.
 
     ``fraction`` of the documents propose. Each bitmap has ``bits`` bits (a power of two, 32768
@@ -283,7 +283,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
             .where(F.col("place") <= top))
     named = (best.join(text_of("a"), "a").join(text_of("b"), "b").join(text_of("c"), "c", "left")
              .withColumn("phrase", F.concat_ws(" ", "text_a", "text_b", "text_c")))
-    totals = counts.where("key is null and a is null").select("lang", F.col("n").alias("all"))
+    totals = counts.where("key is null").select("lang", F.col("n").alias("all"))
     return (named.withColumn("rank", F.row_number().over(
                 Window.partitionBy("lang").orderBy(*order, "phrase")))
             .where(F.col("rank") <= top).join(totals, "lang")
