@@ -32,6 +32,8 @@ BATCH = "batch"
 DAY = "day"
 # Folder (hidden from Parquet readers) holding compacted states of a batch table.
 STATE = "_state"
+# File with the latest batch and the largest ids before and after it.
+IDS = "_ids"
 # The stored rows a table starts from sit in this batch, before any real batch.
 BASE_BATCH = -1
 # Up to this many changed keys per batch are broadcast to look up stored ids.
@@ -112,8 +114,8 @@ def _max_id(df: DataFrame, id_col: str) -> int:
     return -1 if value is None else int(value)
 
 
-def with_new_ids(rows: DataFrame, id_col: str, after: int) -> tuple[DataFrame, DataFrame]:
-    """Rows with dense ids above ``after``, and the cached rows to release after writing.
+def with_new_ids(rows: DataFrame, id_col: str, after: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows with dense ids above ``after``, the cached rows to release after writing, the last id.
 
     Rows are counted per task, so each task knows where its ids start; one number a task
     reaches the driver. The rows are cached so that counting and writing see the same tasks.
@@ -127,7 +129,7 @@ def with_new_ids(rows: DataFrame, id_col: str, after: int) -> tuple[DataFrame, D
         start += counts.get(number, 0)
     within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     first = F.get(F.lit(starts or [start]).cast("array<bigint>"), task.cast("int"))
-    return placed.withColumn(id_col, first + within).drop("_place"), placed
+    return placed.withColumn(id_col, first + within).drop("_place"), placed, start - 1
 
 
 class BatchTable:
@@ -152,7 +154,6 @@ class BatchTable:
         self.by_day = by_day
         self.day_of = day_of
         self._stored = _with_partitions(schema, by_day)
-        self._top_id: int | None = None
         # Batches and states that this object wrote: only these may be removed once replaced.
         self._own_batches: set[int] = set()
         self._own_states: list[str] = []
@@ -274,15 +275,29 @@ class BatchTable:
         self._own_batches.add(batch_id)
 
     def _top(self, batch_id: int) -> int:
-        """Largest id stored before ``batch_id``: scanned once, then kept up to date."""
-        if self._top_id is None:
-            self._top_id = _max_id(self.batches(before=batch_id), self.id_col)
-        return self._top_id
+        """Largest id stored before ``batch_id``, from a small record of the latest batch.
 
-    def _written_ids(self, batch_id: int) -> None:
-        """Raise the kept high-water id by the ids just written (one batch partition)."""
-        just_written = self._written().where(F.col(BATCH) == batch_id)
-        self._top_id = max(self._top_id, _max_id(just_written, self.id_col))
+        Stored rows are scanned only where the record can't tell: before the first batch of a
+        table, or when a batch older than the latest is written again.
+        """
+        last = files.read_record(f"{self.path}/{IDS}")
+        if last and last["batch"] <= batch_id:
+            return last["before"] if last["batch"] == batch_id else last["after"]
+        return _max_id(self.batches(before=batch_id), self.id_col)
+
+    def _note_ids(self, batch_id: int, before: int, after: int) -> None:
+        """Record the largest ids; writing an older batch again leaves the latest in place."""
+        path = f"{self.path}/{IDS}"
+        last = files.read_record(path)
+        if last and last["batch"] > batch_id:
+            batch_id, before, after = last["batch"], last["before"], max(after, last["after"])
+        files.write_record(path, {"batch": batch_id, "before": before, "after": after})
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Write the rows that a new table starts from; they keep their ids."""
+        self._write(rows, BASE_BATCH)
+        if self.id_col:
+            self._note_ids(BASE_BATCH, -1, _max_id(rows, self.id_col))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Append ``rows`` as batch ``batch_id``; writing the same batch id again replaces it.
@@ -291,13 +306,14 @@ class BatchTable:
         an ``ingest_ts`` column in the schema, the write time.
         """
         if self.id_col:
-            rows, cached = with_new_ids(rows.drop(self.id_col), self.id_col, self._top(batch_id))
+            top = self._top(batch_id)
+            rows, cached, last = with_new_ids(rows.drop(self.id_col), self.id_col, top)
         if "ingest_ts" in self.schema.fieldNames() and "ingest_ts" not in rows.columns:
             rows = rows.withColumn("ingest_ts", F.current_timestamp())
         self._write(rows, batch_id)
         if self.id_col:
             cached.unpersist()
-            self._written_ids(batch_id)
+            self._note_ids(batch_id, top, last)
 
     def _earlier_rows_of(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Rows written before ``batch_id`` whose key is among ``keys``.
@@ -334,14 +350,14 @@ class BatchTable:
             known = (self._earlier_rows_of(changed.select(*self.key), batch_id)
                      .groupBy(*self.key).agg(F.max(self.id_col).alias(self.id_col)))
             merged = changed.join(known, list(self.key), "left")
-            fresh, cached = with_new_ids(
-                merged.where(F.col(self.id_col).isNull()).drop(self.id_col), self.id_col,
-                self._top(batch_id))
+            top = self._top(batch_id)
+            fresh, cached, last = with_new_ids(
+                merged.where(F.col(self.id_col).isNull()).drop(self.id_col), self.id_col, top)
             rows = merged.where(F.col(self.id_col).isNotNull()).unionByName(fresh)
         self._write(rows, batch_id)
         if self.id_col:
             cached.unpersist()
-            self._written_ids(batch_id)
+            self._note_ids(batch_id, top, last)
 
     def compact(self, path: str, mode: str = "errorifexists") -> DataFrame:
         """Write the current state as a plain table at ``path`` (by day if laid out so)."""

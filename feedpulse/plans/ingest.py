@@ -9,8 +9,9 @@ from feedpulse.operators import enrich, terms
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import (POSITION, clean_firehose, clean_topic, decoded_topic,
                                     firehose_messages, spread)
-from feedpulse.session import table_path, use_utc
-from feedpulse.sources import firehose
+from feedpulse.operators.quarantine import unusable
+from feedpulse.session import fresh_work_dir, table_path, use_utc
+from feedpulse.sources import firehose, topic
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,16 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_topic(spark, data_dir)
 
 
+def quarantine_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages that give no event, with the reason, written to a table of their own."""
+    use_utc(spark)
+    records = spread(topic.read_records(spark, table_path(data_dir, "bronze_messages")))
+    path = fresh_work_dir(spark, "quarantine")
+    bad = unusable(records)
+    bad.write.partitionBy("reason").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).select(bad.columns)
+
+
 def _per_post(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     posts = enrich.posts(clean_topic(spark, data_dir), require_text=True)
     return terms.per_post(posts, kind, keep=POSITION)
@@ -107,3 +118,9 @@ POST_DOMAINS_SQL = _per_post_sql("domain")
 
 FIREHOSE_CLEAN_EVENTS_SQL = Q.with_ctes(Q.FIREHOSE_CTES, body="""
 SELECT seq, event_ts, event_type, author_id, language, content_type, text FROM fh_clean""")
+
+# Positions of the messages that give no event; reasons and bytes are tested on their own.
+UNUSABLE_POSITIONS_SQL = f"""
+SELECT topic_partition, msg_offset FROM bronze_messages
+WHERE (topic_partition, msg_offset) NOT IN (
+  SELECT (topic_partition, msg_offset) FROM ({DECODE_BRONZE_SQL}))"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import constants as C
-from feedpulse.operators import blocking, dimensions, reports
+from feedpulse.operators import authors, blocking, dimensions, reports
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import WEEK_END, WEEK_START, blocklist_entries, table
 
@@ -20,6 +20,12 @@ def load_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklist_entries(spark, data_dir)
 
 
+def hashtag_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hashtag of the stored posts, how many accounts use it and how much the busiest."""
+    return authors.hashtag_authors(table(spark, data_dir, "stored_posts"),
+                                   blocklist_entries(spark, data_dir))
+
+
 def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored event-fact rows with their language label (Outro for unknown codes)."""
     return dimensions.label_languages(table(spark, data_dir, "event_fact"))
@@ -369,3 +375,18 @@ risen AS (
 SELECT day, rank::INT AS rank, hashtag, n, previous, n - previous AS rise FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY n - previous DESC, hashtag) AS rank
   FROM risen WHERE n > previous) WHERE rank <= {C.TOP_TERMS}""")
+
+HASHTAG_AUTHORS_SQL = f"""
+WITH posts AS (
+  SELECT min(id) AS id, author_id, text FROM stored_posts
+  GROUP BY event_ts, event_type, author_id, language, content_type, text),
+used AS (SELECT DISTINCT * FROM ({Q.term_occurrences("posts", "hashtag", "id, author_id")})),
+by_author AS (SELECT hashtag, author_id, count(*) AS n FROM used GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY n DESC, author_id) AS place
+  FROM by_author)
+SELECT hashtag, sum(n)::BIGINT AS posts, count(*) AS authors,
+       max(author_id) FILTER (place = 1) AS top_author, max(n) FILTER (place = 1) AS top_author_posts,
+       hashtag IN (SELECT termo FROM blocklist_rows WHERE escopo = 'termo' AND termo IS NOT NULL)
+         AS blocked
+FROM ranked GROUP BY hashtag"""

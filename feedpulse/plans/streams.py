@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse import schemas
-from feedpulse.operators.tables import BatchTable
+from feedpulse import files, schemas
+from feedpulse.functions import constants as C
+from feedpulse.operators.tables import BatchTable, start_table, write_by_day
 from feedpulse.plans import facts as fact_jobs
 from feedpulse.plans import sql_parts as Q
 from feedpulse.plans.common import WEEK_END, WEEK_START, blocklist_entries, table
@@ -20,6 +21,8 @@ from feedpulse.plans.reports import panels
 from feedpulse.session import fresh_work_dir, use_utc
 from feedpulse.sources import firehose, topic
 from feedpulse.streaming import outputs
+from feedpulse.streaming.lateness import lateness_writer, read_report
+from feedpulse.streaming.retention import DailyRetention, posts_with_retention
 
 
 def stream_glob(data_dir: str, name: str) -> str:
@@ -128,16 +131,57 @@ def live_dashboard_panels(spark: SparkSession, data_dir: str, start=WEEK_START,
                   blocklist_entries(spark, data_dir), start, end, hide_blocked)
 
 
+def _topic_batches(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """The stored topic log as a stream of the micro-batches in which it was first taken."""
+    topic.store_batches(table(spark, data_dir, "topic_batches"), f"{work}/topic")
+    return topic.read_batches_stream(spark, f"{work}/topic")
+
+
+def _run_one(spark: SparkSession, writer, name: str, work: str) -> None:
+    query = outputs.start(writer, name, f"{work}/checkpoints", outputs.RUN_TO_END)
+    outputs.await_outputs(spark, {name: query}, stop_all_on_first_end=False)
+
+
+def silver_posts_with_retention(spark: SparkSession, data_dir: str,
+                                keep_days: int = C.KEEP_DAYS) -> DataFrame:
+    """Stored posts as a service keeps them: each micro-batch appended, expired days deleted daily."""
+    work = fresh_work_dir(spark, "posts-service")
+    posts = silver_table(spark, work)
+    posts.start_from(table(spark, data_dir, "stored_posts"))
+    write_by_day(table(spark, data_dir, "word_fact"), f"{work}/word_fact", "window_start")
+    retention = DailyRetention([start_table(posts.path), start_table(f"{work}/word_fact")],
+                               f"{work}/last_retention", keep_days)
+    _run_one(spark, posts_with_retention(_topic_batches(spark, data_dir, work), posts, retention),
+             "posts", work)
+    return posts.appended()
+
+
+def stream_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the topic: events behind the watermark, and those the fact stream drops."""
+    work = fresh_work_dir(spark, "lateness")
+    _run_one(spark, lateness_writer(_topic_batches(spark, data_dir, work), f"{work}/report"),
+             "lateness", work)
+    return read_report(spark, f"{work}/report")
+
+
 def run_feed(spark: SparkSession, data_dir: str, work: str, trigger: dict | None = None,
              topic_format: str = "parquet", **topic_options: str) -> None:
-    """Service entry point: start the five outputs and block until any of them stops."""
+    """Service entry point: start the five outputs and block until any of them stops.
+
+    Expired days of posts are deleted once a day. As only folders of this run may be deleted, a
+    service that goes on with the table of an earlier process leaves that to whoever runs it.
+    """
     if topic_format == "kafka":
         records = topic.read_records_stream(spark, fmt="kafka", **topic_options)
     else:
         records = _topic_stream(spark, data_dir)
     tables = {"posts": silver_table(spark, work), **fact_tables(spark, data_dir, work)}
+    own, path = {}, tables["posts"].path
+    if not files.exists(path):
+        own["posts"] = posts_with_retention(
+            records, tables["posts"], DailyRetention([start_table(path)], f"{work}/last_retention"))
     queries = outputs.start_feed(records, tables, f"{work}/checkpoints",
-                                 trigger or outputs.PROCESSING_TRIGGER)
+                                 trigger or outputs.PROCESSING_TRIGGER, own)
     outputs.await_outputs(spark, queries, stop_all_on_first_end=True)
 
 

@@ -6,12 +6,16 @@ returns what it reads back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions import constants as C
 from feedpulse.operators import enrich, tables
+from feedpulse.operators.audit import audit_posts
+from feedpulse.operators.day_tables import DayTable, compact
 from feedpulse.operators.tables import BatchTable
 from feedpulse.plans import facts as fact_jobs
 from feedpulse.plans import sql_parts as Q
@@ -23,20 +27,20 @@ TODAY = "2026-05-07"
 
 
 def _merge(spark: SparkSession, data_dir: str, name: str, new: DataFrame, schema,
-           key, id_col, by_day: bool = False) -> DataFrame:
-    work = fresh_work_dir(spark, f"merge-{name}")
-    fact = BatchTable(spark, f"{work}/changes", schema, key=key, id_col=id_col,
-                      base=table(spark, data_dir, name), by_day=by_day)
+           key, id_col) -> DataFrame:
+    """Rewrites the days that the new rows touch; all others are read where they are stored."""
+    fact = DayTable(spark, fresh_work_dir(spark, f"merge-{name}"), schema, key,
+                    table(spark, data_dir, name), id_col)
     new = new.persist()
     try:
         fact.upsert(new, 0)
-        return fact.compact(f"{work}/current")
+        return fact.current()
     finally:
         new.unpersist()
 
 
 def merge_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the topic's event counts into the stored event fact; write the merged table."""
+    """Upsert the topic's event counts into the stored event fact."""
     return _merge(spark, data_dir, "event_fact", fact_jobs.event_counts(spark, data_dir),
                   schemas.EVENT_FACT, schemas.EVENT_FACT_KEY, "id")
 
@@ -44,7 +48,7 @@ def merge_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's capped word counts into the stored word fact, laid out by day."""
     return _merge(spark, data_dir, "word_fact", fact_jobs.top_words_per_window(spark, data_dir),
-                  schemas.WORD_FACT, schemas.term_fact_key("word"), None, by_day=True)
+                  schemas.WORD_FACT, schemas.term_fact_key("word"), None)
 
 
 def merge_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +63,36 @@ def merge_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                   schemas.term_fact("domain"), schemas.term_fact_key("domain"), "id")
 
 
+def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four facts merged with their streamed changes, each written as a fresh table by day.
+
+    Changes to any other fact, or with text in a column that their fact lacks, are left out.
+    """
+    work = fresh_work_dir(spark, "compact-facts")
+    changes = table(spark, data_dir, "fact_changes")
+    shown = []
+    for fact in ("event", "word", "hashtag", "domain"):
+        event, stored = fact == "event", table(spark, data_dir, f"{fact}_fact")
+        absent = ["term"] if event else ["event_type", "content_type"]
+        own = changes.where((F.col("fact") == fact) & F.concat(*absent).eqNullSafe(""))
+        key = schemas.EVENT_FACT_KEY if event else schemas.term_fact_key(fact)
+        merged = compact(stored, own if event else own.withColumnRenamed("term", fact),
+                         f"{work}/{fact}_fact", key, "id" if "id" in stored.columns else None,
+                         "batch_id")
+        names = {"fact": F.lit(fact), "id": F.lit(None).cast("long"), "term": F.lit(""),
+                 "event_type": F.lit(""), "content_type": F.lit("")}
+        names |= {("term" if c == fact else c): F.col(c) for c in merged.columns}
+        shown.append(merged.select(*[names[c].alias(c) for c in (
+            "fact", "day", "id", "window_start", "window_end", "event_type", "language",
+            "content_type", "term", "n")]))
+    return reduce(DataFrame.unionByName, shown)
+
+
+def audit_posts_against_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts and counted posts per day and language, to find lost or replayed ones."""
+    return audit_posts(table(spark, data_dir, "stored_posts"), table(spark, data_dir, "event_fact"))
+
+
 def _posts_table(spark: SparkSession, path: str, base: DataFrame | None = None) -> BatchTable:
     return BatchTable(spark, path, schemas.POSTS, id_col="id", base=base,
                       by_day=True, day_of="event_ts")
@@ -148,6 +182,49 @@ WHERE NOT EXISTS (SELECT 1 FROM new_rows r WHERE r.window_start = w.window_start
                   AND r.language = w.language AND r.word = w.word)""")
 
 
+_COPY = "event_ts, event_type, author_id, language, content_type, text"
+
+AUDIT_POSTS_AGAINST_FACT_SQL = f"""
+WITH posts AS (
+  SELECT (event_ts AT TIME ZONE 'UTC')::DATE AS day, language, count(*) AS n
+  FROM stored_posts GROUP BY {_COPY}),
+sides AS (
+  SELECT day, language, n AS stored, n - 1 AS copies, 0 AS counted FROM posts
+  UNION ALL
+  SELECT (window_start AT TIME ZONE 'UTC')::DATE, language, 0, 0, n FROM event_fact
+  WHERE event_type = 'post')
+SELECT day, language, sum(stored)::BIGINT AS stored, sum(copies)::BIGINT AS copies,
+       sum(counted)::BIGINT AS counted, sum(stored - copies - counted)::BIGINT AS gap
+FROM sides GROUP BY day, language"""
+
+
+def _compacted_sql(fact: str) -> str:
+    event = fact == "event"
+    term, kinds = ("''", "event_type, language, content_type") if event else (
+        fact, "'' AS event_type, language, '' AS content_type")
+    number = "NULL::BIGINT" if fact == "word" else "id"
+    none = "term = ''" if event else "event_type = '' AND content_type = ''"
+    return f"""
+SELECT '{fact}' AS fact, {number} AS id, -1 AS batch_id, window_start, window_end, {kinds},
+       {term} AS term, n FROM {fact}_fact
+UNION ALL
+SELECT fact, NULL, batch_id, window_start, window_end, event_type, language, content_type, term, n
+FROM fact_changes WHERE fact = '{fact}' AND {none}"""
+
+
+# The compacted facts with the ids of stored keys only: those of new keys are open.
+COMPACT_FACTS_SQL = f"""
+WITH all_rows AS ({" UNION ALL ".join(map(_compacted_sql, ("event", "word", "hashtag", "domain")))}),
+ranked AS (
+  SELECT *, min(id) OVER key AS kept_id,
+         row_number() OVER (key ORDER BY batch_id DESC, id) AS place
+  FROM all_rows
+  WINDOW key AS (PARTITION BY fact, window_start, event_type, language, content_type, term))
+SELECT fact, (window_start AT TIME ZONE 'UTC')::DATE AS day, kept_id AS id, window_start, window_end,
+       event_type, language, content_type, term, n
+FROM ranked WHERE place = 1"""
+
+
 def _upserted_sql(fact: str, term: str | None) -> str:
     """The fact after an upsert of the topic's counts, without the (open) new ids."""
     if term is None:

@@ -91,4 +91,8 @@ STORED_TABLES = {
     "hashtag_fact": term_fact("hashtag"),
     "domain_fact": term_fact("domain"),
     "blocklist_rows": BLOCKLIST_CSV,
+    "topic_batches": T.StructType([*TOPIC_RECORDS.fields, T.StructField("batch_id", L)]),
+    "fact_changes": _struct(
+        ("batch_id", L), ("fact", S), ("window_start", TS), ("window_end", TS), ("event_type", S),
+        ("language", S), ("content_type", S), ("term", S), ("n", L)),
 }

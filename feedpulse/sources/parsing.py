@@ -18,11 +18,11 @@ def parse_once(df: DataFrame, text: Column, schema: T.StructType, alias: str,
                keep: list[str] | tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus ``alias``: the permissive parse of ``text`` (null when text is null).
 
-    The text must be one JSON value. It is read as the only element of an array, so a second
-    value or anything else after the first makes the whole text malformed.
+    The text must be one JSON value. It is read as the first of two elements of an array, so a
+    second value, a closing bracket or anything else after it makes the whole text malformed.
     """
-    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+    one = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema),
                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = df.select(*keep, F.inline(F.array(F.struct(one.alias("_one")))))
-    value = F.when(F.size("_one") == 1, F.element_at("_one", 1))
+    value = F.when(F.size("_one") == 2, F.element_at("_one", 1))
     return parsed.select(*keep, value.alias(alias))

@@ -7,14 +7,17 @@ same way, so tests and backfills run the very same plan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse import schemas
+from feedpulse import files, schemas
 from feedpulse.sources.parsing import parse_once
 
-# Largest |epoch seconds| that converts to a timestamp without overflow.
-_MAX_EPOCH_SECONDS = 9.0e12
+# Timestamps are 64-bit microseconds. Windows and days around the last one would overflow and
+# fail the job, so the limit is a day less.
+_MAX_EPOCH_SECONDS = float(2**63 // 1_000_000 - 86_400)
 
 
 def read_records(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
@@ -94,7 +97,8 @@ def _string_array_field(v: Column) -> Column:
                   F.variant_get(v, "$", "array<string>"))
 
 
-def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFrame:
+def decode(records: DataFrame, keep=("topic_partition", "msg_offset"),
+           readable: bool = False) -> DataFrame:
     """Decode message values against the fixed schema and derive event time.
 
     A value that is not valid UTF-8, or not a JSON object, decodes to nulls. A
@@ -102,7 +106,8 @@ def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFr
     expected, text where a number is) is null and the rest of the message stands.
     Each field is parsed once into a VARIANT, whose JSON type is checked before
     it is read. ``event_ts`` is the epoch-seconds timestamp at microsecond
-    precision (0.0 is 1970-01-01 and is kept).
+    precision (0.0 is 1970-01-01 and is kept). With ``readable``, a column of that name
+    says whether the value was a JSON object at all.
     """
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
     parsed = parse_once(records, text, schemas.BRONZE_VARIANTS, "_m", keep)
@@ -116,9 +121,32 @@ def decode(records: DataFrame, keep=("topic_partition", "msg_offset")) -> DataFr
         _string_field(F.col("_m.texto")).alias("text"),
         _string_array_field(F.col("_m.langs")).alias("langs"),
         _string_field(F.col("_m.embed_tipo")).alias("embed_type"),
+        *([F.col("_m").isNotNull().alias("readable")] if readable else []),
     )
 
 
+def store_batches(records: DataFrame, path: str, batch: str = "batch_id") -> None:
+    """Store a topic log so that a stream reads the records of each ``batch`` as one micro-batch.
+
+    Every batch becomes one file. The files are dated in the order of their batches, as a file
+    stream takes the oldest first; read them with ``max_files_per_trigger=1``.
+    """
+    (records.withColumn("_batch", F.col(batch)).repartition("_batch")
+     .write.partitionBy("_batch").parquet(path))
+    folders = sorted((int(name.split("=")[1]), folder) for name, folder, _ in files.listed(path)
+                     if name.startswith("_batch="))
+    now = int(time.time() * 1000)
+    for place, (_, folder) in enumerate(folders):
+        for _, file, _ in files.listed(folder):
+            files.set_time(file, now + 1000 * (place - len(folders)))
+
+
+def read_batches_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A log written by ``store_batches`` as a stream, with its ``batch_id``."""
+    return (spark.readStream.schema(schemas.STORED_TABLES["topic_batches"])
+            .option("maxFilesPerTrigger", "1").parquet(f"{path}/*"))
+
+
 def publish_stream(messages_value: DataFrame, checkpoint: str, fmt: str = "text",
                    path: str | None = None, trigger: dict | None = None, **options: str):
     """Start a stream writing ``value`` rows to the topic (``fmt="kafka"``) or to a folder.

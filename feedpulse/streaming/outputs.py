@@ -116,8 +116,11 @@ def start(writer, name: str, checkpoint_dir: str, trigger: dict | None = None) -
 
 
 def start_feed(records: DataFrame, tables: dict[str, BatchTable], checkpoint_dir: str,
-               trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the outputs named in ``tables`` (posts, event, word, hashtag, domain)."""
+               trigger: dict | None = None, own: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start the outputs named in ``tables`` (posts, event, word, hashtag, domain).
+
+    ``own`` holds writers that take the place of the usual ones, by output.
+    """
     use_rocksdb_state(records.sparkSession)
     clean = clean_stream(records)
     writers = {
@@ -127,7 +130,8 @@ def start_feed(records: DataFrame, tables: dict[str, BatchTable], checkpoint_dir
         "hashtag": lambda t: term_fact(clean, "hashtag", t),
         "domain": lambda t: term_fact(clean, "domain", t),
     }
-    return {name: start(writers[name](table), name, checkpoint_dir, trigger)
+    own = own or {}
+    return {name: start(own.get(name) or writers[name](table), name, checkpoint_dir, trigger)
             for name, table in tables.items()}
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("firehose_lines", "bronze_messages", "stored_posts", "event_fact", "word_fact",
-          "hashtag_fact", "domain_fact", "blocklist_rows")
+          "hashtag_fact", "domain_fact", "blocklist_rows", "topic_batches", "fact_changes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -59,6 +59,9 @@ CASES = {
     "dashboard_panels": (reports.dashboard_panels, reports.DASHBOARD_PANELS_SQL),
     "rising_hashtags": (reports.rising_hashtags, reports.RISING_HASHTAGS_SQL),
     "merge_word_counts": (tables.merge_word_counts, tables.MERGE_WORD_COUNTS_SQL),
+    "hashtag_authors": (reports.hashtag_authors, reports.HASHTAG_AUTHORS_SQL),
+    "audit_posts_against_fact": (tables.audit_posts_against_fact,
+                                 tables.AUDIT_POSTS_AGAINST_FACT_SQL),
     "posts_by_day": (tables.posts_by_day, tables.POSTS_BY_DAY_SQL),
     "expire_stored_posts": (tables.expire_stored_posts, tables.EXPIRE_STORED_POSTS_SQL),
     "expire_word_fact": (tables.expire_word_fact, tables.EXPIRE_WORD_FACT_SQL),
