@@ -1,17 +1,18 @@
 """Near-duplicate documents by order MinHash.
 
 A text is the sequence of its five-word runs, each labelled with its occurrence. For each
-of several random orders a sketch keeps the two smallest runs in the order in which the
-text has them, so it agrees for texts that share most runs in the same places: it follows
-edit similarity and not only the common vocabulary. Texts that agree in a band of sketches
-are candidates. They are verified by aligning their runs within the band of shifts that the
-threshold allows: the similarity is the number of aligned runs over that of all runs.
-
-In a bucket every text is first compared with one leader. Buckets that still hold unconnected
-groups get more leaders in every further round, at first the text that shares most buckets with
-texts it isn't connected with: that is the original of many edited copies, which are less like
-each other. It ends when any two texts of a bucket are connected or have been compared. Equal
-texts are one text from the start, however many copies there are.
+of many random orders, the two smallest runs are taken in the order in which the text has them,
+so they agree for texts that share most runs in the same places: this follows edit similarity
+and not only the common vocabulary. Texts that agree in a band of such values are candidates.
+They are verified by aligning their runs within the band of shifts that the threshold allows:
+the similarity is the number of aligned runs over that of all runs.
+
+In a bucket, every text is first compared with one leader, then, if it still holds unconnected
+groups, with the text that shares most buckets with texts it isn't connected with: that is the
+original of many edited copies, which are less like each other. What is left unconnected is
+compared pair by pair, but only where one byte of each value tells that the texts can be similar
+enough. So texts that merely share a passage cost no comparison, however many they are. Equal
+texts are one text from the start.
 """
 
 from __future__ import annotations
@@ -28,30 +29,56 @@ from feedpulse.llm.common import written
 from feedpulse.llm.shingles import mixed, word_runs
 
 _SLICE = 1 << 22
+ORDERS = 128                # random orders, of which one byte each marks a text
 
 
-def sketch(runs: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash for each band, of ``rows`` ordered pairs of smallest runs."""
+def order_values(runs: np.ndarray, orders: int) -> np.ndarray:
+    """One hash for each random order, of its two smallest runs as the text has them."""
     n = len(runs)
     if not n:
         return np.zeros(0, np.uint64)
-    orders = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
-    pairs = np.empty(len(orders), np.uint64)
+    factors = mixed(np.arange(1, orders + 1, dtype=np.uint64)) | np.uint64(1)
+    pairs = np.empty(orders, np.uint64)
     step = max(1, _SLICE // n)
-    for k in range(0, len(orders), step):
-        ranks = runs[None, :] * orders[k:k + step, None]
+    for k in range(0, orders, step):
+        ranks = runs[None, :] * factors[k:k + step, None]
         row = np.arange(len(ranks))
         one = ranks.argmin(1)
         ranks[row, one] = np.iinfo(np.uint64).max
         two = ranks.argmin(1)
         first, second = np.minimum(one, two), np.maximum(one, two)
         pairs[k:k + step] = mixed(mixed(runs[first]) + runs[second])
-    out = np.arange(bands, dtype=np.uint64)
-    for r in range(rows):
-        out = mixed(out + pairs[r::rows])
+    return pairs
+
+
+def banded(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash for each band of ``rows`` values; later values are left out."""
+    out = np.arange(bands if len(values) else 0, dtype=np.uint64)
+    for r in range(rows if len(values) else 0):
+        out = mixed(out + values[r:bands * rows:rows])
     return out
 
 
+def least_agreeing(least: float) -> int:
+    """How many of the values two texts of similarity ``least`` agree in, but for one pair in 3000.
+
+    Both of the two smallest runs have to be shared, hence the square.
+    """
+    agree = least * least
+    return int(ORDERS * agree - 3.4 * (ORDERS * agree * (1 - agree)) ** 0.5)
+
+
+def agreeing(one: str, two: str):
+    """In how many bytes two columns of marks (arrays of 64-bit integers) are the same."""
+    differ = F.lit(0)
+    for k in range(ORDERS // 8):
+        x = F.get(one, F.lit(k)).bitwiseXOR(F.get(two, F.lit(k)))
+        for shift in (4, 2, 1):         # collects the bits of each byte in its lowest one
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+    return ORDERS - differ
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Aligned runs over all runs of two texts; 0 where it is below ``least`` for certain."""
     n, m = len(a), len(b)
@@ -125,10 +152,26 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Known components (key, root) after new links; only the linked components are worked on."""
+    if roots is None:
+        return components(links)
+    at = [roots.select(F.col("key").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
+    between = (links.join(at[0], "a", "left").join(at[1], "b", "left")
+               .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+               .where("a <> b"))
+    moved = components(written(between, "joined")).withColumnRenamed("root", "new")
+    now = roots.join(moved.withColumnRenamed("key", "root"), "root", "left").select(
+        "key", F.coalesce("new", "root").alias("root"))
+    new = moved.join(roots, "key", "left_anti").select("key", F.col("new").alias("root"))
+    return written(now.union(new), "roots")
+
+
 def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
-            least: float = 0.8, bands: int = 20, rows: int = 2) -> DataFrame:
-    """One row per document: its id as ``doc_id`` and ``class_id``, the smallest id among all
-    documents that it is connected with by similar texts.
+            least: float = 0.8, bands: int = 30, rows: int = 3) -> DataFrame:
+    """One row per document: its id as ``doc_id``, ``class_id``, the smallest id among all
+    documents that it is connected with by similar texts, and ``class_links``, the number of
+    similar pairs of different texts found in the class.
 
     ``size`` words make a run and ``least`` is the lowest similarity of a link. Texts that are
     just as similar meet in one of the bands with a probability of 0.9999. Equal texts are
@@ -141,71 +184,82 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     def buckets(batches):
         for batch in batches:
             runs = [word_runs(t.as_py(), size) for t in batch.column(1)]
-            made = [sketch(r, bands, rows) for r in runs]
-            sizes = np.array([len(r) for r in runs], np.int64)
-            owner = np.repeat(np.arange(len(made)), [len(x) for x in made])
+            values = [order_values(r, ORDERS) for r in runs]
+            made = [banded(v, bands, rows) for v in values]
+            marks = [v.astype(np.uint8).view(np.int64) for v in values]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), pa.array(sizes[owner]),
-                 pa.array(np.concatenate([*made, np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["key", "runs", "bucket"])
+                [batch.column(0), pa.array([len(r) for r in runs], pa.int64()),
+                 pa.array([m.view(np.int64) for m in made], pa.list_(pa.int64())),
+                 pa.array(marks, pa.list_(pa.int64()))], names=["key", "runs", "buckets", "marks"])
 
     found = written(keyed.where("text is not null").select("key", "text")
-                    .mapInArrow(buckets, "key binary, runs long, bucket long"), "sketches")
-    shared = (found.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low < high"))
-    members = written(found.join(shared.select("bucket", "low"), "bucket")
-                      .groupBy("bucket", "key").agg(F.min("low").alias("leader"),
-                                                    F.min("runs").alias("runs")), "members")
+                    .mapInArrow(buckets, "key binary, runs long, buckets array<long>, marks array<long>"),
+                    "sketches")
+    placed = found.select("key", "runs", F.explode("buckets").alias("bucket"))
+    shared = (placed.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("high"))
+              .where("leader < high").drop("high"))
+    members = written(placed.join(shared, "bucket").groupBy("bucket", "key")
+                      .agg(F.min("leader").alias("leader"), F.min("runs").alias("runs")), "members")
+    met = members.select("key").distinct()
+    marks = written(found.join(met, "key", "left_semi").groupBy("key")
+                    .agg(F.first("marks").alias("marks")), "marks")
     chosen = (keyed.where("text is not null").groupBy("key")
               .agg(F.min(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("one"))
-              .join(members.select("key").distinct(), "key", "left_semi"))
+              .join(met, "key", "left_semi"))
     texts = written(
         keyed.withColumn("one", F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
-        .join(chosen, ["key", "one"], "left_semi").select("key", "text"), "texts")
-    tried = written(members.where("key > leader").select(F.col("leader").alias("a"),
-                                                         F.col("key").alias("b")).distinct(), "pairs")
-    links = [written(_verified(tried, texts, size, least), "links")]
-    roots = components(links[0])
-    leaders = 1
-    while True:
+        .join(chosen, ["key", "one"], "left_semi").select("key", "text").dropDuplicates(["key"]), "texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return written(_verified(pairs, texts, size, least), "links")
+
+    def still_open() -> DataFrame:
+        """Members of buckets that hold several groups, with the sizes of both."""
         now = (members.select("bucket", "key", "runs").join(roots, "key", "left")
                .withColumn("root", F.coalesce("root", "key")))
         groups = now.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("own"))
-        mixed_buckets = (groups.groupBy("bucket").agg(F.sum("own").alias("all"),
-                                                      F.count(F.lit(1)).alias("groups"))
-                         .where("groups > 1").select("bucket", "all"))
-        members = written(now.join(mixed_buckets, "bucket").join(groups, ["bucket", "root"]), "open")
-        if members.isEmpty():
-            break
-        # A text leads when its place, drawn once for all buckets, is among the first ones.
-        place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30) * F.col("all")
-        reach = members.groupBy("key").agg(F.sum(F.col("all") - F.col("own")).alias("reach"))
-        central = (members.join(reach, "key").groupBy("bucket")
-                   .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("x"))
-                   .select("bucket", "x.key", "x.root", "x.runs"))
-        drawn = members.where((F.col("all") <= leaders) | (place < leaders)) if leaders > 1 else None
-        chosen = central if drawn is None else central.union(
-            drawn.select("bucket", "key", "root", "runs"))
-        chosen = chosen.select("bucket", F.col("key").alias("leader"), F.col("root").alias("led"),
-                               F.col("runs").alias("length"))
-        fits = F.least("runs", "length") >= least * F.greatest("runs", "length") - 1e-9
-        pairs = written(members.join(chosen, "bucket").where((F.col("root") != F.col("led")) & fits)
-                        .select(F.least("leader", "key").alias("a"),
-                                F.greatest("leader", "key").alias("b"))
-                        .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        links.append(written(_verified(pairs, texts, size, least), "links"))
-        if not links[-1].isEmpty():
-            roots = written(components(reduce(DataFrame.union, links)), "roots")
-        if members.agg(F.max("all")).first()[0] <= leaders:
-            break
-        tried = tried.union(pairs)
-        leaders *= 8
-    placed = (keyed.select("doc_id", "key").join(roots, "key", "left")
-              .select("doc_id", F.coalesce("root", "key").alias("root")))
-    lowest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(lowest, "root", "left").select(
+        several = (groups.groupBy("bucket").agg(F.sum("own").alias("all"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").drop("n"))
+        return written(now.join(several, "bucket").join(groups, ["bucket", "root"]), "open")
+
+    def fits(one: str, two: str):
+        return F.least(one, two) >= least * F.greatest(one, two) - 1e-9
+
+    tried = written(members.where("key > leader").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+                    .distinct(), "pairs")
+    links = [verified(tried)]
+    roots = _joined(None, links[0])
+    members = still_open()
+    reach = members.groupBy("key").agg(F.sum(F.col("all") - F.col("own")).alias("reach"))
+    central = (members.join(reach, "key").groupBy("bucket")
+               .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("x"))
+               .select("bucket", F.col("x.key").alias("leader"), F.col("x.root").alias("led"),
+                       F.col("x.runs").alias("length")))
+    pairs = written(members.join(central, "bucket").where((F.col("root") != F.col("led"))
+                                                          & fits("runs", "length"))
+                    .select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b"))
+                    .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    links.append(verified(pairs))
+    roots = _joined(roots, links[1])
+    members = still_open().select("bucket", "key", "root", "runs").join(marks, "key")
+    other = members.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("key", "root", "runs", "marks")])
+    rest = (members.join(other, "bucket").where(
+                (F.col("key") < F.col("key_b")) & (F.col("root") != F.col("root_b"))
+                & fits("runs", "runs_b") & (agreeing("marks", "marks_b") >= least_agreeing(least)))
+            .select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+            .join(tried.union(pairs), ["a", "b"], "left_anti"))
+    links.append(verified(written(rest, "pairs")))
+    roots = _joined(roots, links[2])
+
+    counts = (reduce(DataFrame.union, links).join(roots.withColumnRenamed("key", "a"), "a")
+              .groupBy("root").agg(F.count(F.lit(1)).alias("class_links")))
+    classed = (keyed.select("doc_id", "key").join(roots, "key", "left")
+               .select("doc_id", F.coalesce("root", "key").alias("root")))
+    lowest = (classed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+              .join(counts, "root", "left"))
+    return classed.join(lowest, "root", "left").select(
         "doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-        .alias("class_id"))
+        .alias("class_id"), F.coalesce("class_links", F.lit(0)).cast("long").alias("class_links"))
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
