@@ -7,8 +7,8 @@ and not only the common vocabulary. Texts that agree in a band of such values ar
 They are verified by aligning their runs within the band of shifts that the threshold allows:
 the similarity is the number of aligned runs over that of all runs.
 
-In a bucket, every text is first compared with one leader, then, if it still holds unconnected
-groups, with the text that shares most buckets with texts it isn't connected with: that is the
+Every text is first compared with the leader of a bucket. In a bucket that still holds unconnected
+groups, all are then compared with the text that shares most buckets with texts it isn't connected with: that is the
 original of many edited copies, which are less like each other. What is left unconnected is
 compared pair by pair, but only where one byte of each value tells that the texts can be similar
 enough. So texts that merely share a passage cost no comparison, however many they are. Equal
@@ -152,10 +152,22 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+def climbed(links: DataFrame) -> DataFrame:
+    """Components (key, root) of links in which every text b has one a, which is smaller.
+
+    Every round takes each text as far up again as it already is.
+    """
+    roots = links.select(F.col("b").alias("key"), F.col("a").alias("root"))
+    while True:
+        ahead = roots.select(F.col("key").alias("root"), F.col("root").alias("further"))
+        if roots.join(ahead, "root", "left_semi").isEmpty():
+            return roots
+        roots = written(roots.join(ahead, "root", "left")
+                        .select("key", F.coalesce("further", "root").alias("root")), "roots")
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Known components (key, root) after new links; only the linked components are worked on."""
-    if roots is None:
-        return components(links)
     at = [roots.select(F.col("key").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
     between = (links.join(at[0], "a", "left").join(at[1], "b", "left")
                .select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
@@ -225,10 +237,12 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     def fits(one: str, two: str):
         return F.least(one, two) >= least * F.greatest(one, two) - 1e-9
 
-    tried = written(members.where("key > leader").select(F.col("leader").alias("a"), F.col("key").alias("b"))
-                    .distinct(), "pairs")
+    # Of the leaders of its buckets, a text is compared with the one that it meets most often.
+    first = (members.where("key > leader").groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.min(F.struct(-F.col("n"), "leader")).alias("most")))
+    tried = written(first.select(F.col("most.leader").alias("a"), F.col("key").alias("b")), "pairs")
     links = [verified(tried)]
-    roots = _joined(None, links[0])
+    roots = climbed(links[0])
     members = still_open()
     reach = members.groupBy("key").agg(F.sum(F.col("all") - F.col("own")).alias("reach"))
     central = (members.join(reach, "key").groupBy("bucket")
