@@ -248,10 +248,13 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     central = (members.join(reach, "key").groupBy("bucket")
                .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("x"))
                .select("bucket", F.col("x.key").alias("leader"), F.col("x.root").alias("led"),
-                       F.col("x.runs").alias("length")))
-    pairs = written(members.join(central, "bucket").where((F.col("root") != F.col("led"))
-                                                          & fits("runs", "length"))
-                    .select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b"))
+                       F.col("x.runs").alias("length"), F.col("x.reach").alias("reach")))
+    # One pair a text: with the original, if its buckets have several such texts.
+    second = (members.join(central, "bucket").where((F.col("root") != F.col("led"))
+                                                    & fits("runs", "length"))
+              .groupBy("key").agg(F.max(F.struct("reach", "leader")).alias("x")))
+    pairs = written(second.select(F.least("x.leader", "key").alias("a"),
+                                  F.greatest("x.leader", "key").alias("b"))
                     .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     links.append(verified(pairs))
     roots = _joined(roots, links[1])
