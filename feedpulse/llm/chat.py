@@ -13,6 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedpulse.llm.common import without
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
@@ -44,8 +47,12 @@ def _layouts() -> dict[tuple[str, ...], str]:
             "WHEN 'gpt' THEN 'assistant' ELSE coalesce(m.`from`, '') END AS role, "
             "coalesce(m.value, '') AS text))",
         ("input", "instruction", "output"):
-            _pair("r.instruction || '\\n\\n' || r.input", "r.output"),
+            _pair("r.instruction || if(r.input = '', '', '\\n\\n' || r.input)", "r.output"),
     }
+    # A system text beside a list of turns is its first turn.
+    for paths, turns in [(p, t) for p, t in found.items() if "[]" in p[0]]:
+        found[(*paths, "system")] = \
+            f"concat(array(struct('system' AS role, r.system AS text)), {turns})"
     for first, second in (("prompt", "completion"), ("prompt", "response"),
                           ("instruction", "output"), ("instruction", "response"),
                           ("question", "answer"), ("input", "output")):
@@ -65,20 +72,37 @@ def _paths() -> Column:
     return F.sort_array(F.array_compact(F.array(*paths)))
 
 
+def _typed(records: DataFrame, record: str) -> Column:
+    """The fields of ``RECORD`` in a column of JSON text or of structs; missing ones are null."""
+    kind = records.schema[record].dataType
+    if not isinstance(kind, T.StructType):
+        # Spark's parser takes 20 million characters a string unless it is told otherwise.
+        return F.from_json(record, RECORD, {"maxStringLen": str(2**31 - 1)})
+    fields = []
+    for field in T.StructType.fromDDL(RECORD):
+        value = F.col(record)[field.name] if field.name in kind.names else F.lit(None)
+        if field.name in _LISTS and field.name in kind.names:
+            names = _LISTS[field.name]
+            value = F.transform(value, lambda m: F.struct(*[m[n].alias(n) for n in names]))
+        fields.append(value.cast(field.dataType).alias(field.name))
+    return F.when(F.col(record).isNotNull(), F.struct(*fields))
+
+
 def turns(records: DataFrame, record: str = "record") -> DataFrame:
     """``records`` with ``fingerprint`` and ``turns`` (array of role and text).
 
-    ``record`` holds JSON objects. A record of an unknown layout, a null one and text that is no
-    JSON object have null turns.
+    ``record`` holds JSON objects, or structs with such fields. A record of an unknown layout, a
+    null one and text that is no JSON object have null turns. Texts may have any length.
+    Columns with the names of the new ones are replaced.
     """
-    out = (records.withColumn("r", F.from_json(record, RECORD))
-           .withColumn("fingerprint", F.xxhash64(_paths())))
-    choice = None
+    own = F.struct(*without(records, ["fingerprint", "turns"]).columns).alias("own")
+    out = records.select(own, _typed(records, record).alias("r"))
+    fingerprint, choice = F.xxhash64(_paths()), None
     for paths, expression in LAYOUTS.items():
-        known = F.col("fingerprint") == F.xxhash64(F.array(*map(F.lit, sorted(paths))))
+        known = fingerprint == F.xxhash64(F.array(*map(F.lit, sorted(paths))))
         made = F.expr(expression)
         choice = F.when(known, made) if choice is None else choice.when(known, made)
-    return out.withColumn("turns", choice).drop("r")
+    return out.select("own.*", fingerprint.alias("fingerprint"), choice.alias("turns"))
 
 
 def escaped(text: Column) -> Column:
@@ -132,14 +156,14 @@ def trained_text(segments: Column) -> Column:
 
 def records_of_turns(rows: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
                      role: str = "role", text: str = "text") -> DataFrame:
-    """Stored turns as one ``messages`` record per conversation: ``conv_id`` and ``record``.
+    """Stored turns as one record with ``messages`` per conversation: ``conv_id`` and ``record``.
 
     Turns are ordered by their number, then by role and text; those without a number come
     last. Null roles and texts are empty. Repeated rows are turns of their own.
     """
-    said = F.struct(F.col(turn).isNull().alias("last"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-                    F.coalesce(text, F.lit("")).alias("content"))
+    said = F.struct(F.col(turn).isNull().alias("last"), F.col(turn).alias("turn"),
+                    F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("content"))
     messages = F.transform(F.sort_array(F.collect_list(said)),
                            lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content")))
     return (rows.groupBy(F.col(conv_id).alias("conv_id")).agg(messages.alias("messages"))
-            .select("conv_id", F.to_json(F.struct("messages")).alias("record")))
+            .select("conv_id", F.struct("messages").alias("record")))
