@@ -17,15 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+def stored(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` written to a new folder under the shared checkpoint folder and read back, and that
+    folder, for a caller that deletes it once nothing reads it.
 
     Cuts the lineage at files that every executor can read again, and gives the
     optimizer the true size of what follows.
     """
     path = fresh_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as by ``stored``, to stay."""
+    return stored(df, label)[0]
 
 
 def without(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.llm.common import add_columns, written
+from feedpulse.files import delete_folder
+from feedpulse.llm.common import add_columns, stored, written
 from feedpulse.llm.shingles import mixed, span_hashes
 from feedpulse.llm.suffix_order import suffix_order
 
@@ -32,6 +33,7 @@ PART = 1 << 20            # windows of one text handled at once
 SYMBOL = 16               # bytes in a symbol of the suffix array
 SORTED_BLOCKS = 10_000    # different blocks of one anchor that are sorted together
 PIECES = (32, 1)          # windows in a piece of a block whose anchor has more of them
+WIDEST = 1 << 16          # windows in a block, so that its place fits into one number
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()),
                                   T.StructField("end", T.LongType())]))
@@ -216,10 +218,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A byte of the UTF-8 text is removed if it lies in a string of ``length`` bytes that also
     starts anywhere else in the table. All copies go, the first one too; what is left may
     begin or end inside a character. With ``as_text``, ``kept`` is a string without such
-    broken characters. Anchors with more than ``sorted_blocks`` different blocks are split over
+    broken characters. ``length`` is from 32 to 65,567. Anchors with more than ``sorted_blocks`` different blocks are split over
     tasks; results don't depend on it. Null texts count as empty. Repeated rows are copies of
     each other. Columns with the names of the new ones are replaced.
     """
+    if not GRAM <= length < WIDEST + GRAM:
+        raise ValueError(f"length must be from {GRAM} to {WIDEST + GRAM - 1}, not {length}")
     body = F.coalesce(F.col(text), F.lit(""))
     ref = F.xxhash64(F.col(doc_id), F.col(text), F.md5(body))
     long = docs.where(F.octet_length(text) >= length).select(ref.alias("ref"),
@@ -237,18 +241,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 columns.append((first, last, anchor, key.view(np.int64), whole.view(np.int64)))
             if columns:
                 first, last, anchor, key, whole = map(np.concatenate, zip(*columns))
-                place = (first << 16) | ((last - first) << 8) | (anchor - first)
+                place = (first << 32) | ((last - first) << 16) | (anchor - first)
                 yield pa.RecordBatch.from_arrays([pa.array(refs, pa.int64()), pa.array(key),
                                                   pa.array(whole), pa.array(place)],
                                                  names=["ref", "key", "block", "place"])
 
-    cuts = written(long.mapInArrow(cut, "ref long, key long, block long, place long"), "blocks")
+    every, folder = stored(long.mapInArrow(cut, "ref long, key long, block long, place long"),
+                           "blocks")
+    # Most anchors occur once. Counting them alone shuffles little, and only the blocks of the
+    # others are kept.
+    often = every.groupBy("key").count().where("count > 1").select("key")
+    cuts = written(every.join(often, "key", "left_semi"), "shared-blocks")
+    delete_folder(folder)
     # Counts are combined in every task first, and joins can split a common anchor.
     kinds = cuts.groupBy("key", "block").agg(
         F.count(F.lit(1)).alias("copies"), F.min("ref").alias("ref"),
         F.min_by("place", F.struct("ref", "place")).alias("place"))
-    anchors = (kinds.groupBy("key").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"))
-               .where("all > 1"))
+    anchors = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"))
     met = written(kinds.join(anchors, "key"), "kinds")
     # Blocks whose anchor has one kind of block only are repeated as a whole.
     crowded = F.col("kinds") > sorted_blocks
@@ -263,8 +272,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             for r, value, own in zip(*[c.to_pylist() for c in batch.columns]):
                 data = value.encode("utf-8", "replace")
                 for e in own:
-                    at, wide = e["place"] >> 16, (e["place"] >> 8) & 255
-                    rows.append((e["key"], data[at:at + wide + length], e["place"] & 255,
+                    at, wide = e["place"] >> 32, (e["place"] >> 16) & (WIDEST - 1)
+                    rows.append((e["key"], data[at:at + wide + length], e["place"] & (WIDEST - 1),
                                  e["copies"], r, at, e["crowded"]))
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.bool_()]
@@ -281,7 +290,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         texts = written(texts, "edges")
         partly = [_sort_edges(texts.where("not crowded"), length),
                   *_split_edges(texts.where("crowded"), length, sorted_blocks)]
-    first, more = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    first = F.shiftright("place", 32)
+    more = F.shiftright("place", 16).bitwiseAND(F.lit(WIDEST - 1))
     again = met.where("copies > 1").select("key", "block")
     whole = cuts.join(again, ["key", "block"]).select("ref", first.alias("first"),
                                                       (first + more).alias("last"))
