@@ -22,6 +22,9 @@ MAGIC = b"\x1f\x8b\x08"
 _EMPTY = zlib.compressobj(1, zlib.DEFLATED, 31).flush()
 # Spark's text source carries the bytes: it splits ranges at this mark, which is put back.
 _MARK = "\b\0"
+# Hadoop asks only the codec whose ending sorts last before the file's name, read backwards. This
+# one, which no file has, comes right after .gz: such files are read as they are, and in splits.
+_HIDES_GZ = ".\x01.gz"
 _ID = "urn:page:"
 
 
@@ -118,7 +121,12 @@ class Scanner:
                 if not self._member():
                     return done
                 piece = bytes(self.raw)
-            self.out.append(self.unpacker.decompress(piece))
+            try:
+                self.out.append(self.unpacker.decompress(piece))
+            except zlib.error:          # damaged or cut off: go on at the next member
+                del self.raw[:len(MAGIC)]
+                self.unpacker = None
+                continue
             if not self.unpacker.eof:
                 return done
             done.append(b"".join(self.out))
@@ -126,6 +134,11 @@ class Scanner:
             self.raw, self.unpacker = bytearray(piece), None
 
 
+def _length(value: str | None) -> int | None:
+    """A length in a header; null if there is none or it isn't a number."""
+    return int(value) if value and value.strip().isdecimal() else None
+
+
 def parsed(data: bytes) -> tuple:
     """Type, id, URL, digest, target, size and payload of an unpacked record."""
     head, _, rest = data.partition(b"\r\n\r\n")
@@ -133,12 +146,13 @@ def parsed(data: bytes) -> tuple:
     for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
         name, _, value = line.partition(":")
         fields[name.strip().lower()] = value.strip()
-    block = rest[:int(fields.get("content-length") or 0)]
+    block = rest[:_length(fields.get("content-length"))]
     http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
     size = len(payload)
     for line in http.split(b"\r\n"):
         if line.lower().startswith(b"content-length:"):
-            size = int(line.split(b":")[1])
+            told = _length(line.split(b":")[1].decode("latin-1"))
+            size = size if told is None else told
     kind = fields.get("warc-type")
     return (kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
             fields.get("warc-payload-digest"), fields.get("warc-refers-to"), size,
@@ -186,13 +200,16 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """All records of the gzip-compressed archives under ``path``.
 
     Columns: ``record_type``, ``record_id``, ``url``, ``digest``, ``refers_to``,
-    ``payload_bytes`` and ``payload`` (null for revisits). Archives whose names end in .gz are
-    read by one task each, as Spark takes them for files that can't be split. Bytes that belong
-    to no record are skipped.
+    ``payload_bytes`` and ``payload`` (null for revisits). Bytes that belong to no record are
+    skipped, and so is a damaged or cut record: the next one is read again. A record whose length
+    isn't a number has all that follows its header.
     """
     lines = (spark.read.option("lineSep", _MARK)
              .option("io.compression.codecs", "org.apache.hadoop.io.compress.PassthroughCodec")
-             .option("io.compress.passthrough.extension", ".gz").text(path)
+             .option("io.compress.passthrough.extension", _HIDES_GZ)
+             # The same setting as the Hadoop client that comes with Spark names it.
+             .option("org.apache.hadoop.shaded.io.compress.passthrough.extension", _HIDES_GZ)
+             .text(path)
              .select(F.col("value").cast("binary"), "_metadata.file_path",
                      "_metadata.file_block_start"))
 
