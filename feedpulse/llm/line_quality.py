@@ -22,7 +22,7 @@ from feedpulse.llm.shingles import run_hashes, span_hashes, word_bounds
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8
 
-_KINDS = np.zeros((6, 256), np.int32)
+_KINDS = np.zeros((6, 256), np.uint8)
 _KINDS[0, 65:91] = 1                                  # capital letters
 _KINDS[1, 97:123] = _KINDS[1, 192:] = 1               # other letters, by their first byte
 _KINDS[2, 48:58] = 1                                  # digits
@@ -64,8 +64,10 @@ def describe(text: str | None) -> Lines:
                               return_inverse=True)
     copied = same[seen] != np.arange(len(own))
     n = np.diff(np.append(first, len(words)))
-    totals = np.concatenate([np.zeros((6, 1), np.int64), np.cumsum(_KINDS[:, data], 1)], 1)
-    per_line = (totals[:, end] - totals[:, begin]).astype(np.float32)
+    per_line = np.empty((len(_KINDS), len(own)), np.float32)
+    for k, kind in enumerate(_KINDS):       # one at a time, as texts can be very long
+        total = np.concatenate([[0], np.cumsum(kind[data], dtype=np.int64)])
+        per_line[k] = total[end] - total[begin]
     size = np.maximum(end - begin, 1)
     stutter = np.add.reduceat(np.concatenate([[0], words[1:] == words[:-1]]), first) / n
     echoed = np.add.reduceat(repeated.astype(np.float32), first) / n
@@ -79,11 +81,13 @@ def describe(text: str | None) -> Lines:
         echoed > 0.5, size > 12 * n, size < 4 * n], 1).astype(np.float32)
     chars = int(((data & 0xC0) != 0x80).sum() - (data == 32).sum()
                 - ((data >= 9) & (data <= 13)).sum())
-    return Lines((len(words), chars, int(totals[3, -1]), int(copied.sum()), int(repeated.sum())),
+    symbols = int(np.isin(data, list(SYMBOLS)).sum())
+    return Lines((len(words), chars, symbols, int(copied.sum()), int(repeated.sum())),
                  features, n)
 
 
 WIDTH = 17
+PIECE = 64                  # lines of a sequence in training
 
 
 @dataclass
@@ -112,14 +116,32 @@ class LineModel:
         return np.array(out[::-1] if scores else [], bool)
 
 
+def spliced(good: list[np.ndarray], bad: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sequences with both labels: each good document between the halves of a bad one, as an
+    article stands between a menu and a footer, and then right before or after one."""
+    out = []
+    for i in range(max(len(good), len(bad)) if good and bad else 0):
+        g, b = good[i % len(good)], bad[i % len(bad)]
+        half = (len(b) // 2, 0, len(b))[i % 3]
+        out.append((np.concatenate([b[:half], g, b[half:]]),
+                    np.repeat([0, 1, 0], [half, len(g), len(b) - half])))
+    return out
+
+
 def train(texts: list[Lines], good: np.ndarray, steps: int = 150, rate: float = 0.1,
           penalty: float = 1e-3) -> LineModel:
-    """Maximize the likelihood of labels by gradient steps with the forward-backward sums.
+    """Maximize the likelihood of line labels by gradient steps with the forward-backward sums.
 
     Lines take the label of their document: whatever is usual in good documents stays content
-    though it also occurs in bad ones. Without documents every line is content.
+    though it also occurs in bad ones. Where labels change within a text is learnt from good and
+    bad documents put together. Sequences are cut into pieces of ``PIECE`` lines, so memory
+    follows the number of lines and not the longest text. Without documents every line is content.
     """
-    known = [(t.features, g) for t, g in zip(texts, good) if len(t.features)]
+    sides = [[t.features for t, g in zip(texts, good) if len(t.features) and bool(g) == side]
+             for side in (False, True)]
+    known = [(f, np.full(len(f), int(side))) for side in (False, True) for f in sides[side]]
+    known += spliced(sides[True], sides[False])
+    known = [(f[k:k + PIECE], y[k:k + PIECE]) for f, y in known for k in range(0, len(f), PIECE)]
     emit, step = np.zeros(WIDTH), np.zeros((2, 2))
     if not known:
         emit[0] = 1
@@ -127,10 +149,12 @@ def train(texts: list[Lines], good: np.ndarray, steps: int = 150, rate: float =
     known.sort(key=lambda x: -len(x[0]))
     longest = len(known[0][0])
     x = np.zeros((len(known), longest, WIDTH), np.float32)
+    y = np.zeros((len(known), longest), int)
     live = np.zeros((len(known), longest), bool)
-    for i, (f, _) in enumerate(known):
-        x[i, :len(f)], live[i, :len(f)] = f, True
-    y = np.array([g for _, g in known], int)
+    for i, (f, labels) in enumerate(known):
+        x[i, :len(f)], y[i, :len(f)], live[i, :len(f)] = f, labels, True
+    both = live[:, 1:]
+    real = np.bincount((2 * y[:, :-1] + y[:, 1:])[both], minlength=4).reshape(2, 2)
     count = live.sum(0)
     total = live.sum()
     mean = [np.zeros(WIDTH), np.zeros((2, 2))]
@@ -149,14 +173,12 @@ def train(texts: list[Lines], good: np.ndarray, steps: int = 150, rate: float =
                 step + (score[:m, k + 1] + behind[:m, k + 1])[:, None, :], axis=2)
         norm = np.logaddexp.reduce(ahead[:, 0] + behind[:, 0], axis=1)
         share = np.exp(ahead + behind - norm[:, None, None])[..., 1] * live
-        slope = [np.einsum("ij,ijk->k", y[:, None] * live - share, x) / total - penalty * emit,
+        slope = [np.einsum("ij,ijk->k", y - share, x) / total - penalty * emit,
                  -penalty * step]
         if longest > 1:
             pair = np.exp(np.minimum(0, ahead[:, :-1, :, None] + step
                                      + (score + behind)[:, 1:, None, :]
-                                     - norm[:, None, None, None])) * live[:, 1:, None, None]
-            moves = live[:, 1:].sum(1)
-            real = np.diag([moves[y == 0].sum(), moves[y == 1].sum()])
+                                     - norm[:, None, None, None])) * both[..., None, None]
             slope[1] = slope[1] + (real - pair.sum((0, 1))) / total
         for i, weights in enumerate((emit, step)):
             mean[i] = 0.9 * mean[i] + 0.1 * slope[i]
