@@ -214,7 +214,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
                       .agg(F.min("leader").alias("leader"), F.min("runs").alias("runs")), "members")
     met = members.select("key").distinct()
     marks = written(found.join(met, "key", "left_semi").groupBy("key")
-                    .agg(F.first("marks").alias("marks")), "marks")
+                    .agg(F.first("marks").alias("marks"), F.first("buckets").alias("buckets")), "marks")
     chosen = (keyed.where("text is not null").groupBy("key")
               .agg(F.min(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("one"))
               .join(met, "key", "left_semi"))
@@ -256,11 +256,15 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     links.append(verified(pairs))
     roots = _joined(roots, links[1])
     members = still_open().select("bucket", "key", "root", "runs").join(marks, "key")
-    other = members.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("key", "root", "runs", "marks")])
+    carried = ("key", "root", "runs", "marks", "buckets")
+    other = members.select("bucket", *[F.col(c).alias(f"{c}_b") for c in carried])
+    # A pair that meets in several buckets is taken from the lowest of them only.
+    lowest_shared = F.array_min(F.array_intersect("buckets", "buckets_b"))
     rest = (members.join(other, "bucket").where(
                 (F.col("key") < F.col("key_b")) & (F.col("root") != F.col("root_b"))
-                & fits("runs", "runs_b") & (agreeing("marks", "marks_b") >= least_agreeing(least)))
-            .select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+                & fits("runs", "runs_b") & (agreeing("marks", "marks_b") >= least_agreeing(least))
+                & (F.col("bucket") == lowest_shared))
+            .select(F.col("key").alias("a"), F.col("key_b").alias("b"))
             .join(tried.union(pairs), ["a", "b"], "left_anti"))
     links.append(verified(written(rest, "pairs")))
     roots = _joined(roots, links[2])
