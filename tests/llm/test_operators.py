@@ -167,6 +167,33 @@ def test_class_model_beats_single_words(spark):
     assert {r["n_tokens"] for r in rows if r["doc_id"] in (200, 201, 202)} == {1}
 
 
+def test_rare_words_choose_their_class_by_their_neighbours(spark):
+    # Made-up words: both kinds take turns, and their endings tell nothing. Half of all tokens are
+    # rare words.
+    def pick(kind):
+        return f"{kind}{random.choice([random.randrange(50), random.randrange(50, 1500)])}xx"
+    texts = [" ".join(w for _ in range(30) for w in (pick("a"), pick("b"))) for _ in range(500)] + ODD
+    docs = frame(spark, texts)
+    found = []
+    for frequent in (1_000_000, 110):               # the words beyond are joined
+        model, words = class_ngrams.fit(docs.where("doc_id % 5 > 0"), frequent=frequent, single=100)
+        found.append({r["doc_id"]: r for r in class_ngrams.score(docs, model, words).collect()})
+        new = [found[-1][i] for i in range(0, 500, 5)]
+        gain = sum(r["score"] - r["base_score"] for r in new) / sum(r["n_tokens"] for r in new)
+        assert gain > 0.25                          # log10(2) at best
+    for i, r in found[0].items():
+        assert r["n_known"] == found[1][i]["n_known"]
+        assert r["score"] == pytest.approx(found[1][i]["score"])
+    counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in [*(t or "").split(), ""])
+    total, kinds = sum(counts.values()), len(counts)
+    for i, t in enumerate(texts):
+        all_words = [*(t or "").split(), ""]
+        base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in all_words)
+        for one in found:
+            assert one[i]["base_score"] == pytest.approx(base)
+            assert one[i]["n_known"] == sum(counts[w] > 0 for w in all_words)
+
+
 def test_line_labels_keep_prose():
     good = [". ".join(prose(9) for _ in range(8)) + "." for _ in range(80)]
     bad = ["\n".join(" | ".join(prose(6).split()) for _ in range(8)) for _ in range(80)]
