@@ -7,12 +7,15 @@ and not only the common vocabulary. Texts that agree in a band of such values ar
 They are verified by aligning their runs within the band of shifts that the threshold allows:
 the similarity is the number of aligned runs over that of all runs.
 
-Every text is first compared with the leader of a bucket. In a bucket that still holds unconnected
-groups, all are then compared with the text that shares most buckets with texts it isn't connected with: that is the
-original of many edited copies, which are less like each other. What is left unconnected is
-compared pair by pair, but only where one byte of each value tells that the texts can be similar
-enough. So texts that merely share a passage cost no comparison, however many they are. Equal
-texts are one text from the start.
+Every text is first compared with the leader of a bucket, the text that shares most buckets with
+others: that is the original of many edited copies. In a bucket that still holds unconnected
+groups, the text that shares most buckets with texts it isn't connected with then leads, and the
+others are compared with such a leader. What is left unconnected is
+compared only where two texts share one of their rarest runs. Similar texts always do, as no more
+than a fifth of their runs can differ. Copies that are too far from their original share the common
+runs with all other copies, but their rarest ones are their own edits. So neither they nor texts
+that merely share a passage cost many comparisons, however many they are. Equal texts are one
+text from the start.
 """
 
 from __future__ import annotations
@@ -28,8 +31,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm.common import written
 from feedpulse.llm.shingles import mixed, word_runs
 
-_SLICE = 1 << 22
-ORDERS = 128                # random orders, of which one byte each marks a text
+_SLICE = 1 << 20
 
 
 def order_values(runs: np.ndarray, orders: int) -> np.ndarray:
@@ -59,26 +61,6 @@ def banded(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out
 
 
-def least_agreeing(least: float) -> int:
-    """How many of the values two texts of similarity ``least`` agree in, but for one pair in 3000.
-
-    Both of the two smallest runs have to be shared, hence the square.
-    """
-    agree = least * least
-    return int(ORDERS * agree - 3.4 * (ORDERS * agree * (1 - agree)) ** 0.5)
-
-
-def agreeing(one: str, two: str):
-    """In how many bytes two columns of marks (arrays of 64-bit integers) are the same."""
-    differ = F.lit(0)
-    for k in range(ORDERS // 8):
-        x = F.get(one, F.lit(k)).bitwiseXOR(F.get(two, F.lit(k)))
-        for shift in (4, 2, 1):         # collects the bits of each byte in its lowest one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return ORDERS - differ
-
-
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Aligned runs over all runs of two texts; 0 where it is below ``least`` for certain."""
     n, m = len(a), len(b)
@@ -125,6 +107,47 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, least: float) -> Da
     return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
 
 
+def _sharing_rare_runs(open_texts: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """Pairs (a, b) of texts (key, root) with different roots that can be similar enough.
+
+    The runs of all texts are put in one order, the rarest first. If the first run that two texts
+    share has place i in one of n runs, they share n - i at most. That must reach the number
+    that the threshold asks of their lengths, which leaves only the first runs of each text.
+    """
+    def runs(batches):
+        for batch in batches:
+            found = [word_runs(t.as_py(), size).view(np.int64) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
+                                              pa.array(found, pa.list_(pa.int64()))],
+                                             names=["key", "root", "runs"])
+
+    listed = written(open_texts.join(texts, "key").select("key", "root", "text")
+                     .mapInArrow(runs, "key binary, root binary, runs array<long>"), "runs")
+    each = listed.select("key", F.explode("runs").alias("run"))
+    common = each.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Runs that only one text has come first. They match nothing, but they take places.
+    ordered = (each.join(common, "run").groupBy("key")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("common"))
+               .join(listed.select("key", "root", F.size("runs").alias("length")), "key")
+               .withColumn("own", F.col("length") - F.size("common")))
+    placed = ordered.select("key", "root", "length", "own", F.posexplode(F.slice(
+        "common", F.lit(1), F.greatest(F.lit(0), F.floor((1 - least) * F.col("length") + 1e-9).cast("int")
+                                       + 1 - F.col("own")))).alias("at", "item"))
+    # The longest text that a match at this place can still be similar to.
+    longest = (F.col("length") - F.col("own") - F.col("at")) * ((1 + least) / least) - F.col("length") + 1e-6
+    placed = written(placed.select("key", "root", "length", F.col("item.run").alias("run"),
+                                   longest.alias("longest")), "rare")
+    shortest = placed.groupBy("run").agg(F.min("length").alias("shortest"))
+    placed = placed.join(shortest, "run").where("longest >= shortest").drop("shortest")
+    several = (placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low < high").select("run"))
+    placed = written(placed.join(several, "run"), "rare")
+    other = placed.select("run", *[F.col(c).alias(f"{c}_b") for c in ("key", "root", "length", "longest")])
+    return (placed.join(other, "run").where("key < key_b and root <> root_b and length <= longest_b "
+                                            "and length_b <= longest")
+            .select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest key that each linked key is connected with: rows (key, root).
 
@@ -153,7 +176,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def climbed(links: DataFrame) -> DataFrame:
-    """Components (key, root) of links in which every text b has one a, which is smaller.
+    """Components (key, root) of links in which every text b has one a, and no chain of them is a circle.
 
     Every round takes each text as far up again as it already is.
     """
@@ -195,26 +218,23 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
 
     def buckets(batches):
         for batch in batches:
-            runs = [word_runs(t.as_py(), size) for t in batch.column(1)]
-            values = [order_values(r, ORDERS) for r in runs]
-            made = [banded(v, bands, rows) for v in values]
-            marks = [v.astype(np.uint8).view(np.int64) for v in values]
+            lengths, made = [], []
+            for text in batch.column(1):
+                runs = word_runs(text.as_py(), size)
+                lengths.append(len(runs))
+                made.append(banded(order_values(runs, bands * rows), bands, rows).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(r) for r in runs], pa.int64()),
-                 pa.array([m.view(np.int64) for m in made], pa.list_(pa.int64())),
-                 pa.array(marks, pa.list_(pa.int64()))], names=["key", "runs", "buckets", "marks"])
+                [batch.column(0), pa.array(lengths, pa.int64()), pa.array(made, pa.list_(pa.int64()))],
+                names=["key", "runs", "buckets"])
 
     found = written(keyed.where("text is not null").select("key", "text")
-                    .mapInArrow(buckets, "key binary, runs long, buckets array<long>, marks array<long>"),
-                    "sketches")
+                    .mapInArrow(buckets, "key binary, runs long, buckets array<long>"), "sketches")
     placed = found.select("key", "runs", F.explode("buckets").alias("bucket"))
-    shared = (placed.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("high"))
-              .where("leader < high").drop("high"))
+    shared = (placed.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+              .where("low < high").select("bucket"))
     members = written(placed.join(shared, "bucket").groupBy("bucket", "key")
-                      .agg(F.min("leader").alias("leader"), F.min("runs").alias("runs")), "members")
+                      .agg(F.min("runs").alias("runs")), "members")
     met = members.select("key").distinct()
-    marks = written(found.join(met, "key", "left_semi").groupBy("key")
-                    .agg(F.first("marks").alias("marks")), "marks")
     chosen = (keyed.where("text is not null").groupBy("key")
               .agg(F.min(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("one"))
               .join(met, "key", "left_semi"))
@@ -238,29 +258,31 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
         return F.least(one, two) >= least * F.greatest(one, two) - 1e-9
 
     # Of the leaders of its buckets, a text is compared with the one that it meets most often.
-    first = (members.where("key > leader").groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("key").agg(F.min(F.struct(-F.col("n"), "leader")).alias("most")))
-    tried = written(first.select(F.col("most.leader").alias("a"), F.col("key").alias("b")), "pairs")
+    crowds = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    crowds = members.join(crowds, "bucket").groupBy("key").agg(F.sum("n").alias("crowd"))
+    leaders = (members.join(crowds, "key").groupBy("bucket")
+               .agg(F.max(F.struct("crowd", "key")).alias("leader")))
+    first = (members.join(leaders, "bucket").where(F.col("key") != F.col("leader.key"))
+             .groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("key").agg(F.max(F.struct("n", "leader")).alias("most")))
+    tried = written(first.select(F.col("most.leader.key").alias("a"), F.col("key").alias("b")), "pairs")
     links = [verified(tried)]
+    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     roots = climbed(links[0])
     members = still_open()
     reach = members.groupBy("key").agg(F.sum(F.col("all") - F.col("own")).alias("reach"))
-    central = (members.join(reach, "key").groupBy("bucket")
-               .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("x"))
-               .select("bucket", F.col("x.key").alias("leader"), F.col("x.root").alias("led"),
-                       F.col("x.runs").alias("length")))
-    pairs = written(members.join(central, "bucket").where((F.col("root") != F.col("led"))
-                                                          & fits("runs", "length"))
-                    .select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b"))
-                    .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    leaders = (members.join(reach, "key").groupBy("bucket")
+               .agg(F.max(F.struct("reach", "key", "root", "runs")).alias("leader")))
+    second = (members.join(leaders, "bucket").where((F.col("root") != F.col("leader.root"))
+                                                    & fits("runs", "leader.runs"))
+              .select(F.least("leader.key", "key").alias("a"), F.greatest("leader.key", "key").alias("b"),
+                      "key", "leader").join(tried, ["a", "b"], "left_anti")
+              .groupBy("key", "leader", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("key").agg(F.max(F.struct("n", "leader", "a", "b")).alias("most")))
+    pairs = written(second.select("most.a", "most.b").distinct(), "pairs")
     links.append(verified(pairs))
     roots = _joined(roots, links[1])
-    members = still_open().select("bucket", "key", "root", "runs").join(marks, "key")
-    other = members.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("key", "root", "runs", "marks")])
-    rest = (members.join(other, "bucket").where(
-                (F.col("key") < F.col("key_b")) & (F.col("root") != F.col("root_b"))
-                & fits("runs", "runs_b") & (agreeing("marks", "marks_b") >= least_agreeing(least)))
-            .select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+    rest = (_sharing_rare_runs(still_open().select("key", "root").distinct(), texts, size, least)
             .join(tried.union(pairs), ["a", "b"], "left_anti"))
     links.append(verified(written(rest, "pairs")))
     roots = _joined(roots, links[2])

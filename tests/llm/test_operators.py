@@ -107,6 +107,28 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)          # 79,800 pairs share the passage
 
 
+def test_copies_too_far_from_each_other_are_not_all_compared(spark, monkeypatch):
+    compared, check = [], near_duplicates._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return check(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    base, rng, texts = [f"w{i}" for i in range(400)], random.Random(3), []
+    for k in range(300):        # edits of its own leave each copy about 0.74 like any other
+        words = list(base)
+        for i in rng.sample(range(0, 400, 5), 6):
+            words[i] = f"copy{k}at{i}"
+        texts.append(" ".join(words))
+    texts += [texts[7] + " end", texts[7] + " end end"]
+    got = {r["doc_id"]: (r["class_id"], r["class_links"])
+           for r in near_duplicates.classes(frame(spark, texts)).collect()}
+    assert got.pop(7)[0] == got.pop(300)[0] == got.pop(301)[0] == 7
+    assert got == {k: (k, 0) for k in range(300) if k != 7}
+    assert sum(compared) < 10 * len(texts)          # there are 45,451 pairs
+
+
 def test_runs_put_in_front_count_up_to_the_threshold():
     for n in (4, 8, 40, 400):
         runs = np.arange(1, n + n // 4 + 1, dtype=np.uint64)
