@@ -5,8 +5,9 @@ pairs are frequent. One pass over all documents then counts exactly what they im
 of proposed words and all triples of proposed pairs, hence also those that the sample itself
 did not find frequent, its negative border. If a phrase of the border turns out frequent,
 longer phrases with it have not been counted yet: further passes count just these, until nothing
-new is frequent. So the result doesn't depend on the sample. Nearly all pairs of the border are
-rare, so they are counted by one hash only, and with both words once they prove frequent.
+new is frequent. So the result doesn't depend on the sample. Nearly all pairs and triples are
+rare, so they are counted by one hash only, and a last pass tells the words of the frequent ones.
+Tasks send their counts in lists, one for each range of hashes.
 
 Proposals reach the tasks as bitmaps of hashes, whose size is fixed. Two words that share a bit
 only cause some more counts. Words are told apart by 64-bit hashes of language and text.
@@ -35,7 +36,10 @@ SLICE = 1 << 20                         # bytes of text that are hashed at once
 HELD = 1_000_000                        # words that a task holds before it passes counts on
 BUCKET = 32768                          # bits in one part of Spark's bitmaps
 
-COUNTS = "key long, a long, b long, c long, lang string, word binary, n long"
+RANGES = 13                             # bits of a hash that tell its range
+
+COUNTS = "range int, size int, lang string, keys array<long>, words array<binary>, ns array<long>"
+NAMES = "key long, a long, b long, c long"
 NONE = np.zeros(1, np.uint8)            # a bitmap without any bit set
 
 
@@ -147,53 +151,113 @@ class _Pass:
 
         seen, exact = state(self.want)
         seen_before, exact_before = state(self.have) if self.have else (np.zeros(len(pairs), bool),) * 2
-        # The border: pairs of proposed words that aren't proposed as pairs.
-        key, n = _tally(pairs[seen & ~seen_before & ~exact])
-        yield from _rows(n, key=key)
-        at = np.flatnonzero(exact & ~exact_before)
-        key, a, b, n = _tally(pairs[at], w[at], w[at + 1])
-        yield from _rows(n, key=key, a=a, b=b)
+        # All pairs of proposed words, so also the border: those that aren't proposed as pairs.
+        key, n = _tally(pairs[seen & ~seen_before])
+        yield from _rows(n, key=key, size=np.full(len(n), 2))
         if self.triples:
             at = np.flatnonzero(exact[:-1] & exact[1:] & ~(exact_before[:-1] & exact_before[1:]))
-            key, a, b, c, n = _tally(pair_hash(pairs[at], w[at + 2]), w[at], w[at + 1], w[at + 2])
-            yield from _rows(n, key=key, a=a, b=b, c=c)
+            key, n = _tally(pair_hash(pairs[at], w[at + 2]))
+            yield from _rows(n, key=key, size=np.full(len(n), 3))
+
+    def names(self):
+        """The words of all pairs and triples whose hashes are in the bitmaps wanted."""
+        self.take_waiting()
+        if not self.size:
+            return
+        w, together = np.concatenate(self.hashes), ~np.concatenate(self.new)[1:]
+        self.clear()
+        pairs = pair_hash(w[:-1], w[1:])
+        known = together & _in(self.want[0], pairs)
+        at = np.flatnonzero(known)
+        key, a, b, _ = _tally(pairs[at], w[at], w[at + 1])
+        yield from _named(key, a, b)
+        at = np.flatnonzero(known[:-1] & known[1:])      # pairs are as frequent as a triple around them
+        triples = pair_hash(pairs[at], w[at + 2])
+        found = _in(self.want[1], triples)
+        at = at[found]
+        key, a, b, c, _ = _tally(triples[found], w[at], w[at + 1], w[at + 2])
+        yield from _named(key, a, b, c)
+
+
+def _named(*hashes: np.ndarray):
+    """Arrow batches of a key and the words that it stands for."""
+    for at in range(0, len(hashes[0]), 1 << 16):
+        part = [pa.array(h[at:at + (1 << 16)].view(np.int64)) for h in hashes]
+        part += [pa.nulls(len(part[0]), pa.int64())] * (4 - len(part))
+        yield pa.RecordBatch.from_arrays(part, names=["key", "a", "b", "c"])
+
+
+def _in_ranges(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Counts in the order of their keys as one row of lists for each range of keys."""
+    key = batch.column("key")
+    if key.null_count:                  # the numbers of words: every language is a row
+        part, starts = np.zeros(len(key), np.int32), np.arange(len(key))
+        lang = batch.column("lang")
+    else:
+        part = (key.to_numpy().view(np.uint64) >> np.uint64(64 - RANGES)).astype(np.int32)
+        names = batch.column("lang").dictionary_encode()
+        code = names.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        order = np.lexsort((code, part))
+        batch, part, code = batch.take(pa.array(order)), part[order], code[order]
+        starts = np.flatnonzero(np.concatenate([[True], (np.diff(part) != 0) | (np.diff(code) != 0)]))
+        lang = batch.column("lang").take(pa.array(starts))
+    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, batch.column(c)) for c in ("key", "word", "n")]
+    if batch.column("word").null_count:
+        lists[1] = pa.nulls(len(starts), pa.list_(pa.binary()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[starts]), batch.column("size").take(pa.array(starts)), lang, *lists],
+        names=["range", "size", "lang", "keys", "words", "ns"])
 
 
 def _rows(n: np.ndarray, **columns):
     """Arrow batches of these columns; those that aren't given are null."""
-    kinds = {"key": pa.int64(), "a": pa.int64(), "b": pa.int64(), "c": pa.int64(),
-             "lang": pa.string(), "word": pa.binary(), "n": pa.int64()}
+    kinds = {"key": pa.int64(), "size": pa.int32(), "lang": pa.string(), "word": pa.binary(),
+             "n": pa.int64()}
     columns["n"] = n.astype(np.int64)
     for at in range(0, len(n), 1 << 16):
         part = {k: v[at:at + (1 << 16)] for k, v in columns.items()}
         size = len(part["n"])
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(size, kind) if k not in part else
-             pa.array(part[k].view(np.int64) if isinstance(part[k], np.ndarray) else part[k], kind)
+             pa.array(part[k].view(np.int64) if isinstance(part[k], np.ndarray) else part[k]).cast(kind)
              for k, kind in kinds.items()], names=list(kinds))
 
 
-def _counted(docs: DataFrame, least: int, want, have=None, triples: bool = True) -> DataFrame:
-    """What a pass finds ``least`` times or more, and the number of words in each language.
-
-    Words have a language and their text, pairs two words and triples three. Pairs of the border
-    have nothing but the key that all these have, and the numbers of words only a language.
-    """
+def _over(docs: DataFrame, schema: str, want, have=None, triples: bool = True) -> DataFrame:
+    """What the tasks of a pass find: counts in lists, or names."""
     sent = docs.sparkSession.sparkContext.broadcast((want, have))
+    named = schema == NAMES
 
     def run(batches):
         held = _Pass(*sent.value, triples)
+
+        def found():
+            return held.names() if named else map(_in_ranges, held.batches())
+
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1)):
                 held.add(text.as_py(), lang.as_py())
                 if held.size > HELD:
-                    yield from held.batches()
-        yield from held.batches()
+                    yield from found()
+        yield from found()
+
+    return docs.mapInArrow(run, schema)
+
 
-    # The tasks have counted already: dealing by key first saves another count before the shuffle.
-    return written(docs.mapInArrow(run, COUNTS).repartition("key")
-                   .groupBy("key", "a", "b", "c", "lang", "word").agg(F.sum("n").alias("n"))
-                   .where((F.col("n") >= least) | F.col("key").isNull()), "phrases")
+def _counted(docs: DataFrame, least: int, want, have=None, triples: bool = True) -> DataFrame:
+    """What a pass finds ``least`` times or more, and the number of words in each language.
+
+    Words have a language and their text, pairs and triples only a key and their ``size``, and
+    the numbers of words only a language.
+    """
+    # The tasks have counted already: dealing by range first saves another count before the shuffle.
+    dealt = _over(docs, COUNTS, want, have, triples).repartition("range")
+    each = dealt.select("range", "size", "lang", "words", "ns", F.posexplode("keys").alias("at", "key"))
+    return written(each.select("range", "size", "lang", "key", F.get("words", "at").alias("word"),
+                               F.get("ns", "at").alias("n"))
+                   .groupBy("range", "key", "size", "lang", "word").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") >= least) | F.col("key").isNull()).drop("range"), "phrases")
 
 
 def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
@@ -209,14 +273,16 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def _bitmaps(counts: DataFrame, bits: int) -> list[np.ndarray]:
-    keyed = counts.where("key is not null and c is null")
-    return [_bitmap(keyed.where("lang is not null"), bits), _bitmap(keyed.where("lang is null"), bits)]
+    return [_bitmap(counts.where("word is not null"), bits), _bitmap(counts.where("size = 2"), bits)]
 
 
 def frequent(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10,
              fraction: float = 0.1, bits: int = 1 << 25) -> DataFrame:
     """Exact counts of all words, pairs and triples found ``least`` times or more in a language.
 
+    Words have a language and their text, pairs the keys of two words and triples of three. The
+    numbers of all words have only a language.
+
     ``fraction`` of the documents propose. Each bitmap has ``bits`` bits (a power of two, 32768
     or more); more of them save counts if there are many million frequent pairs.
     """
@@ -229,7 +295,11 @@ def frequent(docs: DataFrame, text: str = "text", lang: str = "lang", least: int
     while have is None or any(map(np.any, [new & ~old for old, new in zip(have, want)])):
         found.append(_counted(source, least, want, have))
         have, want = want, [old | new for old, new in zip(want, _bitmaps(found[-1], bits))]
-    return reduce(DataFrame.union, found)
+    counts = reduce(DataFrame.union, found)
+    wanted = [_bitmap(counts.where(F.col("size") == size), bits) for size in (2, 3)]
+    names = _over(source, NAMES, wanted).dropDuplicates(["key", "a", "b", "c"])
+    return written(counts.join(names.withColumn("size", F.when(F.col("c").isNull(), 2).otherwise(3)),
+                               ["key", "size"], "left"), "phrases")
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10,

@@ -77,3 +77,19 @@ def test_phrases_that_the_sample_missed_are_found(spark):
     got = phrases.collocations(docs, fraction=0.0)
     assert [tuple(r) for r in got.collect()] == expected(rows)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_counts_are_sent_in_few_rows():
+    rng = random.Random(1)
+    held = phrases._Pass((None, None))
+    for _ in range(100):
+        held.add(" ".join(f"w{rng.randrange(3000)}" for _ in range(1000)).encode(), "en")
+    flat = list(held.batches())
+    sent = [phrases._in_ranges(b) for b in flat]
+    for column, lists in (("key", "keys"), ("n", "ns")):
+        assert [v for b in flat for v in b.column(column).to_pylist()] == [
+            v for b in sent for part in b.column(lists).to_pylist() for v in part]
+    assert 5 * sum(b.num_rows for b in sent) < sum(b.num_rows for b in flat)
+    assert {b.schema.names[0] for b in sent} == {"range"}
+    assert all(k >> (64 - phrases.RANGES) & (1 << phrases.RANGES) - 1 == row["range"]
+               for b in sent for row in b.to_pylist() for k in row["keys"] if k is not None)
