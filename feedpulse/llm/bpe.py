@@ -14,6 +14,7 @@ where it begins. Decoding emits the labels of the arcs.
 
 from __future__ import annotations
 
+import copy
 import json
 import os
 import unicodedata
@@ -155,6 +156,13 @@ class WordTokenizer:
         self.kept: dict[str, bytes] = {}
         self.path, self.library = path, None
 
+    def emptied(self) -> WordTokenizer:
+        """The same machine, with a store of its own for words and arcs, still empty."""
+        new = copy.copy(self)
+        new.automaton = copy.copy(self.automaton)
+        new.kept, new.automaton.arcs = {}, {}
+        return new
+
     def _word(self, word: str) -> bytes:
         """Ids of a word without white space, as 32-bit integers."""
         plain = word.lower() if word.isascii() else \
@@ -209,10 +217,14 @@ _loaded: dict[str, WordTokenizer] = {}
 
 
 def tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, compiled once in each Python process."""
+    """The tokenizer of a file, compiled once in each Python process.
+
+    What it keeps of the texts goes with the caller: a process outlives its task, and the words
+    of one task would take memory from all later ones.
+    """
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    return _loaded[path].emptied()
 
 
 def default_file() -> str:

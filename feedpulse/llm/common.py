@@ -47,23 +47,29 @@ def add_columns(df: DataFrame, inputs: Sequence[str], fields: Sequence[T.StructF
     ``start`` runs once in every task and returns the function, which takes the
     ``inputs`` of a batch as Arrow arrays and returns one Arrow array for each of
     ``fields``. All other columns pass through; a column that has the name of a new
-    one is replaced by it.
+    one is replaced by it. An input that passes through is sent to Python once.
+
+    Python processes outlive their tasks, so memory that Arrow holds is given back at the end.
     """
-    fed = [f"_fed{i}" for i in range(len(inputs))]
     kept = without(df, [f.name for f in fields])
     names = kept.columns
+    fed = [c for c in dict.fromkeys(inputs) if c not in names]
     source = df.select(*[F.col(f"`{c}`") for c in names],
-                       *[F.col(f"`{c}`").alias(a) for c, a in zip(inputs, fed)])
+                       *[F.col(f"`{c}`").alias(f"_fed{i}") for i, c in enumerate(fed)])
     schema = T.StructType([*kept.schema.fields, *fields])
     n = len(names)
+    at = [[*names, *fed].index(c) for c in inputs]
 
     def run(batches):
         make = start()
         for batch in batches:
             columns = batch.columns
-            made = make(*columns[n:])
+            made = make(*[columns[i] for i in at])
             yield pa.RecordBatch.from_arrays([*columns[:n], *made],
                                              names=[f.name for f in schema.fields])
+            del batch, columns, made
+        del make
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

@@ -13,6 +13,7 @@ whole of every text where it lies: the model is one table with a weight for each
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,8 @@ SIZES = (3, 4, 5, 6)      # bytes in an n-gram; a space at either end marks the
 BITS = 20                 # n-grams share 2 ** BITS embeddings
 WIDTH = 8                 # numbers in an embedding
 BLOCK = 32                # bytes; a passage is two blocks in a row
-PART = 1 << 20            # bytes of text handled at once
+PART = 1 << 20            # bytes; longer texts are scored in pieces
+STEP = 1 << 17            # bytes whose n-grams are looked up at once, whole blocks
 FEWEST = 50               # shorter passages are averaged over so many n-grams, the rest blank
 LEAST = 5                 # texts that an n-gram must occur in to have a weight
 
@@ -69,7 +71,7 @@ class Pieces:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> Pieces:
+    def of(cls, texts: Sequence[bytes]) -> Pieces:
         rows = [len(t) // BLOCK + 2 for t in texts]
         joined = b"".join([b" " + t + b" " * (r * BLOCK - len(t) - 1)
                            for t, r in zip(texts, rows)])
@@ -78,9 +80,9 @@ class Pieces:
     def passages(self, weights: np.ndarray) -> np.ndarray:
         """The mean weight of the n-grams of every passage."""
         sums = []
-        for begin in range(0, len(self.data), PART):
-            part = self.data[begin:begin + PART + max(SIZES) - 1]
-            n = min(PART, len(self.data) - begin)
+        for begin in range(0, len(self.data), STEP):
+            part = self.data[begin:begin + STEP + max(SIZES) - 1]
+            n = min(STEP, len(self.data) - begin)
             total, count = np.zeros(n, np.float32), np.zeros(n, np.int8)
             for slot, inside in ngrams(part):
                 m = min(n, len(slot))
@@ -112,25 +114,34 @@ class Model:
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Probability of toxicity of each text."""
-        pieces, owner = [], []
-        for i, text in enumerate(texts):
-            data = folded(text)
-            for start in range(0, max(1, len(data) - BLOCK), PART):
-                pieces.append(data[start:start + PART + 2 * BLOCK])
-                owner.append(i)
-        top = np.full(len(texts), -np.inf)
-        start = size = 0
-        for end, piece in enumerate(pieces, 1):
-            size += len(piece)
-            if size >= PART or end == len(pieces):
-                found, _ = Pieces.of(pieces[start:end]).best(self.weights)
-                np.maximum.at(top, owner[start:end], found)
-                start, size = end, 0
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Probability of toxicity of each text. The texts are read as they are needed."""
+        owners, tops = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for group in _groups(texts):
+            owner, pieces = zip(*group)
+            owners.append(np.array(owner))
+            tops.append(Pieces.of(pieces).best(self.weights)[0])
+        owner = np.concatenate(owners)
+        top = np.full(owner.max(initial=-1) + 1, -np.inf)
+        np.maximum.at(top, owner, np.concatenate(tops))
         return 1 / (1 + np.exp(-(top + self.bias)))
 
 
+def _groups(texts: Iterable[str | None]) -> Iterator[list[tuple[int, bytes]]]:
+    """Folded texts, long ones in pieces that overlap, with their places; some PART bytes a group."""
+    group, size = [], 0
+    for i, text in enumerate(texts):
+        data = folded(text)
+        for start in range(0, max(1, len(data) - BLOCK), PART):
+            group.append((i, data[start:start + PART + 2 * BLOCK]))
+            size += len(group[-1][1])
+            if size >= PART:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
 def _bags(data: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """N-gram slots of the passages that start at these blocks, and which of them count."""
     span = blocks[:, None] * BLOCK + np.arange(2 * BLOCK + max(SIZES) - 1)
@@ -246,6 +257,6 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        return lambda texts: [pa.array(sent.value.score(texts.to_pylist()), pa.float64())]
+        return lambda texts: [pa.array(sent.value.score(t.as_py() for t in texts), pa.float64())]
 
     return add_columns(docs, [text], [T.StructField("toxicity", T.DoubleType())], start)

@@ -6,14 +6,18 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.llm import (bpe, chat, class_ngrams, contamination, line_quality, near_duplicates,
                            page_text, repeated_text, toxicity, warc)
+from feedpulse.llm.common import add_columns
 from feedpulse.llm.suffix_order import suffix_order
 
 random.seed(5)
@@ -162,6 +166,40 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoded_words_go_with_their_task(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no vocabularies")
+    bpe.encode(frame(spark, [prose(50) for _ in range(40)])).collect()
+
+    def kept(batches):  # in the Python processes that have just encoded
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array(
+                [len(t.kept) + len(t.automaton.arcs) for t in bpe._loaded.values()], pa.int64())})
+
+    sizes = [r["n"] for r in spark.range(40).mapInArrow(kept, "n long").collect()]
+    assert sizes and not any(sizes)
+
+
+def test_inputs_that_stay_are_sent_once(spark):
+    docs = frame(spark, ["one", None])
+    fields = [T.StructField("again", T.StringType()), T.StructField("Items", T.StringType())]
+    made = add_columns(docs, ["text", "Items", "text"], fields, lambda: lambda a, b, c: [a, b])
+    assert made.columns == ["doc_id", "text", "again", "Items"]
+    assert [tuple(r) for r in made.collect()] == [(0, "one", "one", "x"), (1, None, None, "x")]
+    plan = made._jdf.queryExecution().analyzed().toString()
+    assert "AS _fed0" in plan and "AS _fed1" not in plan
+
+
+def test_scoring_toxicity_holds_few_texts_at_once():
+    model = toxicity.Model(np.ones(1 << toxicity.BITS, np.float32), 0.0)
+    text = prose(12_000)
+    tracemalloc.start()
+    scores = model.score(text + str(i) for i in range(600))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 600 and peak < 15e6 < 600 * len(text)
+
+
 def test_toxicity_on_held_out_texts():
     def toxic():  # made-up insults, also misspelt in texts that training never saw
         words = prose(60).split()
